@@ -1,0 +1,22 @@
+"""Joins whose strategy depends on a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:
+    """Join, broadcasting ``small`` only when it is proven to hold at most ``max_rows`` rows.
+
+    Beyond that bound the join is left to Spark's shuffle join, where adaptive
+    execution can still split skewed keys.
+    """
+    if has_at_most(small, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
