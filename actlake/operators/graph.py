@@ -68,8 +68,8 @@ def page_rank(edges: DataFrame, src: str, dst: str, weight: str, damping: float
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"), F.col(weight).cast("double").alias("w"))
-    out_w = e.groupBy("a").agg(F.sum("w").alias("W"))
-    norm = e.join(out_w, "a").select("a", "b", (F.col("w") / F.col("W")).alias("p")).checkpoint(eager=True)
+    out_w = e.groupBy("a").agg(F.sum("w").alias("w_total"))
+    norm = e.join(out_w, "a").select("a", "b", (F.col("w") / F.col("w_total")).alias("p")).checkpoint(eager=True)
     nodes = e.select(F.col("a").alias("node")).union(e.select(F.col("b").alias("node"))).distinct()
     nodes = nodes.join(out_w.select(F.col("a").alias("node"), F.lit(True).alias("has_out")), "node", "left")
     nodes = nodes.select("node", F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out")).checkpoint(eager=True)

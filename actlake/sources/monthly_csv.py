@@ -59,19 +59,24 @@ def monthly_path(root: str, period: str) -> str:
     return f"{root.rstrip('/')}/{period}.csv"
 
 
-def write_monthly_csv(spark: SparkSession, rows: DataFrame, root: str, period_column: str = "period") -> list[str]:
+def write_monthly_csv(spark: SparkSession, rows: DataFrame, root: str, period_column: str = "period",
+                      single_file: bool = False) -> list[str]:
     """Write ``rows`` as one ``<period>.csv`` per distinct period under ``root``.
 
-    The period column is left out of the files.  Rows of a month are balanced
-    over tasks by adaptive execution, so a large month is split into several
-    parts rather than written by one task.  Returns the periods written.
+    The period column is left out of the files.  By default rows of a month
+    are balanced over tasks by adaptive execution, so a large month is split
+    into several parts inside its ``<period>.csv`` folder rather than written by
+    one task.  ``single_file`` writes each month as one plain file instead,
+    which sends a whole month through one task: meant for small deliveries to
+    consumers that need a single file.  Returns the periods written.
     """
     root = root.rstrip("/")
     staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
     columns = [c for c in EVENT_COLUMNS if c in rows.columns]
+    shaped = rows.select(period_column, *columns)
+    shaped = shaped.repartition(period_column) if single_file else shaped.hint("rebalance", period_column)
     (
-        rows.select(period_column, *columns)
-        .hint("rebalance", period_column)
+        shaped
         .write.mode("error")
         .partitionBy(period_column)
         .options(**CSV_WRITE_OPTIONS)
@@ -84,7 +89,13 @@ def write_monthly_csv(spark: SparkSession, rows: DataFrame, root: str, period_co
         if not name.startswith(prefix):
             continue
         period = _unescape_partition(name[len(prefix):])
-        fs.rename(spark, info, monthly_path(root, period))
+        if single_file:
+            parts = fs.list_data_files(spark, info)
+            if len(parts) != 1:
+                raise RuntimeError(f"expected one file for {period}, found {len(parts)}")
+            fs.rename(spark, parts[0].path, monthly_path(root, period))
+        else:
+            fs.rename(spark, info, monthly_path(root, period))
         periods.append(period)
     return sorted(periods)
 

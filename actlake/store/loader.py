@@ -277,17 +277,24 @@ def _write_pending(spark, prepared, pending_ids, state: LoadState, target: LoadT
 
 
 def reconcile_counts(spark: SparkSession, target: LoadTarget, load_ids: list[str] | None = None,
-                     days: list[tuple] | None = None) -> DataFrame:
+                     days: list[tuple] | None = None, via_table: bool = False) -> DataFrame:
     """Ledger ranges against stored row counts, per (load_id, chunk_id).
 
     Returns load_id, chunk_id, ledger_rows, stored_rows and matches; a chunk
-    stored but missing from the ledger (or the reverse) never matches.
+    stored but missing from the ledger (or the reverse) never matches.  With
+    ``via_table`` the stored rows are those of the files the table reads now
+    (after compaction, for instance) rather than every file under the store.
     """
     ledger = Ledger(spark, target.ledger, target.table.lower())
     committed = ledger.committed_frame(load_ids).select(
         "load_id", "chunk_id", (F.col("end_row") - F.col("start_row")).alias("ledger_rows")
     )
-    stored = read_store(spark, target.store_path)
+    if via_table:
+        from actlake.store.compaction import stored_rows_of_table
+
+        stored = stored_rows_of_table(spark, target.table)
+    else:
+        stored = read_store(spark, target.store_path)
     if days is not None:
         stored = stored.where(day_filter(days))
     if load_ids is not None:
