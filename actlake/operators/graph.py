@@ -56,14 +56,16 @@ def connected_components(memberships: DataFrame, node: str, link: str, max_round
 
 
 def page_rank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
-              tol: float = 1e-10, max_rounds: int = 200, checkpoint_every: int = 5) -> DataFrame:
+              rel_tol: float = 5e-4, max_rounds: int = 300, checkpoint_every: int = 5) -> DataFrame:
     """Random-walk rank of a weighted directed graph (power iteration).
 
     rank(b) = (1 - d) / N + d * (sum over a->b of rank(a) * w(a, b) / W(a) + D / N),
     where W(a) is a's total out-weight and D the rank held by nodes without
-    out-edges.  Iterates until the L1 change is below ``tol``.  The rank vector
-    has one row per node and is joined to the edges by source node each round.
-    Returns node, rank.
+    out-edges.  Each round costs one job: the new ranks, their L1 change and
+    the next round's dangling mass come from one pass.  The remaining error
+    after a round with L1 change delta is at most delta * d / (1 - d); rounds
+    stop once that bound falls below ``rel_tol`` times the smallest possible
+    rank, (1 - d) / N.  Returns node, rank.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -73,14 +75,14 @@ def page_rank(edges: DataFrame, src: str, dst: str, weight: str, damping: float
     nodes = e.select(F.col("a").alias("node")).union(e.select(F.col("b").alias("node"))).distinct()
     nodes = nodes.join(out_w.select(F.col("a").alias("node"), F.lit(True).alias("has_out")), "node", "left")
     nodes = nodes.select("node", F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out")).checkpoint(eager=True)
-    n = nodes.count()
+    stats = nodes.agg(F.count(F.lit(1)), F.count(F.when(~F.col("has_out"), 1))).collect()[0]
+    n, n_dangling = int(stats[0]), int(stats[1])
     if n == 0:
-        return spark.createDataFrame([], "node int, rank double").select(
-            F.col("node").alias(src), "rank"
-        )
+        return spark.createDataFrame([], f"{src} int, rank double")
+    tol = rel_tol * (1 - damping) / n * (1 - damping) / damping
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    dangling = n_dangling / n
     for round_no in range(1, max_rounds + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).collect()[0][0] or 0.0
         contrib = norm.join(ranks.select(F.col("node").alias("a"), "rank"), "a").groupBy("b").agg(
             F.sum(F.col("p") * F.col("rank")).alias("in_rank")
         )
@@ -94,7 +96,10 @@ def page_rank(edges: DataFrame, src: str, dst: str, weight: str, damping: float
             F.col("rank").alias("old"),
         )
         nxt = _cut(nxt, round_no, checkpoint_every)
-        delta = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).collect()[0][0] or 0.0
+        row = nxt.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum(F.when(~F.col("has_out"), F.col("rank")))
+        ).collect()[0]
+        delta, dangling = row[0] or 0.0, row[1] or 0.0
         ranks = nxt.drop("old")
         if delta < tol:
             break

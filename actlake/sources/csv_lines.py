@@ -33,15 +33,20 @@ def _unquote(tok: Column) -> Column:
     return F.when(quoted, inner).otherwise(tok)
 
 
-def split_csv_fields(line: Column) -> Column:
-    """The unquoted fields of one CSV line, as an array of strings."""
-    return F.transform(F.split(line, CSV_FIELD_SPLIT, -1), _unquote)
-
-
 def has_unclosed_quote(line: Column) -> Column:
     return (F.length(line) - F.length(F.regexp_replace(line, '"', ""))) % 2 == 1
 
 
+def split_csv_fields(line: Column) -> Column:
+    """The unquoted fields of one CSV line, as an array of strings.
+
+    A quote that never closes runs to the end of the line, as in common CSV
+    parsers; such lines are reported as damaged by :func:`parse_bound_lines`.
+    """
+    closed = F.when(has_unclosed_quote(line), F.concat(line, F.lit('"'))).otherwise(line)
+    return F.transform(F.split(closed, CSV_FIELD_SPLIT, -1), _unquote)
+
+
 def parse_time_text(text: Column) -> Column:
     """A UTC instant from 'yyyy-MM-dd HH:mm:ss' with an optional ' UTC'; NULL otherwise."""
     bare = F.regexp_replace(text, " UTC$", "")

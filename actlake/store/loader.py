@@ -213,9 +213,10 @@ def load_rows(
     progress("started", {"load_id": load_id, "resumed": resumed})
 
     prepared = prepare_rows(read_rows(), load_id, settings)
-    n = prepared.count()
+    per_day = prepared.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("n")).collect()
+    n = sum(r.n for r in per_day)
     ranges = chunk_ranges(n, settings.chunk_size)
-    days = [tuple(r) for r in prepared.select(*PARTITION_COLUMNS).distinct().collect()]
+    days = [tuple(r[:3]) for r in per_day]
     for k, rng in state.committed.items():
         if ranges.get(k) != rng:
             raise SourceChangedError(f"committed chunk {k} of load {load_id} no longer matches the source")
@@ -244,8 +245,7 @@ def _write_pending(spark, prepared, pending_ids, state: LoadState, target: LoadT
     if state.started and days:
         # Rows an earlier attempt stored for chunks it never committed.
         stored_partial = (
-            read_store(spark, target.store_path)
-            .where(day_filter(days))
+            read_store(spark, target.store_path, days)
             .where(F.col(LOAD_ID) == F.lit(common["load_id"]))
             .select(*STORED_COLUMNS)
         )
@@ -294,7 +294,7 @@ def reconcile_counts(spark: SparkSession, target: LoadTarget, load_ids: list[str
 
         stored = stored_rows_of_table(spark, target.table)
     else:
-        stored = read_store(spark, target.store_path)
+        stored = read_store(spark, target.store_path, days)
     if days is not None:
         stored = stored.where(day_filter(days))
     if load_ids is not None:
@@ -315,10 +315,12 @@ def reconcile_counts(spark: SparkSession, target: LoadTarget, load_ids: list[str
 def assert_reconciled(spark: SparkSession, target: LoadTarget, load_id: str, days: list[tuple], chunks: int) -> None:
     if not days:
         return
-    report = reconcile_counts(spark, target, [load_id], days)
-    bad = report.where(~F.col("matches")).limit(5).collect()
+    report = reconcile_counts(spark, target, [load_id], days).persist()
+    summary = report.agg(F.count(F.lit(1)).alias("chunks"), F.count(F.when(~F.col("matches"), 1)).alias("bad"))
+    have, bad = summary.collect()[0]
     if bad:
-        raise ReconcileError(f"load {load_id} does not reconcile with its ledger: {bad}")
-    have = report.count()
+        sample = report.where(~F.col("matches")).limit(5).collect()
+        raise ReconcileError(f"load {load_id} does not reconcile with its ledger: {sample}")
+    report.unpersist()
     if have != chunks:
         raise ReconcileError(f"load {load_id} has {have} reconciled chunks, expected {chunks}")

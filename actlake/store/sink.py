@@ -36,13 +36,28 @@ def append_days(df: DataFrame, store_path: str) -> None:
     )
 
 
-def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """All stored rows by path, with the stored columns and partition values (none if absent)."""
+def day_folder(store_path: str, day: tuple) -> str:
+    """The folder of one (year, month, day) partition; NULLs use Hive's default partition name."""
+    names = ["__HIVE_DEFAULT_PARTITION__" if v is None else str(int(v)) for v in day]
+    return f"{store_path.rstrip('/')}/" + "/".join(f"{c}={v}" for c, v in zip(PARTITION_COLUMNS, names))
+
+
+def read_store(spark: SparkSession, store_path: str, days: list[tuple] | None = None) -> DataFrame:
+    """Stored rows by path, with the stored columns and partition values (none if absent).
+
+    With ``days``, only those partition folders are listed and read, so the
+    cost does not grow with the number of days already in the store.
+    """
     from actlake import fs
 
-    if not fs.list_data_files(spark, store_path):
+    if days is None:
+        paths = [store_path] if fs.list_data_files(spark, store_path) else []
+    else:
+        paths = [p for p in (day_folder(store_path, d) for d in days) if fs.exists(spark, p)]
+    if not paths:
         return spark.createDataFrame([], STORED_SCHEMA)
-    return spark.read.schema(STORED_SCHEMA).option("basePath", store_path).parquet(store_path)
+    df = spark.read.schema(STORED_SCHEMA).option("basePath", store_path).parquet(*paths)
+    return df if days is None else df.where(day_filter(days))
 
 
 def day_filter(days: list[tuple]) -> "F.Column":
