@@ -18,8 +18,16 @@ def kst_hour() -> Column:
 
 
 def is_type(name: str) -> Column:
-    """event_type equals ``name`` exactly; NULL types never match."""
-    return F.coalesce(F.col("event_type") == F.lit(name), F.lit(False))
+    """event_type equals ``name`` exactly (NULL for a NULL type, which filters treat as false).
+
+    A plain equality lets Spark push the predicate into the Parquet scan.
+    """
+    return F.col("event_type") == F.lit(name)
+
+
+def has_type(name: str) -> Column:
+    """Like :func:`is_type` but never NULL, for flags that are aggregated."""
+    return F.coalesce(is_type(name), F.lit(False))
 
 
 def utc_date() -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from actlake.functions.money import cents
 from actlake.operators.ordering import number_rows
-from actlake.plans.common import is_type, kst_date, kst_hour
+from actlake.plans.common import has_type, is_type, kst_date, kst_hour
 from actlake.sources.tables import activity_log, stored_events
 
 SEED = 7
@@ -63,7 +63,7 @@ def session_features(events: DataFrame, early_seconds: int = 600) -> DataFrame:
     bounds = sessions.groupBy("user_session").agg(
         F.min("event_time").alias("start"),
         F.max("event_time").alias("end"),
-        F.max(is_type("purchase")).cast("int").alias("label"),
+        F.max(has_type("purchase")).cast("int").alias("label"),
         F.min(F.when(is_type("purchase"), F.col("event_time"))).alias("first_buy"),
     )
     early_end = F.col("start") + F.make_interval(secs=F.lit(early_seconds))
