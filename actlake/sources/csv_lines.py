@@ -44,7 +44,9 @@ def split_csv_fields(line: Column) -> Column:
     parsers; such lines are reported as damaged by :func:`parse_bound_lines`.
     """
     closed = F.when(has_unclosed_quote(line), F.concat(line, F.lit('"'))).otherwise(line)
-    return F.transform(F.split(closed, CSV_FIELD_SPLIT, -1), _unquote)
+    quoted = F.transform(F.split(closed, CSV_FIELD_SPLIT, -1), _unquote)
+    # Most lines hold no quote at all; a plain split avoids the look-ahead scan.
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 
 def parse_time_text(text: Column) -> Column:
@@ -105,19 +107,27 @@ def parse_bound_lines(bound: DataFrame) -> DataFrame:
     Adds the nine event columns, ``count_ok`` (field count equals the header's
     and quotes close), ``time_ok`` and ``numbers_ok`` (every non-empty field of
     that kind parsed) and ``corrupt_record`` (the line text when any check fails).
+    Field texts are projected first, so each is located once and the typed
+    values and checks below read plain columns.
     """
-    texts = {name: _field(name) for name in EVENT_COLUMNS}
-    typed = {name: _typed(name, texts[name]) for name in EVENT_COLUMNS}
-    count_ok = (F.size("_raw") == F.size("header")) & ~has_unclosed_quote(F.col("line"))
-    time_ok = texts["event_time"].isNull() | typed["event_time"].isNotNull()
-    number_names = INT_FIELDS + BIGINT_FIELDS + DOUBLE_FIELDS
-    numbers_ok = F.lit(True)
-    for name in number_names:
-        numbers_ok = numbers_ok & (texts[name].isNull() | typed[name].isNotNull())
-    out = bound.select(
+    texts = bound.select(
         "period", "shard", "line_no", "line",
-        *[typed[n].alias(n) for n in EVENT_COLUMNS],
-        count_ok.alias("count_ok"), time_ok.alias("time_ok"), numbers_ok.alias("numbers_ok"),
+        ((F.size("_raw") == F.size("header")) & ~has_unclosed_quote(F.col("line"))).alias("count_ok"),
+        *[_field(name).alias(f"_t_{name}") for name in EVENT_COLUMNS],
+    )
+    text = {name: F.col(f"_t_{name}") for name in EVENT_COLUMNS}
+    typed = texts.select(
+        "period", "shard", "line_no", "line", "count_ok",
+        *[_typed(name, text[name]).alias(name) for name in EVENT_COLUMNS],
+        *[text[name] for name in EVENT_COLUMNS],
+    )
+    time_ok = F.col("_t_event_time").isNull() | F.col("event_time").isNotNull()
+    numbers_ok = F.lit(True)
+    for name in INT_FIELDS + BIGINT_FIELDS + DOUBLE_FIELDS:
+        numbers_ok = numbers_ok & (F.col(f"_t_{name}").isNull() | F.col(name).isNotNull())
+    out = typed.select(
+        "period", "shard", "line_no", "line", *EVENT_COLUMNS, "count_ok",
+        time_ok.alias("time_ok"), numbers_ok.alias("numbers_ok"),
     )
     return out.withColumn(
         "corrupt_record",
