@@ -146,17 +146,24 @@ def problem_lines(lines: DataFrame) -> DataFrame:
 
     Reasons, in order: 'field_count' (field count differs from the header, or
     a quote never closes), 'bad_time' and 'bad_number'.  Empty fields are not
-    problems.
+    problems.  The reason is one expression over the bound fields, so the
+    filter on it that Spark pushes below the projection evaluates it only once.
     """
-    parsed = parse_bound_lines(bind_to_headers(lines))
+    bound = bind_to_headers(lines)
+    count_ok = (F.size("_raw") == F.size("header")) & ~has_unclosed_quote(F.col("line"))
+    t = _field("event_time")
+    time_ok = t.isNull() | parse_time_text(t).isNotNull()
+    numbers_ok = F.lit(True)
+    for name in INT_FIELDS + BIGINT_FIELDS + DOUBLE_FIELDS:
+        text = _field(name)
+        numbers_ok = numbers_ok & (text.isNull() | _typed(name, text).isNotNull())
     reason = (
-        F.when(~F.col("count_ok"), F.lit("field_count"))
-        .when(~F.col("time_ok"), F.lit("bad_time"))
-        .when(~F.col("numbers_ok"), F.lit("bad_number"))
-    )
-    return parsed.select("period", "shard", "line_no", "line", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
+        F.when(~count_ok, F.lit("field_count"))
+        .when(~time_ok, F.lit("bad_time"))
+        .when(~numbers_ok, F.lit("bad_number"))
     )
+    out = bound.select("period", "shard", "line_no", "line", reason.alias("reason"))
+    return out.where(F.col("reason").isNotNull())
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
