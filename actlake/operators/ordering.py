@@ -24,18 +24,23 @@ def order_columns(columns: list[str]) -> list[Column]:
 
 
 def number_rows(df: DataFrame, order: list[Column], num_partitions: int | None = None,
-                position: str = "position", persist: bool = True) -> DataFrame:
+                position: str = "position", persist: bool = True, distinct: bool = False) -> DataFrame:
     """Add ``position``, the 0-based rank of each row in ``order``.
 
     The order must be total for positions to be reproducible; ties among
-    identical rows are harmless.  The ranged frame is persisted (memory and
-    disk) because it is read twice, and lost blocks are rebuilt from the same
-    deterministic range partitioning.
+    identical rows are harmless.  With ``distinct`` (the order must then cover
+    every column), exact repeats are dropped after the range shuffle: equal
+    rows share a range, so no separate hash shuffle is needed.  The ranged
+    frame is persisted (memory and disk) because it is read twice, and lost
+    blocks are rebuilt from the same deterministic range partitioning.
     """
     spark = df.sparkSession
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(max(1, num_partitions), *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(max(1, num_partitions), *order)
+    if distinct:
+        ranged = ranged.distinct()
+    ranged = ranged.sortWithinPartitions(*order)
     rid = F.monotonically_increasing_id()
     tagged = ranged.withColumn("_rid", rid).withColumn("_range", F.shiftright(F.col("_rid"), _LOCAL_BITS))
     tagged = tagged.withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))

@@ -135,10 +135,8 @@ def source_fingerprint(spark: SparkSession, path: str) -> str:
 def prepare_rows(rows: DataFrame, load_id: str, settings: LoadSettings) -> DataFrame:
     """Distinct (or all) rows with calendar columns, load order position and chunk id."""
     keep = rows.select(*EVENT_COLUMNS, CORRUPT_COLUMN)
-    if settings.dedupe:
-        keep = keep.distinct()
     order = order_columns(EVENT_COLUMNS + [CORRUPT_COLUMN])
-    positioned = number_rows(keep, order, num_partitions=settings.order_partitions)
+    positioned = number_rows(keep, order, num_partitions=settings.order_partitions, distinct=settings.dedupe)
     cal = local_calendar("event_time", settings.zone)
     return positioned.withColumns(
         {
@@ -263,7 +261,7 @@ def _write_pending(spark, prepared, pending_ids, state: LoadState, target: LoadT
         rows = rows.select(*STORED_COLUMNS)
         if stored_partial is not None:
             rows = rows.exceptAll(stored_partial.where((F.col(CHUNK_ID) >= lo) & (F.col(CHUNK_ID) <= hi)))
-        append_days(rows, target.store_path)
+        append_days(rows, target.store_path, rebalance=False)
         added += sum(ranges[k][1] - ranges[k][0] for k in group)
         progress("written", {"chunks": group})
         ledger.append(

@@ -20,15 +20,20 @@ STORED_SCHEMA = T.StructType(
 )
 
 
-def append_days(df: DataFrame, store_path: str) -> None:
+def append_days(df: DataFrame, store_path: str, rebalance: bool = True) -> None:
     """Append rows under ``year=Y/month=M/day=D`` folders; never overwrites a day.
 
     The rebalance hint groups each day's rows into few tasks (few files per
     day) while adaptive execution splits a day that is too large for one task.
+    Callers whose rows are already clustered by time (range-partitioned on the
+    event time, as the loader's are) pass ``rebalance=False``: each task then
+    covers a short stretch of time and writes to few days, with no shuffle.
     """
+    shaped = df.select(*STORED_COLUMNS)
+    if rebalance:
+        shaped = shaped.hint("rebalance", *PARTITION_COLUMNS)
     (
-        df.select(*STORED_COLUMNS)
-        .hint("rebalance", *PARTITION_COLUMNS)
+        shaped
         .write.mode("append")
         .partitionBy(*PARTITION_COLUMNS)
         .option("compression", "snappy")
