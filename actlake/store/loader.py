@@ -31,6 +31,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -48,8 +49,6 @@ from actlake.store import catalog
 from actlake.store.ledger import Ledger, LoadState
 from actlake.store.sink import append_days, day_filter, read_store
 
-import re
-
 DEFAULT_CHUNK_SIZE = 100_000
 
 Progress = Callable[[str, dict], None]
