@@ -65,11 +65,9 @@ class Ledger:
         if not fs.exists(self.spark, self.path) or not fs.list_data_files(self.spark, self.path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         try:
-            df = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-            df.limit(1).collect()
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
         except Exception as exc:
             raise LedgerError(f"ledger at {self.path} cannot be read: {exc}") from exc
-        return df
 
     def state(self, load_id: str) -> LoadState:
         try:

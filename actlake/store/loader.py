@@ -299,7 +299,13 @@ def reconcile_counts(spark: SparkSession, target: LoadTarget, load_ids: list[str
     counts = stored.groupBy(F.col(LOAD_ID).alias("load_id"), F.col(CHUNK_ID).alias("chunk_id")).agg(
         F.count(F.lit(1)).alias("stored_rows")
     )
-    joined = committed.join(counts, ["load_id", "chunk_id"], "full_outer")
+    # One shuffle: both sides as rows of (load, chunk, ledger count, stored count), summed per chunk.
+    both = committed.select("load_id", "chunk_id", "ledger_rows", F.lit(None).cast("bigint").alias("stored_rows")).unionByName(
+        counts.select("load_id", "chunk_id", F.lit(None).cast("bigint").alias("ledger_rows"), "stored_rows")
+    )
+    joined = both.groupBy("load_id", "chunk_id").agg(
+        F.max("ledger_rows").alias("ledger_rows"), F.max("stored_rows").alias("stored_rows")
+    )
     return joined.select(
         "load_id",
         "chunk_id",

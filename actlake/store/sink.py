@@ -50,15 +50,17 @@ def day_folder(store_path: str, day: tuple) -> str:
 def read_store(spark: SparkSession, store_path: str, days: list[tuple] | None = None) -> DataFrame:
     """Stored rows by path, with the stored columns and partition values (none if absent).
 
-    With ``days``, only those partition folders are listed and read, so the
-    cost does not grow with the number of days already in the store.
+    With ``days``, only the month folders holding those days are listed and
+    read (then pruned to the days), so the cost does not grow with the number
+    of months already in the store.
     """
     from actlake import fs
 
     if days is None:
         paths = [store_path] if fs.list_data_files(spark, store_path) else []
     else:
-        paths = [p for p in (day_folder(store_path, d) for d in days) if fs.exists(spark, p)]
+        months = sorted({day_folder(store_path, d).rsplit("/", 1)[0] for d in days})
+        paths = [p for p in months if fs.exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], STORED_SCHEMA)
     df = spark.read.schema(STORED_SCHEMA).option("basePath", store_path).parquet(*paths)

@@ -180,3 +180,28 @@ def test_header_only_file_completes_empty(spark, scratch):
     res = load_period(spark, f"{scratch}/csv", "2019-10", target)
     assert res.rows == 0 and res.status == "loaded"
     assert spark.table(target.table).count() == 0
+
+
+def test_unreadable_ledger_raises_before_any_write(spark, scratch):
+    from actlake.store.ledger import LedgerError
+
+    write_csv(f"{scratch}/csv", "2019-10.csv", EDGE_CSV)
+    target = target_for(scratch)
+    ledger_dir = target.ledger.replace("file:", "")
+    os.makedirs(ledger_dir, exist_ok=True)
+    with open(os.path.join(ledger_dir, "part-0.parquet"), "wb") as f:
+        f.write(b"this is not parquet")  # made up: a damaged ledger file
+    with pytest.raises(LedgerError):
+        load_period(spark, f"{scratch}/csv", "2019-10", target)
+    assert not os.path.exists(target.store_path.replace("file:", ""))
+
+
+def test_table_at_another_location_is_refused(spark, scratch):
+    from actlake.store.catalog import TableClashError, create_external_table
+
+    write_csv(f"{scratch}/csv", "2019-10.csv", EDGE_CSV)
+    target = target_for(scratch)
+    load_period(spark, f"{scratch}/csv", "2019-10", target)
+    assert create_external_table(spark, target.table, target.store_path) is False
+    with pytest.raises(TableClashError):
+        create_external_table(spark, target.table, f"{scratch}/elsewhere")
