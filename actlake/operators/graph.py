@@ -49,6 +49,7 @@ def connected_components(memberships: DataFrame, node: str, link: str, max_round
         )
         nxt = _cut(nxt, round_no, checkpoint_every)
         changed = nxt.join(labels.withColumnRenamed("c", "old"), "n").where(F.col("c") != F.col("old")).limit(1).count()
+        labels.unpersist()
         labels = nxt
         if changed == 0:
             break
@@ -56,7 +57,8 @@ def connected_components(memberships: DataFrame, node: str, link: str, max_round
 
 
 def page_rank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
-              rel_tol: float = 5e-4, max_rounds: int = 300, checkpoint_every: int = 5) -> DataFrame:
+              rel_tol: float = 5e-4, max_rounds: int = 300, checkpoint_every: int = 5,
+              broadcast_nodes: int = 2_000_000) -> DataFrame:
     """Random-walk rank of a weighted directed graph (power iteration).
 
     rank(b) = (1 - d) / N + d * (sum over a->b of rank(a) * w(a, b) / W(a) + D / N),
@@ -65,7 +67,10 @@ def page_rank(edges: DataFrame, src: str, dst: str, weight: str, damping: float
     the next round's dangling mass come from one pass.  The remaining error
     after a round with L1 change delta is at most delta * d / (1 - d); rounds
     stop once that bound falls below ``rel_tol`` times the smallest possible
-    rank, (1 - d) / N.  Returns node, rank.
+    rank, (1 - d) / N.  When the graph has at most ``broadcast_nodes`` nodes
+    (a checked count), the rank vector and each round's contributions are
+    broadcast, so a round shuffles only the contributions; larger graphs use
+    shuffle joins.  Returns node, rank.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -82,11 +87,17 @@ def page_rank(edges: DataFrame, src: str, dst: str, weight: str, damping: float
     tol = rel_tol * (1 - damping) / n * (1 - damping) / damping
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
     dangling = n_dangling / n
+    small = n <= broadcast_nodes
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    cached = ranks
     for round_no in range(1, max_rounds + 1):
-        contrib = norm.join(ranks.select(F.col("node").alias("a"), "rank"), "a").groupBy("b").agg(
+        contrib = norm.join(side(ranks.select(F.col("node").alias("a"), "rank")), "a").groupBy("b").agg(
             F.sum(F.col("p") * F.col("rank")).alias("in_rank")
         )
-        nxt = ranks.join(contrib.withColumnRenamed("b", "node"), "node", "left").select(
+        nxt = ranks.join(side(contrib.withColumnRenamed("b", "node")), "node", "left").select(
             "node",
             "has_out",
             (
@@ -100,6 +111,8 @@ def page_rank(edges: DataFrame, src: str, dst: str, weight: str, damping: float
             F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum(F.when(~F.col("has_out"), F.col("rank")))
         ).collect()[0]
         delta, dangling = row[0] or 0.0, row[1] or 0.0
+        cached.unpersist()
+        cached = nxt
         ranks = nxt.drop("old")
         if delta < tol:
             break
