@@ -52,4 +52,13 @@ def number_rows(df: DataFrame, order: list[Column], num_partitions: int | None =
     out = tagged.join(F.broadcast(offsets), "_range").withColumn(
         position, (F.col("_offset") + F.col("_local")).cast("bigint")
     )
-    return out.drop("_rid", "_range", "_local", "_offset")
+    out = out.drop("_rid", "_range", "_local", "_offset")
+    out._numbering_cache = tagged if persist else None
+    return out
+
+
+def release_numbering(df: DataFrame) -> None:
+    """Free the cached ranged rows behind a frame from :func:`number_rows` (or one derived by withColumns)."""
+    cache = getattr(df, "_numbering_cache", None)
+    if cache is not None:
+        cache.unpersist()

@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from actlake.functions.localtime import DEFAULT_ZONE, local_calendar
 from actlake.functions.text import PERIOD_PATTERN
 from actlake.operators.joins import join_small
-from actlake.operators.ordering import number_rows, order_columns
+from actlake.operators.ordering import number_rows, order_columns, release_numbering
 from actlake.schema import CHUNK_ID, CORRUPT_COLUMN, EVENT_COLUMNS, LOAD_ID, PARTITION_COLUMNS, STORED_COLUMNS
 from actlake.session import require_utc
 from actlake.sources.monthly_csv import monthly_path, read_activity_csv, source_files
@@ -137,13 +137,15 @@ def prepare_rows(rows: DataFrame, load_id: str, settings: LoadSettings) -> DataF
     order = order_columns(EVENT_COLUMNS + [CORRUPT_COLUMN])
     positioned = number_rows(keep, order, num_partitions=settings.order_partitions, distinct=settings.dedupe)
     cal = local_calendar("event_time", settings.zone)
-    return positioned.withColumns(
+    out = positioned.withColumns(
         {
             **cal,
             CHUNK_ID: F.floor(F.col("position") / F.lit(settings.chunk_size)).cast("bigint"),
             LOAD_ID: F.lit(load_id),
         }
     )
+    out._numbering_cache = getattr(positioned, "_numbering_cache", None)
+    return out
 
 
 def chunk_ranges(n: int, chunk_size: int) -> dict[int, tuple[int, int]]:
@@ -210,6 +212,13 @@ def load_rows(
     progress("started", {"load_id": load_id, "resumed": resumed})
 
     prepared = prepare_rows(read_rows(), load_id, settings)
+    try:
+        return _load_prepared(spark, prepared, load_id, target, settings, ledger, state, common, progress)
+    finally:
+        release_numbering(prepared)
+
+
+def _load_prepared(spark, prepared, load_id, target, settings, ledger, state, common, progress) -> LoadResult:
     per_day = prepared.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("n")).collect()
     n = sum(r.n for r in per_day)
     ranges = chunk_ranges(n, settings.chunk_size)
@@ -229,7 +238,6 @@ def load_rows(
     progress("registered", {"days": len(days)})
     ledger.append([{**common, "status": "complete", "rows": n, "chunks": len(ranges)}])
     progress("complete", {"load_id": load_id, "rows": n})
-    prepared.unpersist()
     return LoadResult(load_id, "loaded", rows=n, rows_added=added, chunks=len(ranges), days=days)
 
 

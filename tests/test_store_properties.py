@@ -65,4 +65,6 @@ def test_load_plan_never_gathers_event_rows_in_one_partition(spark, scratch, sf0
     assert gathers and all("keys=[_range" in lines[i + 1] for i in gathers)
     assert any("Exchange rangepartitioning(event_time" in line for line in lines)
     assert not any("Exchange hashpartitioning(user_session" in line for line in lines)
-    prepared.unpersist()
+    from actlake.operators.ordering import release_numbering
+
+    release_numbering(prepared)
