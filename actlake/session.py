@@ -27,16 +27,21 @@ def require_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+    """The shared folder for checkpoints and intermediate tables.
 
-    Jobs that need to cut lineage or keep intermediate tables write there, never
-    to a machine-local temporary folder.
+    This is ``spark.checkpoint.dir`` (or the context's checkpoint folder) when
+    the session names one.  Otherwise it is ``_checkpoints`` under the session's
+    warehouse folder, which the catalog already requires to be shared by all
+    executors.  It is never a machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate data")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("no spark.checkpoint.dir or warehouse folder; name a shared folder for intermediate data")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
     return root.rstrip("/")
 
 
