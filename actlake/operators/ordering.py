@@ -5,14 +5,14 @@ Here rows are range-partitioned on the full sort key (Spark samples the key to
 pick balanced boundaries, so even a key value that holds a third of the rows
 spreads over several tasks once the remaining columns break ties), sorted
 within each range, and numbered locally.  A tiny table of per-range counts turns
-the local numbers into global positions; it has one row per range, so the
-broadcast is bounded by the number of partitions.
+the local numbers into global positions; it has one row per range, so
+collecting and broadcasting it is bounded by the number of partitions.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in its low 33 bits
@@ -46,9 +46,17 @@ def number_rows(df: DataFrame, order: list[Column], num_partitions: int | None =
     tagged = tagged.withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     if persist:
         tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    # One row per range: collected once (this also fills the cache) and turned
+    # into cumulative offsets, so later actions need no extra jobs for them.
+    sizes = sorted(
+        (int(r["_range"]), int(r["_n"]))
+        for r in tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).collect()
+    )
+    running, rows = 0, []
+    for rng, n in sizes:
+        rows.append((rng, running))
+        running += n
+    offsets = spark.createDataFrame(rows, "_range bigint, _offset bigint")
     out = tagged.join(F.broadcast(offsets), "_range").withColumn(
         position, (F.col("_offset") + F.col("_local")).cast("bigint")
     )

@@ -324,14 +324,29 @@ def reconcile_counts(spark: SparkSession, target: LoadTarget, load_ids: list[str
 
 
 def assert_reconciled(spark: SparkSession, target: LoadTarget, load_id: str, days: list[tuple], chunks: int) -> None:
+    """Raise unless the stored rows per chunk equal the ledger's committed ranges for this load.
+
+    Both sides have one row per chunk of this load, so they are compared on
+    the driver: stored counts come from a grouped count over the touched days,
+    the ranges from a fresh read of the ledger.
+    """
     if not days:
         return
-    report = reconcile_counts(spark, target, [load_id], days).persist()
-    summary = report.agg(F.count(F.lit(1)).alias("chunks"), F.count(F.when(~F.col("matches"), 1)).alias("bad"))
-    have, bad = summary.collect()[0]
-    if bad:
-        sample = report.where(~F.col("matches")).limit(5).collect()
-        raise ReconcileError(f"load {load_id} does not reconcile with its ledger: {sample}")
-    report.unpersist()
-    if have != chunks:
-        raise ReconcileError(f"load {load_id} has {have} reconciled chunks, expected {chunks}")
+    stored = (
+        read_store(spark, target.store_path, days)
+        .where(F.col(LOAD_ID) == F.lit(load_id))
+        .groupBy(CHUNK_ID)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    have = {int(r[CHUNK_ID]): int(r["n"]) for r in stored}
+    ledger = Ledger(spark, target.ledger, target.table.lower()).state(load_id)
+    want = {k: end - start for k, (start, end) in ledger.committed.items()}
+    if have != want:
+        bad = sorted(k for k in set(have) | set(want) if have.get(k) != want.get(k))[:5]
+        raise ReconcileError(
+            f"load {load_id} does not reconcile with its ledger at chunks {bad}: "
+            f"stored {[have.get(k) for k in bad]}, ledger {[want.get(k) for k in bad]}"
+        )
+    if len(want) != chunks:
+        raise ReconcileError(f"load {load_id} has {len(want)} committed chunks, expected {chunks}")

@@ -60,9 +60,9 @@ def test_load_plan_never_gathers_event_rows_in_one_partition(spark, scratch, sf0
     rows = read_activity_csv(spark, f"{scratch}/csv/2023-11.csv")
     prepared = prepare_rows(rows, "2023-11", LoadSettings())
     lines = prepared._jdf.queryExecution().executedPlan().toString().splitlines()
-    gathers = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
-    # Only the per-range size table (one row per range) may be gathered into one partition.
-    assert gathers and all("keys=[_range" in lines[i + 1] for i in gathers)
+    # Event rows are never gathered into one partition; the per-range offsets arrive as a small broadcast.
+    assert not any("Exchange SinglePartition" in line for line in lines)
+    assert any("BroadcastExchange" in line for line in lines)
     assert any("Exchange rangepartitioning(event_time" in line for line in lines)
     assert not any("Exchange hashpartitioning(user_session" in line for line in lines)
     from actlake.operators.ordering import release_numbering
