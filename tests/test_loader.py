@@ -205,3 +205,31 @@ def test_table_at_another_location_is_refused(spark, scratch):
     assert create_external_table(spark, target.table, target.store_path) is False
     with pytest.raises(TableClashError):
         create_external_table(spark, target.table, f"{scratch}/elsewhere")
+
+
+def test_resume_after_a_partly_visible_chunk(spark, scratch):
+    from actlake.operators.ordering import release_numbering
+    from actlake.sources.monthly_csv import read_activity_csv
+    from actlake.store.loader import prepare_rows
+    from actlake.store.sink import append_days
+
+    write_csv(f"{scratch}/csv", "2019-10.csv", EDGE_CSV)
+    clean = target_for(f"{scratch}/clean")
+    settings = LoadSettings(chunk_size=4, chunks_per_commit=1)
+    load_period(spark, f"{scratch}/csv", "2019-10", clean, settings)
+
+    target = target_for(f"{scratch}/broken")
+
+    def stop(step, info):
+        if step == "started":
+            raise Stop(step)
+
+    with pytest.raises(Stop):
+        load_period(spark, f"{scratch}/csv", "2019-10", target, settings, progress=stop)
+    # A writer that stored half of chunk 1 and died before its ledger entry.
+    prepared = prepare_rows(read_activity_csv(spark, f"{scratch}/csv/2019-10.csv"), "2019-10", settings)
+    append_days(prepared.where("chunk_id = 1 AND position % 2 = 0"), target.store_path)
+    release_numbering(prepared)
+    res = load_period(spark, f"{scratch}/csv", "2019-10", target, settings)
+    assert res.status == "loaded"
+    assert table_rows(spark, target.table) == table_rows(spark, clean.table)
