@@ -27,9 +27,16 @@ def table_files(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("file_path")).distinct()
 
 
-def stored_rows_of_table(spark: SparkSession, table: str) -> DataFrame:
-    """All stored columns (load and chunk tags included) of the files the table reads now."""
+def stored_rows_of_table(spark: SparkSession, table: str, days: list[tuple] | None = None) -> DataFrame:
+    """All stored columns (load and chunk tags included) of the files the table reads now.
+
+    With ``days``, only the files of those day partitions are listed and read.
+    """
+    from actlake.store.sink import day_filter
+
     files = table_files(spark, table)
+    if days is not None:
+        files = files.where(day_filter(days))
     paths = [r.file_path for r in files.select("file_path").distinct().collect()]
     if not paths:
         return spark.createDataFrame([], STORED_SCHEMA)
@@ -45,9 +52,7 @@ def compact_days(spark: SparkSession, table: str, store_path: str, min_files: in
     days = [tuple(r[:3]) for r in counts.where(F.col("files") >= min_files).collect()]
     if not days:
         return []
-    from actlake.store.sink import day_filter
-
-    rows = stored_rows_of_table(spark, table).where(day_filter(days))
+    rows = stored_rows_of_table(spark, table, days)
     new_root = f"{store_path.rstrip('/')}/_compacted-{uuid.uuid4().hex[:12]}"
     (
         rows.hint("rebalance", *PARTITION_COLUMNS)
