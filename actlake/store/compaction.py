@@ -11,39 +11,61 @@ the table.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from actlake.operators.joins import join_small
 from actlake.schema import PARTITION_COLUMNS, STORED_COLUMNS
 from actlake.store.catalog import quoted_name
 from actlake.store.sink import STORED_SCHEMA
 
+_DAY_IN_PATH = r"year=([^/]+)/month=([^/]+)/day=([^/]+)/[^/]+$"
+
+
+def _partition_value(text: str):
+    return None if text == "__HIVE_DEFAULT_PARTITION__" else int(text)
+
+
 def table_files(spark: SparkSession, table: str) -> DataFrame:
-    """The data files the table reads now, with the partition values of each."""
-    return spark.table(table).select(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("file_path")).distinct()
+    """The data files the table reads now, with the partition values of each.
+
+    Taken from the table's file listing (metadata only), not from a scan, and
+    the partition values from each file's ``year=/month=/day=`` folders.
+    """
+    rows = []
+    for path in spark.table(table).inputFiles():
+        m = re.search(_DAY_IN_PATH, path)
+        if m:
+            rows.append((*[_partition_value(v) for v in m.groups()], path))
+    return spark.createDataFrame(rows, "year int, month int, day int, file_path string")
 
 
 def stored_rows_of_table(spark: SparkSession, table: str, days: list[tuple] | None = None) -> DataFrame:
     """All stored columns (load and chunk tags included) of the files the table reads now.
 
-    With ``days``, only the files of those day partitions are listed and read.
+    With ``days``, only the files of those day partitions are read.  Partition
+    values come from each file's folder names.
     """
     from actlake.store.sink import day_filter
 
     files = table_files(spark, table)
     if days is not None:
         files = files.where(day_filter(days))
-    paths = [r.file_path for r in files.select("file_path").distinct().collect()]
+    paths = [r.file_path for r in files.select("file_path").collect()]
     if not paths:
         return spark.createDataFrame([], STORED_SCHEMA)
     data_schema = T.StructType([f for f in STORED_SCHEMA.fields if f.name not in PARTITION_COLUMNS])
     rows = spark.read.schema(data_schema).parquet(*paths)
-    rows = rows.withColumn("file_path", F.col("_metadata.file_path"))
-    return join_small(rows, files, "file_path", "inner").select(*STORED_COLUMNS)
+    path = F.col("_metadata.file_path")
+    parts = {
+        name: F.when(F.regexp_extract(path, _DAY_IN_PATH, i + 1) != "__HIVE_DEFAULT_PARTITION__",
+                     F.regexp_extract(path, _DAY_IN_PATH, i + 1).cast("int"))
+        for i, name in enumerate(PARTITION_COLUMNS)
+    }
+    return rows.withColumns(parts).select(*STORED_COLUMNS)
 
 
 def compact_days(spark: SparkSession, table: str, store_path: str, min_files: int = 2) -> list[tuple]:
