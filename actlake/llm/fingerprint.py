@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from actlake.llm.words import _BYTE_CODES, mix, text_bytes
+from actlake.llm.words import BYTE_CODES, mix, text_bytes
 
 DIGEST_LANES, COUNT_LANES, GRAM = 8, 128, 12
 
@@ -29,7 +29,7 @@ DIGEST_LANES, COUNT_LANES, GRAM = 8, 128, 12
 def _counts(text: bytes) -> np.ndarray:
     """Signed counts of the byte strings that start in each paragraph, padded with zeros past its end."""
     data = np.frombuffer(text.replace(b"\n", b"\0" * GRAM) + b"\0" * GRAM, dtype=np.uint8)
-    one = _BYTE_CODES[data]
+    one = BYTE_CODES[data]
     two = one[:-1] * np.uint64(0x9E3779B97F4A7C15) + one[1:]
     four = two[:-2] * np.uint64(0xC2B2AE3D27D4EB4F) + two[2:]
     eight = four[:-4] * np.uint64(0x165667B19E3779F9) + four[4:]

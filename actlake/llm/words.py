@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -12,7 +14,7 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:
@@ -49,24 +51,35 @@ class RangeHasher:
     def __init__(self, data: np.ndarray):
         n = len(data)
         self._sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[data] * _powers(_BASE, n), out=self._sums[1:])
+        np.cumsum(BYTE_CODES[data] * _powers(_BASE, n), out=self._sums[1:])
         self._shifts = _powers(_INVERSE, n + 1)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._shifts[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all white-space separated words with A-Z in lower case, and each text's first word.
+def word_ranges(texts: list[bytes], alnum: bool = False) -> tuple[RangeHasher, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of many texts with A-Z in lower case: a hasher, their starts and ends, each text's first word.
 
-    The second array has one entry more than there are texts, so text ``i`` has the words from
-    ``first[i]`` to ``first[i + 1]``.
+    Words are separated by white space or, with ``alnum``, as in ``alnum_words``.  The last array has
+    one entry more than there are texts, so text ``i`` has the words from ``first[i]`` to ``first[i + 1]``.
     """
-    joined = b"\n".join(texts).translate(_LOWER) + b"\n"
-    data = np.frombuffer(joined, dtype=np.uint8)
+    data = np.frombuffer(b"\n".join(texts).translate(_ALNUM if alnum else _LOWER) + b"\n", dtype=np.uint8)
     gap = np.concatenate(([True], _SPACE[data]))
     starts = np.flatnonzero(gap[:-1] & ~gap[1:])
     ends = np.flatnonzero(~gap[:-1] & gap[1:])
     lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
     offsets = np.concatenate(([0], np.cumsum(lengths + 1)))
-    return RangeHasher(data)(starts, ends), np.searchsorted(starts, offsets)
+    return RangeHasher(data), starts, ends, np.searchsorted(starts, offsets)
+
+
+def text_chunks(texts: list[bytes], chunk_bytes: int = 4_000_000) -> Iterator[tuple[int, int]]:
+    """Runs of texts, as first and end, of about ``chunk_bytes`` each, so that arrays over them stay small."""
+    first = size = 0
+    for at, text in enumerate(texts):
+        size += len(text)
+        if size >= chunk_bytes:
+            yield first, at + 1
+            first, size = at + 1, 0
+    if first < len(texts):
+        yield first, len(texts)
