@@ -74,8 +74,9 @@ class ByteTagger:
 
     @staticmethod
     def _softmax(logits: np.ndarray) -> np.ndarray:
-        found = np.exp(logits - logits.max(axis=-1, keepdims=True))
-        return found / found.sum(axis=-1, keepdims=True)
+        found = np.exp(np.minimum(logits, 80))  # states lie in (-1, 1), so logits stay small
+        found /= found @ np.ones((found.shape[-1], 1), found.dtype)
+        return found
 
     def gradients(self, rows: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> tuple[float, list[np.ndarray]]:
         """Mean loss over all bytes and its gradients, by backpropagation through time."""
@@ -128,7 +129,7 @@ class ByteTagger:
                 squares[i] = 0.99 * squares[i] + 0.01 * slope**2
                 self.weights[i] -= (pace * means[i] / (1 - 0.9**step) / (np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
 
-    def documents(self, texts: list[bytes], side_by_side: int = 2048) -> np.ndarray:
+    def documents(self, texts: list[bytes], side_by_side: int = 1024) -> np.ndarray:
         """Each text's mean language probabilities over all its bytes; zeros for an empty text."""
         rows, owner, lengths = segments(texts)
         total = np.zeros((len(texts), len(self.languages)))
