@@ -1,18 +1,19 @@
 """Iterative graph algorithms as DataFrame jobs.
 
-Both algorithms iterate joins and aggregations; every few rounds the working
-frame is written with ``DataFrame.checkpoint`` under the shared checkpoint
-folder, which cuts the lineage so that plans stay small and a lost executor
-recomputes at most a few rounds.
+Both algorithms iterate joins and aggregations; the working frame is written
+under the shared checkpoint folder every round or every few rounds, which cuts
+the lineage so that plans stay small and a lost executor recomputes little.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actlake.session import ensure_checkpoint_dir
+from actlake.session import ensure_checkpoint_dir, stored
 
 
 def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
@@ -21,44 +22,42 @@ def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def connected_components(memberships: DataFrame, node: str, link: str, max_rounds: int = 100,
-                         checkpoint_every: int = 3) -> DataFrame:
-    """Components of nodes that share a link value (a bipartite node-link graph).
+def component_labels(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Components of an undirected graph: ``node`` and ``component``, the smallest node reachable.
 
-    ``memberships`` holds (node, link) pairs.  Each round every link takes the
-    smallest label of its nodes and every node the smallest label of its links;
-    labels start as the node itself, so at convergence a node's label is the
-    smallest node of its component.  Only links with two or more distinct nodes
-    can join nodes, so the others are dropped first.  Returns node, component.
-    Aggregations are partial (map-side), so a link with many nodes or a node
-    with many links never gathers its members in one task.
+    Alternates two steps that hang nodes on smaller neighbours until only stars are left: first every
+    node links its larger neighbours to its smallest one, then its smaller neighbours and itself.  The
+    rounds needed grow with the logarithm of the longest chain, and the loop ends only when a round
+    changes nothing.  Nodes without an edge to another node are left out.
     """
-    spark = memberships.sparkSession
-    ensure_checkpoint_dir(spark)
-    pairs = memberships.select(F.col(node).alias("n"), F.col(link).alias("l")).where(
-        F.col("n").isNotNull() & F.col("l").isNotNull()
-    ).distinct()
-    shared = pairs.groupBy("l").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2).select("l")
-    edges = pairs.join(shared, "l", "left_semi").checkpoint(eager=True)
-    labels = edges.select("n").distinct().withColumn("c", F.col("n")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        link_label = edges.join(labels, "n").groupBy("l").agg(F.min("c").alias("c"))
-        node_label = edges.join(link_label, "l").groupBy("n").agg(F.min("c").alias("c2"))
-        nxt = labels.join(node_label, "n", "left").select(
-            "n", F.least(F.col("c"), F.coalesce(F.col("c2"), F.col("c"))).alias("c")
-        )
-        nxt = _cut(nxt, round_no, checkpoint_every)
-        changed = nxt.join(labels.withColumnRenamed("c", "old"), "n").where(F.col("c") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = nxt
-        if changed == 0:
-            break
-    return labels.select(F.col("n").alias(node), F.col("c").alias("component"))
+    ends = [F.greatest(a, b).alias("u"), F.least(a, b).alias("v")]
+    stars = stored(edges.select(*ends).where("u > v").distinct(), "stars")
+    before = None
+    while before != (now := tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())):
+        before = now
+        both = stars.union(stars.select("v", "u"))
+        smallest = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+        larger = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v").distinct()
+        lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(lowest, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+        stars = stored(smaller.select("e.*").where("u > v").distinct(), "stars")
+    leaves = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return leaves.union(stars.select("v", "v").distinct())
+
+
+def connected_components(memberships: DataFrame, node: str, link: str) -> DataFrame:
+    """Components of nodes that share a link value, as ``node`` and ``component`` (the smallest node).
+
+    Each link ties its nodes to its smallest one, so a link with many nodes makes no more edges than it
+    has nodes.  Null nodes and links, and nodes that share no link with another, are left out.
+    """
+    pairs = memberships.select(F.col(node).alias("a"), F.col(link).alias("l")).dropna()
+    smallest = pairs.groupBy("l").agg(F.min("a").alias("b"), F.max("a").alias("most")).where("b < most").select("l", "b")
+    return component_labels(pairs.join(smallest, "l").select("a", "b")).withColumnRenamed("node", node)
 
 
 def page_rank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
-              rel_tol: float = 5e-4, max_rounds: int = 300, checkpoint_every: int = 5,
-              broadcast_nodes: int = 2_000_000) -> DataFrame:
+              rel_tol: float = 5e-4, checkpoint_every: int = 5) -> DataFrame:
     """Random-walk rank of a weighted directed graph (power iteration).
 
     rank(b) = (1 - d) / N + d * (sum over a->b of rank(a) * w(a, b) / W(a) + D / N),
@@ -67,10 +66,8 @@ def page_rank(edges: DataFrame, src: str, dst: str, weight: str, damping: float
     the next round's dangling mass come from one pass.  The remaining error
     after a round with L1 change delta is at most delta * d / (1 - d); rounds
     stop once that bound falls below ``rel_tol`` times the smallest possible
-    rank, (1 - d) / N.  When the graph has at most ``broadcast_nodes`` nodes
-    (a checked count), the rank vector and each round's contributions are
-    broadcast, so a round shuffles only the contributions; larger graphs use
-    shuffle joins.  Returns node, rank.
+    rank, (1 - d) / N.  The change shrinks by the factor d each round, so the
+    loop always ends.  Returns node, rank.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -87,17 +84,12 @@ def page_rank(edges: DataFrame, src: str, dst: str, weight: str, damping: float
     tol = rel_tol * (1 - damping) / n * (1 - damping) / damping
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
     dangling = n_dangling / n
-    small = n <= broadcast_nodes
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
     cached = ranks
-    for round_no in range(1, max_rounds + 1):
-        contrib = norm.join(side(ranks.select(F.col("node").alias("a"), "rank")), "a").groupBy("b").agg(
+    for round_no in count(1):
+        contrib = norm.join(ranks.select(F.col("node").alias("a"), "rank"), "a").groupBy("b").agg(
             F.sum(F.col("p") * F.col("rank")).alias("in_rank")
         )
-        nxt = ranks.join(side(contrib.withColumnRenamed("b", "node")), "node", "left").select(
+        nxt = ranks.join(contrib.withColumnRenamed("b", "node"), "node", "left").select(
             "node",
             "has_out",
             (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC_ZONES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UTC+00:00", "GMT+00:00", "Zulu", "Universal"}
 
@@ -58,6 +58,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame under the shared checkpoint folder and read it back, which cuts its lineage.
+
+    Unlike ``checkpoint`` this computes the frame once, and the files outlive lost executors.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unique_table_name(prefix: str = "user_activity") -> str:
     """A fresh table name, so that repeated calls never collide in the catalog."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -44,6 +44,12 @@ def test_components_match_union_find(spark):
     assert {n: c for n, (c, _) in want.items()} == got
 
 
+def test_long_chain_is_one_component(spark):
+    chain = spark.createDataFrame([(i * 7919 % 5003, s) for i in range(500) for s in (i, i + 1)], "u long, s long")
+    assert {r.component for r in connected_components(chain, "u", "s").collect()} == {0}
+    assert connected_components(chain.limit(0), "u", "s").count() == 0
+
+
 def test_user_components_on_real_rows(spark, odd):
     log = pd.read_parquet(f"{odd}/activity_log.parquet")
     log = log.dropna(subset=["user_id", "user_session"])
