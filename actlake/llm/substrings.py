@@ -30,6 +30,8 @@ from actlake.session import stored
 WINDOW, LANDMARK = 400, 64
 #: Different stretches that one suffix bucket holds at most.
 BUCKET_STRETCHES = 20_000
+#: Stretches that are sorted at once, on average.
+SORTED_TOGETHER = 2_000
 #: Differences of these numbers give every remainder modulo the period.
 PERIOD, COVER = 13, (0, 1, 3, 9)
 _SLICE = 4_000_000
@@ -158,7 +160,13 @@ def _cut_out(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _bucket_spans(stretches: DataFrame, window: int) -> DataFrame:
-    """Spans of repeated windows in stretches that occur once, by sorting each landmark's suffix bucket."""
+    """Spans of repeated windows in stretches that occur once, by sorting the landmarks' suffix buckets.
+
+    Small buckets are sorted together, as windows of different landmarks are never equal.
+    """
+    few = stretches.where("not many")
+    groups = max(1, few.count() // SORTED_TOGETHER)
+
     def run(group: pd.DataFrame) -> pd.DataFrame:
         spans = []
         for doc, key, start, single, repeated in zip(group.doc, group.text_key, group.start, group.single, repeated_windows(list(group.bytes), window)):
@@ -167,7 +175,7 @@ def _bucket_spans(stretches: DataFrame, window: int) -> DataFrame:
                 spans += [(doc, key, start + a, start + b - 1 + window) for a, b in edges.tolist()]
         return pd.DataFrame(spans, columns=["doc", "text_key", "start", "end"], dtype="int64")
 
-    return stretches.where("not many").groupBy("landmark").applyInPandas(run, "doc long, text_key long, start long, end long")
+    return few.groupBy(F.pmod("landmark", F.lit(groups))).applyInPandas(run, "doc long, text_key long, start long, end long")
 
 
 def _counted_spans(stretches: DataFrame, window: int) -> DataFrame:
