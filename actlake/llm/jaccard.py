@@ -282,8 +282,10 @@ def _pair_links(sets: DataFrame, entries: DataFrame, links: DataFrame, percent:
     named = entries.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     open_entries = stored(named.join(mixed, "key", "left_semi"), "open-entries")
-    a, b = (open_entries.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "component", "n"))) for side in "ab")
-    fits = (F.col("component_a") < F.col("component_b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    a, b = (open_entries.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "component", "n", "place"))) for side in "ab")
+    # What two similar sets have in common begins early enough in both to make up the overlap they need.
+    reaches = lambda side: (100 + percent) * (F.col(f"n_{side}") - F.col(f"place_{side}")) >= percent * (F.col("n_a") + F.col("n_b"))
+    fits = (F.col("component_a") < F.col("component_b")) & reaches("a") & reaches("b")
     pairs = a.join(b, "key").where(fits).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -308,7 +310,7 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     nothing.  Rows with equal sets always share a group; rows without id have no group.
     """
     sets = _ordered_sets(documents, words, percent)
-    entries = stored(sets.select("set_id", F.size("items").alias("n"), F.explode("keys").alias("key")), "first-ngrams")
+    entries = stored(sets.select("set_id", F.size("items").alias("n"), F.posexplode("keys").alias("place", "key")), "first-ngrams")
     links = stored(_tree_links(sets, entries, percent), "tree-links")
     more = stored(_pair_links(sets, entries, links, percent), "pair-links")
     groups = component_labels(links.union(more))
