@@ -6,10 +6,12 @@ Commands:
   rerunning a complete month does nothing and a stopped load resumes.
 * ``backfill`` loads every month of raw CSV shards stored as a lines table.
 * ``compact`` rewrites day partitions holding many small files.
+* ``repair`` creates the table if it is missing and registers every stored day.
 * ``status`` prints the ledger's state of every load of the table.
 
-The command builds its own Spark session with a UTC session zone; cluster
-settings (master, checkpoint folder, catalog) come from spark-submit.
+The command builds its own Spark session with a UTC session zone and a Hive
+catalog, so the table outlasts the process; cluster settings (master,
+checkpoint folder, metastore) come from spark-submit.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 
 def _session(app: str) -> SparkSession:
-    return SparkSession.builder.appName(app).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return SparkSession.builder.appName(app).config("spark.sql.session.timeZone", "UTC").enableHiveSupport().getOrCreate()
 
 
 def _target(args):
@@ -49,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     backfill.add_argument("--lines", required=True, help="Parquet table of period, shard, line_no, line")
 
     sub.add_parser("compact", help="rewrite day partitions with many small files")
+    sub.add_parser("repair", help="restore the table and its partitions from the stored days")
     sub.add_parser("status", help="show every load's state from the ledger")
 
     args = parser.parse_args(argv)
@@ -75,6 +78,12 @@ def main(argv: list[str] | None = None) -> int:
 
         days = compact_days(spark, target.table, target.store_path)
         print(f"compacted {len(days)} day partitions")
+    elif args.command == "repair":
+        from actlake.store import catalog
+
+        catalog.create_external_table(spark, target.table, target.store_path)
+        catalog.recover_partitions(spark, target.table)
+        print(f"{target.table}: {len(spark.sql(f'SHOW PARTITIONS {catalog.quoted_name(target.table)}').collect())} days registered")
     elif args.command == "status":
         from actlake.store.ledger import Ledger
 

@@ -20,10 +20,10 @@ def brand_key(brand: Column | str) -> Column:
     return F.when(F.length(key) > 0, key)
 
 
-PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+PERIOD_PATTERN = r"[0-9]{4}-(0[1-9]|1[0-2])"
 
 
 def is_valid_period(period: Column | str) -> Column:
     """True when the text is exactly 'yyyy-MM' with ASCII digits and a month 01-12."""
     p = F.col(period) if isinstance(period, str) else period
-    return F.coalesce(p.rlike(PERIOD_PATTERN), F.lit(False))
+    return F.coalesce(p.rlike(rf"\A{PERIOD_PATTERN}\z"), F.lit(False))

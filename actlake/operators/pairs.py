@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actlake.operators.joins import join_small
 
 
 def pairs_in_groups(items: DataFrame, group: str, item: str, block_items: int = 2000) -> DataFrame:
@@ -23,7 +22,7 @@ def pairs_in_groups(items: DataFrame, group: str, item: str, block_items: int =
     big = sizes.where(F.col("_k") > block_items).select(
         group, F.ceil(F.col("_k") / F.lit(block_items)).cast("int").alias("_b")
     )
-    tagged = join_small(distinct, big, group, "left", max_rows=100_000)
+    tagged = distinct.join(big, group, "left")
     tagged = tagged.withColumn("_b", F.coalesce(F.col("_b"), F.lit(1)))
     tagged = tagged.withColumn("_blk", F.pmod(F.xxhash64(F.col(item)), F.col("_b")).cast("int"))
     fan = F.explode(F.sequence(F.lit(0), F.col("_b") - 1))

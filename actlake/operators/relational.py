@@ -32,20 +32,12 @@ def limit_rows(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     return number_rows(top, order, num_partitions=1)
 
 
-def row_range_slice(df: DataFrame, order: list[Column], start: int, end: int,
-                    topk_limit: int = 200_000, num_partitions: int | None = None) -> DataFrame:
+def row_range_slice(df: DataFrame, order: list[Column], start: int, end: int, num_partitions: int | None = None) -> DataFrame:
     """Rows at 0-based positions [start, end) of a total order, with ``position``.
 
-    Shallow ranges use a bounded top-k of ``end`` rows; deep ranges number every
-    row with a range-partitioned sort and keep the slice, so no task ever holds
-    more than its share of the data.
+    Every row is numbered with a range-partitioned sort, so no task holds more than its share.
     """
-    if end <= start:
-        return number_rows(df.limit(0), order, num_partitions=1)
-    if end <= topk_limit:
-        numbered = limit_rows(df, order, end)
-    else:
-        numbered = number_rows(df, order, num_partitions=num_partitions)
+    numbered = number_rows(df, order, num_partitions=num_partitions)
     return numbered.where((F.col("position") >= start) & (F.col("position") < end))
 
 

@@ -77,17 +77,20 @@ def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows = ev.select(F.explode(paths).alias("p"), cents("price").alias("c")).select("p.level", "p.path", "c")
     rows = rows.where((F.col("level") == 0) | F.col("path").isNotNull())
-    return rows.groupBy("level", "path").agg(
-        F.count(F.lit(1)).alias("purchases"), F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("revenue_cents")
+    # A row that stands for no purchase keeps the overall line when there are none.
+    none = spark.createDataFrame([(0, None, None, 0)], "level int, path string, c long, n int")
+    return rows.withColumn("n", F.lit(1)).unionByName(none).groupBy("level", "path").agg(
+        F.sum("n").alias("purchases"), F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("revenue_cents")
     ).select(F.col("level").cast("int"), "path", "purchases", "revenue_cents")
 
 
 CATEGORY_REVENUE_ROLLUP_SQL = f"""
 WITH p AS (SELECT category_code, string_split(category_code, '.') AS parts, {SQL_CENTS} AS c
            FROM {SQL_EVENTS} e WHERE event_type = 'purchase'),
-     x AS (SELECT 0 AS level, NULL::VARCHAR AS path, c FROM p
-           UNION ALL SELECT k AS level, array_to_string(parts[1:k], '.') AS path, c
+     x AS (SELECT k AS level, array_to_string(parts[1:k], '.') AS path, c
            FROM p, (VALUES (1), (2), (3)) t(k) WHERE category_code IS NOT NULL AND len(parts) >= k)
+SELECT 0 AS level, NULL AS path, count(*) AS purchases, CAST(coalesce(sum(c), 0) AS BIGINT) AS revenue_cents FROM p
+UNION ALL
 SELECT CAST(level AS INTEGER) AS level, path, count(*) AS purchases, CAST(coalesce(sum(c), 0) AS BIGINT) AS revenue_cents
 FROM x GROUP BY level, path
 """

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actlake.functions.text import is_valid_period
-from actlake.operators.joins import join_small
 from actlake.session import scratch_path
 from actlake.sources.tables import activity_lines, activity_log, load_requests
 from actlake.store.loader import DEFAULT_CHUNK_SIZE, LoadResult, LoadSettings, LoadTarget, SettingsChangedError
 
-TABLE_IDENTIFIER = r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$"
+TABLE_IDENTIFIER = r"\A[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?\z"
 
 
 def available_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +29,7 @@ def available_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_requests(requests: DataFrame, periods: DataFrame) -> DataFrame:
     """Verdict per request: 'bad_period', 'no_file', 'bad_chunk_size', 'bad_table' or 'ok'."""
     known = periods.select(F.col("period").alias("_known"))
-    joined = join_small(requests, known, requests["period_arg"] == known["_known"], "left", max_rows=100_000)
+    joined = requests.join(known, requests["period_arg"] == known["_known"], "left")
     verdict = (
         F.when(~is_valid_period("period_arg"), F.lit("bad_period"))
         .when(F.col("_known").isNull(), F.lit("no_file"))
@@ -142,7 +141,7 @@ def load_status(spark: SparkSession, run: RequestRun, logical_tables: list[str])
     frames = []
     for logical in sorted(set(logical_tables)):
         target = run.target(logical)
-        entries = Ledger(spark, target.ledger, logical).read()
+        entries = Ledger(spark, target.ledger, target.table).read()
         per = entries.groupBy("load_id").agg(
             F.max(F.when(F.col("status") == "complete", 1)).alias("_done"),
             F.countDistinct(F.when(F.col("status") == "committed", F.col("chunk_id"))).alias("chunks"),

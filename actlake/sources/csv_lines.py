@@ -12,15 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from actlake.operators.joins import join_small
 from actlake.schema import EVENT_COLUMNS
 
 # A comma splits fields only when an even number of double quotes follows it.
 CSV_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}( UTC)?$"
-INT_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}( UTC)?\z"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 INT_FIELDS = ("product_id", "user_id")
 BIGINT_FIELDS = ("category_id",)
@@ -77,13 +76,11 @@ def _typed(name: str, text: Column) -> Column:
     return text
 
 
-def bind_to_headers(lines: DataFrame, max_headers: int = 1_000_000) -> DataFrame:
+def bind_to_headers(lines: DataFrame) -> DataFrame:
     """Attach each data line's fields and its shard's header names.
 
     Returns period, shard, line_no, line, ``fields`` (array of field texts,
-    empty fields as NULL) and ``header`` (array of column names).  Header
-    rows are one per shard; they are broadcast when their number is within
-    ``max_headers``, otherwise joined by a shuffle on the shard.
+    empty fields as NULL) and ``header`` (array of column names).
     """
     headers = lines.where(F.col("line_no") == 0).select(
         "shard", split_csv_fields(F.col("line")).alias("header")
@@ -92,8 +89,7 @@ def bind_to_headers(lines: DataFrame, max_headers: int = 1_000_000) -> DataFrame
     data = data.withColumn(
         "fields", F.transform("_raw", lambda t: F.when(F.length(t) > 0, t))
     )
-    joined = join_small(data, headers, on="shard", how="inner", max_rows=max_headers)
-    return joined
+    return data.join(headers, "shard")
 
 
 def _field(name: str) -> Column:

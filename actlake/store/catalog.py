@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from actlake import fs
 from actlake.schema import PARTITION_COLUMNS, TABLE_FIELDS
 
-IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
 class TableClashError(RuntimeError):
@@ -20,7 +20,7 @@ class TableClashError(RuntimeError):
 def split_table_name(name: str) -> tuple[str | None, str]:
     """(schema, table) of 'table' or 'schema.table'; raises on anything else."""
     parts = name.split(".")
-    if len(parts) > 2 or not all(IDENTIFIER.match(p) for p in parts):
+    if len(parts) > 2 or not all(IDENTIFIER.fullmatch(p) for p in parts):
         raise ValueError(f"not a table identifier: {name!r}")
     return (parts[0], parts[1]) if len(parts) == 2 else (None, parts[0])
 

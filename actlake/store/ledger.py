@@ -61,11 +61,15 @@ class Ledger:
         self.table_name = table_name
 
     def read(self) -> DataFrame:
-        """All entries; an absent or empty ledger reads as no entries, other failures raise."""
+        """All entries of this table; an absent or empty ledger reads as no entries, other failures raise.
+
+        Tables may share a ledger folder: an entry counts only for the table it names.
+        """
         if not fs.exists(self.spark, self.path) or not fs.list_data_files(self.spark, self.path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
+            entries = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
+            return entries.where(F.lower("table_name") == self.table_name.lower())
         except Exception as exc:
             raise LedgerError(f"ledger at {self.path} cannot be read: {exc}") from exc
 

@@ -40,7 +40,6 @@ from pyspark.sql import functions as F
 
 from actlake.functions.localtime import DEFAULT_ZONE, local_calendar
 from actlake.functions.text import PERIOD_PATTERN
-from actlake.operators.joins import join_small
 from actlake.operators.ordering import number_rows, order_columns, release_numbering
 from actlake.schema import CHUNK_ID, CORRUPT_COLUMN, EVENT_COLUMNS, LOAD_ID, PARTITION_COLUMNS, STORED_COLUMNS
 from actlake.session import require_utc
@@ -112,7 +111,7 @@ def _noop(step: str, info: dict) -> None:
 
 
 def check_period(period: str) -> str:
-    if not isinstance(period, str) or not re.match(PERIOD_PATTERN, period):
+    if not isinstance(period, str) or not re.fullmatch(PERIOD_PATTERN, period):
         raise LoadArgumentError(f"period must be yyyy-MM, got {period!r}")
     return period
 
@@ -204,6 +203,10 @@ def load_rows(
     fingerprint = hashlib.sha256(f"{source}|{settings_text}".encode()).hexdigest()
     common = {"load_id": load_id, "fingerprint": fingerprint, "source": source, "settings": settings_text}
     if state.complete:
+        if not spark.catalog.tableExists(target.table):
+            catalog.create_external_table(spark, target.table, target.store_path)
+            catalog.recover_partitions(spark, target.table)
+            progress("table_restored", {"table": target.table})
         progress("already_complete", {"load_id": load_id})
         return LoadResult(load_id, "already_complete", rows=int(state.rows or 0))
     resumed = state.started
@@ -256,7 +259,7 @@ def _write_pending(spark, prepared, pending_ids, state: LoadState, target: LoadT
         )
         if state.committed:
             done = spark.createDataFrame([(k,) for k in state.committed], f"{CHUNK_ID} bigint")
-            stored_partial = join_small(stored_partial, done, CHUNK_ID, "left_anti").select(*STORED_COLUMNS)
+            stored_partial = stored_partial.join(done, CHUNK_ID, "left_anti").select(*STORED_COLUMNS)
     added = 0
     for i in range(0, len(pending_ids), per):
         group = pending_ids[i : i + per]
@@ -264,7 +267,7 @@ def _write_pending(spark, prepared, pending_ids, state: LoadState, target: LoadT
         rows = prepared.where((F.col(CHUNK_ID) >= lo) & (F.col(CHUNK_ID) <= hi))
         if len(group) != hi - lo + 1:
             ids = spark.createDataFrame([(k,) for k in group], f"{CHUNK_ID} bigint")
-            rows = join_small(rows, ids, CHUNK_ID, "left_semi")
+            rows = rows.join(ids, CHUNK_ID, "left_semi")
         rows = rows.select(*STORED_COLUMNS)
         if stored_partial is not None:
             rows = rows.exceptAll(stored_partial.where((F.col(CHUNK_ID) >= lo) & (F.col(CHUNK_ID) <= hi)))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,12 +71,19 @@ def read_store(spark: SparkSession, store_path: str, days: list[tuple] | None =
 
 
 def day_filter(days: list[tuple]) -> "F.Column":
-    """A predicate on the partition columns selecting the given (year, month, day) triples."""
-    cond = F.lit(False)
-    for y, m, d in days:
-        if y is None:
-            part = F.col("year").isNull() & F.col("month").isNull() & F.col("day").isNull()
-        else:
-            part = (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d)
-        cond = cond | part
-    return cond
+    """A predicate on the partition columns selecting the given (year, month, day) triples.
+
+    Days are listed per month, and months are joined as a balanced tree, so that thousands of days
+    neither deepen the expression nor keep the table from being pruned.
+    """
+    months: dict[tuple, set] = {}
+    for year, month, day in days:
+        months.setdefault((year, month), set()).add(day)
+    terms = [F.lit(False)] if not months else [
+        F.col("year").isNull() & F.col("month").isNull() & F.col("day").isNull() if year is None
+        else (F.col("year") == year) & (F.col("month") == month) & F.col("day").isin(sorted(own))
+        for (year, month), own in months.items()
+    ]
+    while len(terms) > 1:
+        terms = [reduce(or_, terms[i : i + 2]) for i in range(0, len(terms), 2)]
+    return terms[0]

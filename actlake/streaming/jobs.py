@@ -5,9 +5,8 @@ be stopped at any point and started again with the same checkpoint without
 losing or recounting rows.  Sinks are idempotent per micro-batch: aggregate
 jobs write each batch's changed rows (or full snapshot) into a folder named
 after the batch id, replacing it if the batch is replayed, and readers take
-the latest value per key.  No watermark is set by default because rows may
-arrive arbitrarily late and must still count; pass ``watermark`` to bound the
-state when lateness is known to be bounded.
+the latest value per key.  No watermark is set, because rows may arrive
+arbitrarily late and must still count.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from actlake import fs
 from actlake.functions.money import cents
 from actlake.plans.common import is_type, kst_date
 from actlake.schema import EVENT_COLUMNS, LOG_COLUMNS
@@ -67,30 +67,25 @@ def _start(df: DataFrame, mode: str, out: str, checkpoint: str, available_now: b
 
 def latest_per_key(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
     """The latest value written for each key across all batch folders of an update-mode sink."""
-    try:
-        df = spark.read.parquet(out)
-    except Exception:
+    if not fs.exists(spark, out):
         return spark.createDataFrame([], schema)
+    df = spark.read.parquet(out)
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col("batch_id").desc())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
 
 
 def latest_snapshot(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """The newest full snapshot written by a complete-mode sink."""
-    try:
-        df = spark.read.parquet(out)
-    except Exception:
+    if not fs.exists(spark, out):
         return spark.createDataFrame([], schema)
+    df = spark.read.parquet(out)
     last = df.agg(F.max("batch_id")).collect()[0][0]
     return df.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
-def daily_event_counts(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                       watermark: str | None = None) -> StreamingQuery:
+def daily_event_counts(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Events per KST day and event type, every row counted (repeats included)."""
     rows = stream.where(F.col("event_time").isNotNull())
-    if watermark:
-        rows = rows.withWatermark("event_time", watermark)
     agg = rows.groupBy(kst_date().alias("kst_date"), "event_type").agg(F.count(F.lit(1)).alias("events"))
     return _start(agg, "update", out, checkpoint, available_now)
 

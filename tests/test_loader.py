@@ -119,7 +119,7 @@ def test_resume_after_a_stop_equals_a_clean_run(spark, scratch, step, when):
     res = load_period(spark, f"{scratch}/csv", "2019-10", target, settings)
     assert res.status == "loaded"
     assert table_rows(spark, target.table) == table_rows(spark, clean.table)
-    complete = Ledger(spark, target.ledger, "").read().where("status = 'complete'").count()
+    complete = Ledger(spark, target.ledger, target.table).read().where("status = 'complete'").count()
     assert complete == 1
 
 
