@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,7 +26,7 @@ END_ID = 0
 #: Pieces that are packed together; each such block leaves about one sequence partly empty.
 BLOCK_PIECES = 200_000
 #: Parts of texts whose ids each task keeps.
-CACHED_PARTS = 600_000
+CACHED_PARTS = 1_200_000
 
 _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 _PIECES_DDL = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -60,8 +61,8 @@ class PartEncoder:
             if len(self._known) > CACHED_PARTS:
                 self._known.clear()
             if new := [p for p in dict.fromkeys(parts) if p not in self._known]:
-                for part, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-                    self._known[part] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+                for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                    self._known[part] = array("I", found.ids).tobytes()
             out.append(b"".join(map(self._known.__getitem__, parts)))
             at = end
         return b"".join(out)
