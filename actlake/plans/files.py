@@ -185,3 +185,36 @@ def first_rows_in_load_order(spark: SparkSession, data_dir: str, period: str = "
 FIRST_ROWS_IN_LOAD_ORDER_SQL = _load_order_sql("2023-11", "position < 1000").replace(
     "{select}", "position, " + ", ".join(EVENT_COLUMNS)
 )
+
+
+PROFILE_MONTHLY_COLUMNS_SQL = """
+WITH v AS (
+  UNPIVOT (SELECT period, COLUMNS(* EXCLUDE (period))::VARCHAR FROM activity_log)
+  ON COLUMNS(* EXCLUDE (period)) INTO NAME column_name VALUE value
+), seen AS (SELECT column_name, value, min(period) AS first_period FROM v GROUP BY ALL),
+known AS (
+  SELECT period, column_name, count(*) AS filled, count(DISTINCT value) AS distinct_values,
+         count(DISTINCT CASE WHEN period = first_period THEN value END) AS new_values
+  FROM v JOIN seen USING (column_name, value) GROUP BY ALL
+), files AS (SELECT period, count(*) AS rows FROM activity_log GROUP BY period),
+names AS (SELECT unnest(['event_time', 'event_type', 'product_id', 'category_id', 'category_code', 'brand', 'price',
+                         'user_id', 'user_session']) AS column_name)
+SELECT period, column_name, rows, rows - coalesce(filled, 0) AS nulls, coalesce(distinct_values, 0) AS distinct_values,
+       coalesce(new_values, 0) AS new_values
+FROM files CROSS JOIN names LEFT JOIN known USING (period, column_name)
+"""
+
+
+def profile_monthly_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, nulls, distinct values and values never seen before, per monthly file and column, to spot tracking faults."""
+    as_text = {"event_time": F.unix_micros("event_time"), "price": F.col("price") + F.lit(0.0)}
+    fields = F.array(*(F.struct(F.lit(c).alias("column_name"), as_text.get(c, F.col(c)).cast("string").alias("value")) for c in EVENT_COLUMNS))
+    values = activity_log(spark, data_dir).select("period", F.inline(fields)).groupBy("period", "column_name", "value").agg(F.count("*").alias("n"))
+    # A value has at most one row per month here, so no window grows with the data.
+    first = F.min("period").over(Window.partitionBy("column_name", "value"))
+    return values.withColumn("is_new", F.col("value").isNotNull() & (F.col("period") == first)).groupBy("period", "column_name").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.count_if("is_new").alias("new_values"),
+    )

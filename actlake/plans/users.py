@@ -212,3 +212,28 @@ WITH p AS (SELECT user_id, product_id, min(event_time) AS first_purchase FROM ac
 SELECT user_id, product_id, first_view, first_purchase, CAST(epoch(first_purchase) - epoch(first_view) AS BIGINT) AS seconds
 FROM v
 """
+
+
+OPEN_CART_ITEMS_SQL = """
+WITH e AS (
+  SELECT user_id, product_id, event_time, event_type, price FROM activity_log
+  WHERE event_type IN ('cart', 'remove_from_cart', 'purchase')
+    AND event_time IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL
+  QUALIFY event_time = max(event_time) OVER (PARTITION BY user_id, product_id)
+)
+SELECT user_id, product_id, max(event_time) AS carted_at, min(price) AS price
+FROM e GROUP BY user_id, product_id HAVING bool_and(event_type = 'cart')
+"""
+
+
+def open_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that each shopper left in the cart, neither removed nor bought since, for reminders."""
+    rows = activity_log(spark, data_dir).where(
+        F.col("event_type").isin("cart", "remove_from_cart", "purchase")
+        & F.col("event_time").isNotNull() & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+    )
+    # The largest of these is the latest; at one time, leaving the cart counts before a low price, and any price before none.
+    last = F.max(F.struct("event_time", (F.col("event_type") != "cart").alias("left"), (-F.col("price")).alias("discount")))
+    return rows.groupBy("user_id", "product_id").agg(last.alias("last")).where("not last.left").select(
+        "user_id", "product_id", F.col("last.event_time").alias("carted_at"), (-F.col("last.discount")).alias("price")
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from actlake import fs
 from actlake.schema import PARTITION_COLUMNS, TABLE_FIELDS
+from actlake.store import layout
 
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
@@ -80,25 +81,58 @@ def create_external_table(spark: SparkSession, name: str, location: str) -> bool
     return True
 
 
-def register_days(spark: SparkSession, name: str, days: list[tuple], batch: int = 200) -> None:
-    """Register the given (year, month, day) partitions; NULL values name the no-time partition."""
-    qname = quoted_name(name)
+def _day_spec(day: tuple) -> str:
+    return "PARTITION (" + ", ".join(f"`{c}` = {'NULL' if v is None else int(v)}" for c, v in zip(PARTITION_COLUMNS, day)) + ")"
+
 
-    def spec(day: tuple) -> str:
-        vals = ", ".join(f"`{c}` = {'NULL' if v is None else int(v)}" for c, v in zip(PARTITION_COLUMNS, day))
-        return f"PARTITION ({vals})"
+def _in_order(days) -> list[tuple]:
+    return sorted(set(days), key=lambda d: tuple(-1 if v is None else v for v in d))
 
-    days = sorted(set(days), key=lambda d: tuple(-1 if v is None else v for v in d))
+
+def register_days(spark: SparkSession, name: str, days: list[tuple], batch: int = 200) -> None:
+    """Register the given (year, month, day) partitions where their files lie; NULL values name the no-time partition."""
+    qname, store = quoted_name(name), _table_location(spark, name)
+    moved = layout.generations(spark, store)
+    days = _in_order(days)
+    location = {day: f"LOCATION {_sql_string(layout.current_folder(store, day, moved))}" for day in days if day in moved}
     for i in range(0, len(days), batch):
-        specs = " ".join(spec(d) for d in days[i : i + batch])
+        specs = " ".join(f"{_day_spec(d)} {location.get(d, '')}" for d in days[i : i + batch])
         spark.sql(f"ALTER TABLE {qname} ADD IF NOT EXISTS {specs}")
+    # A partition that was there already may still point at the files from before a compaction.
+    for day, place in location.items():
+        spark.sql(f"ALTER TABLE {qname} {_day_spec(day)} SET {place}")
     spark.catalog.refreshTable(name)
 
 
-def recover_partitions(spark: SparkSession, name: str) -> None:
-    """Register every partition folder found under the table's location."""
-    spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
+def registered_days(spark: SparkSession, name: str) -> set[tuple]:
+    """The (year, month, day) partitions that the table has."""
+    value = lambda text: None if text == "__HIVE_DEFAULT_PARTITION__" or text == "null" else int(text)
+    rows = spark.sql(f"SHOW PARTITIONS {quoted_name(name)}").collect()
+    return {tuple(value(part.split("=", 1)[1]) for part in r.partition.split("/")) for r in rows}
+
+
+def partition_differences(spark: SparkSession, name: str) -> DataFrame:
+    """Days that the store has files of but the table lacks, and the reverse: year, month, day, in_store, registered."""
+    stored, known = layout.stored_days(spark, _table_location(spark, name)), registered_days(spark, name)
+    rows = [(*day, day in stored, day in known) for day in _in_order(stored ^ known)]
+    return spark.createDataFrame(rows, "year int, month int, day int, in_store boolean, registered boolean")
+
+
+def recover_partitions(spark: SparkSession, name: str, batch: int = 200) -> None:
+    """Register every stored day, and unregister days whose files are gone; no data file changes."""
+    stored, known = layout.stored_days(spark, _table_location(spark, name)), registered_days(spark, name)
+    gone = _in_order(known - stored)
+    for i in range(0, len(gone), batch):
+        spark.sql(f"ALTER TABLE {quoted_name(name)} DROP IF EXISTS {', '.join(map(_day_spec, gone[i : i + batch]))}")
+    register_days(spark, name, list(stored), batch)
+
+
+def publish_days(spark: SparkSession, name: str, store_path: str, days: list[tuple]) -> None:
+    """Register ``days``; if the table has to be made anew, register everything the store holds."""
+    if create_external_table(spark, name, store_path):
+        recover_partitions(spark, name)
+    else:
+        register_days(spark, name, days)
 
 
 def read_days(spark: SparkSession, name: str, days: list[tuple]) -> DataFrame:

@@ -1,97 +1,46 @@
 """Compacting day partitions: many small files per day into few large ones.
 
-Compacted rows are written to a fresh hidden folder under the store, laid out
-by year, month and day, and each day's partition is then pointed at its new
-folder with ``ALTER TABLE ... PARTITION ... SET LOCATION``.  Each switch is a
-single catalog update, so a reader of the table sees either all of the old
-files of a day or all of the new ones, never a day with rows missing or
-doubled.  The old files are left in place; they are no longer referenced by
-the table.
+Compacted rows are written to a fresh generation folder under the store, the
+generation is logged for its days (see :mod:`actlake.store.layout`), and each
+day's partition is then pointed at its new folder.  Each switch is a single
+catalog update, so a reader of the table sees either all of the old files of a
+day or all of the new ones, never a day with rows missing or doubled.  Later
+loads append to the new folder.  The old files are left in place;
+:func:`replaced_files` lists them for deletion.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from actlake.schema import PARTITION_COLUMNS, STORED_COLUMNS
-from actlake.store.catalog import quoted_name
-from actlake.store.sink import STORED_SCHEMA
-
-_DAY_IN_PATH = r"year=([^/]+)/month=([^/]+)/day=([^/]+)/[^/]+$"
-
-
-def _partition_value(text: str):
-    return None if text == "__HIVE_DEFAULT_PARTITION__" else int(text)
-
-
-def table_files(spark: SparkSession, table: str) -> DataFrame:
-    """The data files the table reads now, with the partition values of each.
 
-    Taken from the table's file listing (metadata only), not from a scan, and
-    the partition values from each file's ``year=/month=/day=`` folders.
-    """
-    rows = []
-    for path in spark.table(table).inputFiles():
-        m = re.search(_DAY_IN_PATH, path)
-        if m:
-            rows.append((*[_partition_value(v) for v in m.groups()], path))
-    return spark.createDataFrame(rows, "year int, month int, day int, file_path string")
-
-
-def stored_rows_of_table(spark: SparkSession, table: str, days: list[tuple] | None = None) -> DataFrame:
-    """All stored columns (load and chunk tags included) of the files the table reads now.
-
-    With ``days``, only the files of those day partitions are read.  Partition
-    values come from each file's folder names.
-    """
-    from actlake.store.sink import day_filter
-
-    files = table_files(spark, table)
-    if days is not None:
-        files = files.where(day_filter(days))
-    paths = [r.file_path for r in files.select("file_path").collect()]
-    if not paths:
-        return spark.createDataFrame([], STORED_SCHEMA)
-    data_schema = T.StructType([f for f in STORED_SCHEMA.fields if f.name not in PARTITION_COLUMNS])
-    rows = spark.read.schema(data_schema).parquet(*paths)
-    path = F.col("_metadata.file_path")
-    parts = {
-        name: F.when(F.regexp_extract(path, _DAY_IN_PATH, i + 1) != "__HIVE_DEFAULT_PARTITION__",
-                     F.regexp_extract(path, _DAY_IN_PATH, i + 1).cast("int"))
-        for i, name in enumerate(PARTITION_COLUMNS)
-    }
-    return rows.withColumns(parts).select(*STORED_COLUMNS)
+from actlake.schema import PARTITION_COLUMNS
+from actlake.store import catalog, layout
+from actlake.store.sink import read_store
 
 
 def compact_days(spark: SparkSession, table: str, store_path: str, min_files: int = 2) -> list[tuple]:
-    """Rewrite every day partition with at least ``min_files`` files; return the days switched."""
-    counts = table_files(spark, table).groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("files"))
-    days = [tuple(r[:3]) for r in counts.where(F.col("files") >= min_files).collect()]
+    """Rewrite every registered day with at least ``min_files`` files; return the days switched."""
+    files = layout.stored_files(spark, store_path).where("in_use")
+    counts = files.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("files")).where(F.col("files") >= min_files)
+    known = catalog.registered_days(spark, table)
+    days = [day for day in (tuple(r[:3]) for r in counts.collect()) if day in known]
     if not days:
         return []
-    rows = stored_rows_of_table(spark, table, days)
-    new_root = f"{store_path.rstrip('/')}/_compacted-{uuid.uuid4().hex[:12]}"
+    generation = layout.next_generation(spark, store_path)
     (
-        rows.hint("rebalance", *PARTITION_COLUMNS)
+        read_store(spark, store_path, days)
+        .hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("error")
         .partitionBy(*PARTITION_COLUMNS)
         .option("compression", "snappy")
-        .parquet(new_root)
+        .parquet(f"{layout.compacted_root(store_path)}/{layout.GENERATION}={generation}")
     )
-    qname = quoted_name(table)
-    for y, m, d in days:
-        if y is None:
-            spec = "`year` = NULL, `month` = NULL, `day` = NULL"
-            folder = "year=__HIVE_DEFAULT_PARTITION__/month=__HIVE_DEFAULT_PARTITION__/day=__HIVE_DEFAULT_PARTITION__"
-        else:
-            spec = f"`year` = {int(y)}, `month` = {int(m)}, `day` = {int(d)}"
-            folder = f"year={int(y)}/month={int(m)}/day={int(d)}"
-        location = f"{new_root}/{folder}".replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {qname} PARTITION ({spec}) SET LOCATION '{location}'")
-    spark.catalog.refreshTable(table)
+    layout.log_generation(spark, store_path, generation, days)
+    catalog.register_days(spark, table, days)
     return days
+
+
+def replaced_files(spark: SparkSession, store_path: str) -> DataFrame:
+    """Files that no reader needs once running queries end: year, month, day, file_path."""
+    return layout.stored_files(spark, store_path).where("not in_use").drop("in_use")

@@ -41,12 +41,12 @@ from pyspark.sql import functions as F
 from actlake.functions.localtime import DEFAULT_ZONE, local_calendar
 from actlake.functions.text import PERIOD_PATTERN
 from actlake.operators.ordering import number_rows, order_columns, release_numbering
-from actlake.schema import CHUNK_ID, CORRUPT_COLUMN, EVENT_COLUMNS, LOAD_ID, PARTITION_COLUMNS, STORED_COLUMNS
+from actlake.schema import CHUNK_ID, CORRUPT_COLUMN, EVENT_COLUMNS, LOAD_ID, PARTITION_COLUMNS, STORED_COLUMNS, TABLE_COLUMNS
 from actlake.session import require_utc
 from actlake.sources.monthly_csv import monthly_path, read_activity_csv, source_files
 from actlake.store import catalog
 from actlake.store.ledger import Ledger, LoadState
-from actlake.store.sink import append_days, day_filter, read_store
+from actlake.store.sink import append_days, read_store
 
 DEFAULT_CHUNK_SIZE = 100_000
 
@@ -204,8 +204,7 @@ def load_rows(
     common = {"load_id": load_id, "fingerprint": fingerprint, "source": source, "settings": settings_text}
     if state.complete:
         if not spark.catalog.tableExists(target.table):
-            catalog.create_external_table(spark, target.table, target.store_path)
-            catalog.recover_partitions(spark, target.table)
+            catalog.publish_days(spark, target.table, target.store_path, [])
             progress("table_restored", {"table": target.table})
         progress("already_complete", {"load_id": load_id})
         return LoadResult(load_id, "already_complete", rows=int(state.rows or 0))
@@ -235,9 +234,7 @@ def _load_prepared(spark, prepared, load_id, target, settings, ledger, state, co
 
     assert_reconciled(spark, target, load_id, days, len(ranges))
     progress("reconciled", {"load_id": load_id})
-    catalog.create_external_table(spark, target.table, target.store_path)
-    progress("table_ready", {"table": target.table})
-    catalog.register_days(spark, target.table, days)
+    catalog.publish_days(spark, target.table, target.store_path, days)
     progress("registered", {"days": len(days)})
     ledger.append([{**common, "status": "complete", "rows": n, "chunks": len(ranges)}])
     progress("complete", {"load_id": load_id, "rows": n})
@@ -271,7 +268,7 @@ def _write_pending(spark, prepared, pending_ids, state: LoadState, target: LoadT
         rows = rows.select(*STORED_COLUMNS)
         if stored_partial is not None:
             rows = rows.exceptAll(stored_partial.where((F.col(CHUNK_ID) >= lo) & (F.col(CHUNK_ID) <= hi)))
-        append_days(rows, target.store_path, rebalance=False)
+        append_days(rows, target.store_path, rebalance=False, days=days)
         added += sum(ranges[k][1] - ranges[k][0] for k in group)
         progress("written", {"chunks": group})
         ledger.append(
@@ -284,27 +281,25 @@ def _write_pending(spark, prepared, pending_ids, state: LoadState, target: LoadT
     return added
 
 
+def complete_rows(spark: SparkSession, target: LoadTarget) -> DataFrame:
+    """The table's rows without those of loads that are running or have stopped partway."""
+    entries = Ledger(spark, target.ledger, target.table.lower()).read()
+    complete = entries.where(F.col("status") == "complete").select(F.col("load_id").alias(LOAD_ID)).distinct()
+    return read_store(spark, target.store_path).join(complete, LOAD_ID, "left_semi").select(*TABLE_COLUMNS)
+
+
 def reconcile_counts(spark: SparkSession, target: LoadTarget, load_ids: list[str] | None = None,
-                     days: list[tuple] | None = None, via_table: bool = False) -> DataFrame:
+                     days: list[tuple] | None = None) -> DataFrame:
     """Ledger ranges against stored row counts, per (load_id, chunk_id).
 
     Returns load_id, chunk_id, ledger_rows, stored_rows and matches; a chunk
-    stored but missing from the ledger (or the reverse) never matches.  With
-    ``via_table`` the stored rows are those of the files the table reads now
-    (after compaction, for instance) rather than every file under the store.
+    stored but missing from the ledger (or the reverse) never matches.
     """
     ledger = Ledger(spark, target.ledger, target.table.lower())
     committed = ledger.committed_frame(load_ids).select(
         "load_id", "chunk_id", (F.col("end_row") - F.col("start_row")).alias("ledger_rows")
     )
-    if via_table:
-        from actlake.store.compaction import stored_rows_of_table
-
-        stored = stored_rows_of_table(spark, target.table)
-    else:
-        stored = read_store(spark, target.store_path, days)
-    if days is not None:
-        stored = stored.where(day_filter(days))
+    stored = read_store(spark, target.store_path, days)
     if load_ids is not None:
         stored = stored.where(F.col(LOAD_ID).isin(load_ids))
     counts = stored.groupBy(F.col(LOAD_ID).alias("load_id"), F.col(CHUNK_ID).alias("chunk_id")).agg(

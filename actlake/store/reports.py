@@ -16,9 +16,7 @@ def day_profile(spark: SparkSession, store_path: str) -> DataFrame:
     Only the load tag and partition values are read, plus each row's file name
     from the scan's metadata, so the scan touches two small columns.
     """
-    stored = read_store(spark, store_path).select(
-        LOAD_ID, *PARTITION_COLUMNS, F.col("_metadata.file_path").alias("file_path")
-    )
+    stored = read_store(spark, store_path, with_file=True)
     return stored.groupBy(F.col(LOAD_ID).alias("load_id"), *PARTITION_COLUMNS).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("file_path").alias("files")
     )

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from actlake import fs
 from actlake.schema import CHUNK_ID, CORRUPT_COLUMN, LOAD_ID, PARTITION_COLUMNS, STORED_COLUMNS, TABLE_FIELDS
+from actlake.store import layout
 
 STORED_SCHEMA = T.StructType(
     [T.StructField("event_time", T.TimestampType(), True)]
@@ -23,8 +25,11 @@ STORED_SCHEMA = T.StructType(
 )
 
 
-def append_days(df: DataFrame, store_path: str, rebalance: bool = True) -> None:
-    """Append rows under ``year=Y/month=M/day=D`` folders; never overwrites a day.
+def append_days(df: DataFrame, store_path: str, rebalance: bool = True, days: list[tuple] | None = None) -> None:
+    """Append rows to the folders of their days; never overwrites a day.
+
+    Rows of a compacted day join its compacted files.  ``days``, if the caller
+    knows them, are the only ones in ``df``.
 
     The rebalance hint groups each day's rows into few tasks (few files per
     day) while adaptive execution splits a day that is too large for one task.
@@ -33,41 +38,61 @@ def append_days(df: DataFrame, store_path: str, rebalance: bool = True) -> None:
     covers a short stretch of time and writes to few days, with no shuffle.
     """
     shaped = df.select(*STORED_COLUMNS)
-    if rebalance:
-        shaped = shaped.hint("rebalance", *PARTITION_COLUMNS)
-    (
-        shaped
-        .write.mode("append")
-        .partitionBy(*PARTITION_COLUMNS)
-        .option("compression", "snappy")
-        .parquet(store_path)
-    )
-
-
-def day_folder(store_path: str, day: tuple) -> str:
-    """The folder of one (year, month, day) partition; NULLs use Hive's default partition name."""
-    names = ["__HIVE_DEFAULT_PARTITION__" if v is None else str(int(v)) for v in day]
-    return f"{store_path.rstrip('/')}/" + "/".join(f"{c}={v}" for c, v in zip(PARTITION_COLUMNS, names))
-
-
-def read_store(spark: SparkSession, store_path: str, days: list[tuple] | None = None) -> DataFrame:
+    moved = layout.generations(df.sparkSession, store_path)
+    if days is not None:
+        moved = {day: moved[day] for day in days if day in moved}
+    targets = [(shaped, store_path, PARTITION_COLUMNS)]
+    if moved:
+        placed = shaped.withColumn(layout.GENERATION, F.coalesce(*(F.when(day_filter(own), F.lit(g)) for g, own in _by_generation(moved).items())))
+        new, old = placed.where(F.col(layout.GENERATION).isNull()), placed.where(F.col(layout.GENERATION).isNotNull())
+        targets = [
+            (new.drop(layout.GENERATION), store_path, PARTITION_COLUMNS),
+            (old, layout.compacted_root(store_path), [layout.GENERATION, *PARTITION_COLUMNS]),
+        ]
+    for rows, path, columns in targets:
+        if rebalance:
+            rows = rows.hint("rebalance", *PARTITION_COLUMNS)
+        rows.write.mode("append").partitionBy(*columns).option("compression", "snappy").parquet(path)
+
+
+def _by_generation(moved: dict[tuple, str]) -> dict[str, list[tuple]]:
+    days: dict[str, list[tuple]] = {}
+    for day, generation in moved.items():
+        days.setdefault(generation, []).append(day)
+    return days
+
+
+def read_store(spark: SparkSession, store_path: str, days: list[tuple] | None = None, with_file: bool = False) -> DataFrame:
     """Stored rows by path, with the stored columns and partition values (none if absent).
 
-    With ``days``, only the month folders holding those days are listed and
-    read (then pruned to the days), so the cost does not grow with the number
-    of months already in the store.
+    Files that a compaction replaced are left out.  With ``days``, only the
+    month folders holding those days are listed and read (then pruned to the
+    days), so the cost does not grow with the number of months already in the
+    store.  ``with_file`` adds each row's ``file_path``.
     """
-    from actlake import fs
-
+    file_path = [F.col("_metadata.file_path").alias("file_path")] * with_file
+    moved = layout.generations(spark, store_path)
     if days is None:
-        paths = [store_path] if fs.list_data_files(spark, store_path) else []
+        paths = [store_path] if fs.exists(spark, store_path) else []
+        wanted = ~F.coalesce(day_filter(list(moved)), F.lit(False))
     else:
-        months = sorted({day_folder(store_path, d).rsplit("/", 1)[0] for d in days})
-        paths = [p for p in months if fs.exists(spark, p)]
-    if not paths:
-        return spark.createDataFrame([], STORED_SCHEMA)
-    df = spark.read.schema(STORED_SCHEMA).option("basePath", store_path).parquet(*paths)
-    return df if days is None else df.where(day_filter(days))
+        plain = [day for day in days if day not in moved]
+        paths = [p for p in sorted({layout.day_folder(store_path, d).rsplit("/", 1)[0] for d in plain}) if fs.exists(spark, p)]
+        wanted = day_filter(plain)
+        moved = {day: moved[day] for day in days if day in moved}
+    parts = []
+    if paths:
+        parts.append(spark.read.schema(STORED_SCHEMA).option("basePath", store_path).parquet(*paths).where(wanted).select(*STORED_COLUMNS, *file_path))
+    if moved:
+        months = sorted({layout.current_folder(store_path, day, moved).rsplit("/", 1)[0] for day in moved})
+        schema = T.StructType([*STORED_SCHEMA.fields, T.StructField(layout.GENERATION, T.StringType())])
+        rows = spark.read.schema(schema).option("basePath", layout.compacted_root(store_path)).parquet(*months)
+        latest = reduce(or_, ((F.col(layout.GENERATION) == g) & day_filter(own) for g, own in _by_generation(moved).items()))
+        parts.append(rows.where(latest).select(*STORED_COLUMNS, *file_path))
+    if not parts:
+        empty = spark.createDataFrame([], STORED_SCHEMA).select(*STORED_COLUMNS)
+        return empty.withColumn("file_path", F.lit(None).cast("string")) if with_file else empty
+    return reduce(DataFrame.unionByName, parts)
 
 
 def day_filter(days: list[tuple]) -> "F.Column":

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from actlake.schema import CORRUPT_COLUMN, EVENT_COLUMNS
-from actlake.sources.monthly_csv import CSV_READ_OPTIONS
+from actlake.sources.monthly_csv import CSV_READ_OPTIONS, read_activity_csv, source_files
 from actlake.schema import event_schema
+from actlake.store.ledger import Ledger
 from actlake.store.loader import LoadSettings, LoadTarget, load_rows
 
 MONTH_FILE = re.compile(r"([0-9]{4}-[0-9]{2})\.csv$")
@@ -36,8 +37,14 @@ def ingest_monthly_files(spark: SparkSession, folder: str, target: LoadTarget, c
         .withColumn("_file", F.col("_metadata.file_path"))
     )
 
+    def files_without_rows() -> list[str]:
+        """Monthly files that hold no row and have no finished load; a batch of such a file does not name it."""
+        ledger = Ledger(spark, target.ledger, target.table.lower())
+        waiting = [f.path for f in source_files(spark, folder) if (m := MONTH_FILE.search(f.path)) and not ledger.state(m.group(1)).complete]
+        return [path for path in waiting if read_activity_csv(spark, path).isEmpty()]
+
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        files = [r._file for r in batch.select("_file").distinct().collect()]
+        files = [r._file for r in batch.select("_file").distinct().collect()] or files_without_rows()
         for path in files:
             m = MONTH_FILE.search(path)
             if not m:

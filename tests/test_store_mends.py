@@ -8,9 +8,12 @@ from actlake import fs
 from actlake.functions.text import is_valid_period
 from actlake.plans import daily, products
 from actlake.session import unique_table_name
-from actlake.store import catalog
-from actlake.store.loader import LoadArgumentError, LoadTarget, check_period, load_period
+from actlake.store import catalog, layout
+from actlake.store.compaction import compact_days, replaced_files
+from actlake.store.ledger import Ledger
+from actlake.store.loader import LoadArgumentError, LoadTarget, check_period, complete_rows, load_period, reconcile_counts
 from actlake.store.sink import day_filter
+from actlake.streaming.ingest import ingest_monthly_files
 from tests.test_loader import EDGE_CSV, write_csv
 
 
@@ -57,3 +60,56 @@ def test_days_without_users_and_months_without_purchases(spark, scratch):
     spark.createDataFrame([row], fields).write.parquet(f"{scratch}/activity_log.parquet")
     assert [tuple(r) for r in daily.daily_funnel(spark, scratch).collect()] == [(dt.date(2023, 11, 5), 0, 0, 0, None)]
     assert [tuple(r) for r in products.category_revenue_rollup(spark, scratch).collect()] == [(0, None, 0, 0)]
+
+
+def test_later_loads_keep_compacted_days_in_use(spark, scratch):
+    target = LoadTarget(f"{scratch}/store", unique_table_name())
+    for period in ("2019-09", "2019-10"):
+        write_csv(f"{scratch}/csv", f"{period}.csv", EDGE_CSV)
+        load_period(spark, f"{scratch}/csv", period, target)
+    days = catalog.registered_days(spark, target.table)
+    assert set(compact_days(spark, target.table, target.store_path)) == days
+    compacted = {f.file_path for f in layout.stored_files(spark, target.store_path).where("in_use").collect()}
+    write_csv(f"{scratch}/csv", "2019-11.csv", EDGE_CSV)
+    load_period(spark, f"{scratch}/csv", "2019-11", target)
+
+    in_use = {f.file_path for f in layout.stored_files(spark, target.store_path).where("in_use").collect()}
+    assert compacted < in_use and all("/_compacted/" in path for path in in_use)
+    replaced = replaced_files(spark, target.store_path).collect()
+    assert replaced and not {f.file_path for f in replaced} & in_use
+    fs.rename(spark, layout.day_folder(target.store_path, replaced[0][:3]), f"{scratch}/replaced-day")
+    for _ in range(2):
+        assert spark.table(target.table).count() == 27
+        assert catalog.registered_days(spark, target.table) == days
+        assert reconcile_counts(spark, target).where("not matches").isEmpty()
+        assert catalog.partition_differences(spark, target.table).isEmpty()
+        spark.sql(f"DROP TABLE {target.table}")
+        load_period(spark, f"{scratch}/csv", "2019-09", target)
+
+
+def test_stopped_load_shows_in_neither_complete_rows_nor_the_catalog_until_repaired(spark, scratch):
+    write_csv(f"{scratch}/csv", "2019-10.csv", EDGE_CSV)
+    target = LoadTarget(f"{scratch}/store", unique_table_name())
+
+    def stop(step, info):
+        if step == "reconciled":
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        load_period(spark, f"{scratch}/csv", "2019-10", target, progress=stop)
+    assert complete_rows(spark, target).count() == 0
+    catalog.create_external_table(spark, target.table, target.store_path)
+    missing = catalog.partition_differences(spark, target.table).collect()
+    assert missing and all(r.in_store and not r.registered for r in missing)
+    catalog.recover_partitions(spark, target.table)
+    assert catalog.partition_differences(spark, target.table).isEmpty() and spark.table(target.table).count() == 9
+    load_period(spark, f"{scratch}/csv", "2019-10", target)
+    assert complete_rows(spark, target).count() == 9
+
+
+def test_streamed_file_without_rows_gets_a_complete_entry(spark, scratch):
+    write_csv(f"{scratch}/csv", "2019-10.csv", EDGE_CSV.splitlines()[0] + "\n")
+    target = LoadTarget(f"{scratch}/store", unique_table_name())
+    ingest_monthly_files(spark, f"{scratch}/csv", target, f"{scratch}/checkpoint").awaitTermination()
+    assert Ledger(spark, target.ledger, target.table).state("2019-10").complete
+    assert spark.table(target.table).count() == 0
