@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from actlake.llm.words import text_bytes, text_chunks
 
-#: At most so many documents are learned from, with so many segments of each.
+#: About so many documents of each language are learned from, with so many segments of each.
 TRAINING_DOCUMENTS, TRAINING_SEGMENTS = 3_000, 6
 SEGMENT = 64
 UNKNOWN = "und"
@@ -143,12 +143,13 @@ class ByteTagger:
 
 
 def fit(documents: DataFrame) -> ByteTagger:
-    """Train on at most TRAINING_DOCUMENTS documents with a language, chosen by a hash of the id.
+    """Train on all documents of a language or, if it has more, about TRAINING_DOCUMENTS chosen by a hash of the id.
 
     From each one, TRAINING_SEGMENTS segments spread over the whole text are used.
     """
     known = documents.filter("lang is not null and length(text) > 0")
-    chosen = F.broadcast(known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
+    sizes = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("_size")))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +159,7 @@ def fit(documents: DataFrame) -> ByteTagger:
                 spread.append([text[p:p + SEGMENT] for p in places])
             yield pa.RecordBatch.from_arrays([pa.array(spread, pa.list_(pa.binary())), batch.column(1)], names=["parts", "lang"])
 
-    found = known.join(chosen, "doc_id").select("text", "lang").mapInArrow(run, "parts array<binary>, lang string").toArrow().to_pylist()
+    found = known.join(sizes, "lang").filter(place * F.col("_size") < TRAINING_DOCUMENTS).select("text", "lang").mapInArrow(run, "parts array<binary>, lang string").toArrow().to_pylist()
     pairs = sorted((part, row["lang"]) for row in found for part in row["parts"])
     languages = sorted({lang for _, lang in pairs})
     tagger = ByteTagger(languages)

@@ -38,3 +38,9 @@ def test_held_out_accuracy_and_odd_rows(spark):
     empty = docs.limit(0)
     assert language.with_language(empty, language.fit(empty)).count() == 0
     assert {r.lang_pred for r in language.with_language(docs, language.fit(empty)).collect()} == {"und"}
+
+
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 40)
+    rows = [(i, "the thing", "x") for i in range(1_000)] + [(i, "eine ung", "y") for i in range(2_000, 2_003)]
+    assert language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string")).languages == ["x", "y"]
