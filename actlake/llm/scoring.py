@@ -1,12 +1,13 @@
 """Language-model scores of whole texts from a weighted backoff automaton.
 
-The model is a smoothed bigram model of the corpus.  Each frequent word is a state with arcs for the
-words that often follow it; where a state has no arc for the next word, a failure arc leads to the
-start state, at a price, and the word's own probability counts.  One pass from left to right carries
-the state and adds up log-probabilities.
-
-The automaton holds frequent words and pairs only, so its size has a bound at any corpus size.  Counts
-of rarer words never leave the cluster: the texts' rare words are joined with them.
+The model is a smoothed bigram model of the corpus.  Each word is a state with arcs for all words that
+follow it in training; where a state has no arc for the next word, a failure arc leads to the start
+state, at a price, and the word's own probability counts.
+
+A text's score is a sum: each word adds its own weight with the price of leaving it, and each pair with
+an arc adds what the arc gains over that.  All weights are in one stored table, which grows with the
+corpus and is joined with the texts.  The most frequent ones are also kept in memory, so that most
+tokens need no join.
 """
 
 from __future__ import annotations
@@ -19,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actlake.llm.words import text_bytes, text_chunks, word_ranges
-from actlake.session import scratch_path
+from actlake.llm.words import mix, text_bytes, text_chunks, word_ranges
+from actlake.session import scratch_path, stored
 
-#: A word is in the automaton from one in so many training tokens on, a state or pair likewise.  No more
-#: words, states and pairs than these numbers can be that frequent.
-WORD_RARITY, STATE_RARITY, PAIR_RARITY = 10_000_000, 100_000, 1_000_000
+#: A word or pair is kept in memory from one in so many training tokens on; all others are joined.
+WORD_RARITY, PAIR_RARITY = 10_000_000, 1_000_000
 END = np.uint64(0)
 DISCOUNT = 0.7
 
@@ -45,115 +45,142 @@ def _positions(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-def _counted(texts: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray], most: int = 3_000_000) -> DataFrame:
-    """How often each key occurs over all texts; counts are added up within each task first."""
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-        return keys, np.bincount(at, weights=np.concatenate([n for _, n in parts]), minlength=len(keys)).astype(np.int64)
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One hash for each word and the word before it."""
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
+
 
-    def rows(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        keys, counts = merged(parts)
-        for a in range(0, len(keys), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(keys[a:a + 100_000].view(np.int64)), pa.array(counts[a:a + 100_000])], names=["key", "n"])
+def _counted(texts: DataFrame, keys_of: Callable[[list[bytes]], list[np.ndarray]], names: list[str], most: int = 3_000_000) -> DataFrame:
+    """How often each word or pair occurs over all texts; counts are added up within each task first."""
+    def merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+        *keys, counts = map(np.concatenate, zip(*parts))
+        _, first, at = np.unique(pair_keys(*keys) if len(keys) > 1 else keys[0], return_index=True, return_inverse=True)
+        return [*(k[first] for k in keys), np.bincount(at, weights=counts, minlength=len(first)).astype(np.int64)]
+
+    def rows(part: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for a in range(0, len(part[0]), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c[a:a + 100_000].view(np.int64)) for c in part], names=[*names, "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        parts: list[list[np.ndarray]] = []
         for batch in batches:
             texts = text_bytes(batch.column(0))
             for a, b in text_chunks(texts):
-                parts.append(np.unique(keys_of(texts[a:b]), return_counts=True))
-                if sum(len(k) for k, _ in parts) > most:
+                keys = keys_of(texts[a:b])
+                parts.append(merged([[*keys, np.ones(len(keys[0]), np.int64)]]))
+                if sum(len(p[0]) for p in parts) > most:
                     parts = [merged(parts)]
                     if len(parts[0][0]) > most // 2:
-                        yield from rows(parts)
+                        yield from rows(parts[0])
                         parts = []
         if parts:
-            yield from rows(parts)
+            yield from rows(merged(parts))
 
-    return texts.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    schema = ", ".join(f"{name} long" for name in [*names, "n"])
+    return texts.select("text").mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
-def _arrays(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    found = table.select("key", "n").toArrow()
-    keys = found.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], found.column("n").to_numpy()[order]
+def _sorted(table: DataFrame) -> list[np.ndarray]:
+    """A table's columns in order of its keys, which come first."""
+    keys, *values = (c.to_numpy() for c in table.toArrow().columns)
+    order = np.argsort(keys.view(np.uint64))
+    return [keys.view(np.uint64)[order], *(v[order] for v in values)]
 
 
 @dataclass
 class BackoffAutomaton:
-    """The frequent part of the model, and the figures from which any count gives a probability."""
+    """The weights of frequent words and pairs, and the figures from which any count gives a probability."""
 
     total: int
     distinct: int
     words: np.ndarray
-    counts: np.ndarray
-    states: np.ndarray
+    base: np.ndarray
+    weights: np.ndarray
     pairs: np.ndarray
-    pair_counts: np.ndarray
-
-    def __post_init__(self):
-        """Weights of the arcs: shares of what follows a state, and what is left for the start state."""
-        follow = self.counts[_positions(self.words, self.states)].astype(np.float64)
-        source = (self.pairs >> np.uint64(32)).astype(np.int64)
-        self.shares = (self.pair_counts - DISCOUNT) / follow[source] if len(source) else np.zeros(0)
-        self.left = 1 - np.bincount(source, weights=self.shares, minlength=len(self.states))
-
-    def word_probability(self, counts):
-        """Probability of a word seen so often in training; words never seen share what the others give up."""
-        unseen = DISCOUNT * self.distinct / self.total if self.total else 1.0
-        return np.where(counts > 0, (counts - DISCOUNT) / max(1, self.total), unseen)
-
-    def base_probability(self, counts):
-        """The add-0.1 unigram probability, to compare with."""
-        return (counts + 0.1) / (self.total + 0.1 * (self.distinct + 1))
-
-    def pair_keys(self, words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each token the state before it, -1 for the start state, and the code of the pair."""
-        own = _positions(self.states, words)
-        before = np.concatenate(([-1], np.where(owner[1:] == owner[:-1], own[:-1], -1)))[:len(words)]
-        codes = (before.astype(np.uint64) << np.uint64(32)) | own.astype(np.uint64) & np.uint64(0xFFFFFFFF)
-        return before, np.where((before >= 0) & (own >= 0), codes, np.uint64(0xFFFFFFFFFFFFFFFF))
+    gains: np.ndarray
+
+    @property
+    def unseen(self) -> tuple[float, float]:
+        """Base and model log10 probability of a word never seen; such words share what the others give up."""
+        return float(np.log10(0.1 / (self.total + 0.1 * (self.distinct + 1)))), float(np.log10(DISCOUNT * self.distinct / self.total)) if self.total else 0.0
 
     def traverse(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """Tokens, known tokens, base score and score of each text without its rare words, and those words."""
+        """Tokens, known tokens, base score and score of each text, and the keys of what has to be joined.
+
+        Words outside the automaton count as never seen here, and pairs outside it as without an arc.
+        """
         words, owner = tokens(texts)
         at = _positions(self.words, words)
         known = at >= 0
-        before, codes = self.pair_keys(words, owner)
-        left = np.where(before >= 0, self.left[before], 1.0) if len(self.states) else np.ones(len(words))
-        counts = self.counts[at[known]] if known.any() else np.zeros(0)
-        arc = _positions(self.pairs, codes)
-        share = np.where(arc >= 0, self.shares[arc], 0.0) if len(self.pairs) else np.zeros(len(words))
-        steps = np.log10(left)
-        steps[known] = np.log10(share[known] + left[known] * self.word_probability(counts))
+        inside = np.flatnonzero(owner[1:] == owner[:-1]) + 1
+        pairs, pair_owner = pair_keys(words[inside - 1], words[inside]), owner[inside]
+        arc = _positions(self.pairs, pairs)
         total = lambda owners, values: np.bincount(owners, weights=values, minlength=len(texts)).astype(np.float64)
-        number = lambda owners: np.bincount(owners, minlength=len(texts))
-        base = total(owner[known], np.log10(self.base_probability(counts)))
-        return number(owner), number(owner[known]), base, total(owner, steps), words[~known], owner[~known]
+        number = np.bincount(owner, minlength=len(texts))
+        base, score = (number * alone + total(owner[known], values[at[known]]) for alone, values in zip(self.unseen, (self.base, self.weights)))
+        score += total(pair_owner[arc >= 0], self.gains[arc[arc >= 0]])
+        rest, owners = np.concatenate((words[~known], pairs[arc < 0])), np.concatenate((owner[~known], pair_owner[arc < 0]))
+        order = np.argsort(owners, kind="stable")
+        return number, np.bincount(owner[known], minlength=len(texts)), base, score, rest[order], owners[order]
 
 
-def train(texts: DataFrame) -> tuple[BackoffAutomaton, DataFrame]:
-    """Count all texts and build the automaton; also returns the stored counts of all words."""
-    spark = texts.sparkSession
-    _counted(texts, lambda t: tokens(t)[0]).write.parquet(path := scratch_path(spark, "word-counts"))
-    counts = spark.read.parquet(path)
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words, n = _arrays(counts.filter(F.col("n") * WORD_RARITY >= total))
-    states = words[n * STATE_RARITY >= total]
-    none = np.zeros(0, np.uint64)
-    model = BackoffAutomaton(total, distinct, words, n, states, none, none.astype(np.int64))
-    shared = spark.sparkContext.broadcast(model)
+def _pairs_of(texts: list[bytes]) -> list[np.ndarray]:
+    words, owner = tokens(texts)
+    inside = owner[1:] == owner[:-1]
+    return [words[:-1][inside], words[1:][inside]]
 
-    def pair_codes(batch: list[bytes]) -> np.ndarray:
-        codes = shared.value.pair_keys(*tokens(batch))[1]
-        return codes[codes != np.uint64(0xFFFFFFFFFFFFFFFF)]
 
-    pairs = _arrays(_counted(texts, pair_codes).filter((F.col("n") > 1) & (F.col("n") * PAIR_RARITY >= total)))
-    return BackoffAutomaton(total, distinct, words, n, states, *pairs), counts
+def train(texts: DataFrame) -> tuple[BackoffAutomaton, DataFrame]:
+    """Count all texts and build the automaton; also returns the stored weights of all other words and pairs.
 
+    A word's weights are relative to those of a word never seen, so what a join doesn't find adds nothing.
+    """
+    spark = texts.sparkSession
+    pairs = stored(_counted(texts, _pairs_of, ["before", "word"]), "pair-counts")
+    followers = pairs.groupBy(F.col("before").alias("key")).agg(F.count("*").alias("followers"))
+    words = stored(_counted(texts, lambda t: [tokens(t)[0]], ["key"]).join(followers, "key", "left").fillna(0, ["followers"]), "word-counts")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    none = np.zeros(0)
+    empty = BackoffAutomaton(total, distinct, none.astype(np.uint64), none, none, none.astype(np.uint64), none)
+    if not total:
+        return empty, spark.createDataFrame([], "key long, known int, base double, score double")
+    leave = F.when(F.col("followers") > 0, DISCOUNT * F.col("followers"))
+    own = (F.col("n") - DISCOUNT) / total
+    base = F.log10((F.col("n") + 0.1) / (total + 0.1 * (distinct + 1))) - empty.unseen[0]
+    weight = F.log10(own) - empty.unseen[1] + F.coalesce(F.log10(leave / F.col("n")), F.lit(0.0))
+    often = F.col("n") * WORD_RARITY >= total
+    keys, *values = _sorted(words.filter(often).select("key", base.alias("base"), weight.alias("score"), F.coalesce(leave, F.lit(1.0)).alias("leave"), own.alias("own")))
+    shared = spark.sparkContext.broadcast((keys, *values[2:]))
 
-def with_scores(documents: DataFrame, model: BackoffAutomaton, counts: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, leave, own = shared.value
+        for batch in batches:
+            before, word, n = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            share, rare = n - DISCOUNT, []
+            for column, values in ((before, leave), (word, own)):
+                at = _positions(keys, column.view(np.uint64))
+                share[at >= 0] /= values[at[at >= 0]]
+                rare.append(pa.array(column, mask=at >= 0))
+            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(before.view(np.uint64), word.view(np.uint64)).view(np.int64)), pa.array(n), pa.array(share), *rare], names=["key", "n", "share", "before", "word"])
+
+    # An arc gains its share of what follows the state over what the failure arc gives.
+    arcs = stored(pairs.mapInArrow(run, "key long, n long, share double, before long, word long"), "arcs")
+    gain = F.log10(1 + F.col("share")).alias("score")
+    whole = F.col("before").isNull() & F.col("word").isNull()
+    frequent = whole & (F.col("n") * PAIR_RARITY >= total)
+    rare = arcs.filter(~whole)
+    for side, value in (("before", leave), ("word", own)):
+        # Arcs without a rare word on this side get their own key, which spreads them and finds nothing.
+        factor = words.filter(~often).select(F.col("key").alias("_key"), value.alias("_value"))
+        rare = rare.join(factor, F.coalesce(side, "key") == F.col("_key"), "left")
+        rare = rare.withColumn("share", F.when(F.col(side).isNull(), F.col("share")).otherwise(F.col("share") / F.col("_value"))).drop("_key", "_value")
+    added = lambda table: table.select("key", F.lit(0).alias("known"), F.lit(0.0).alias("base"), gain)
+    weights = words.filter(~often).select("key", F.lit(1).alias("known"), base.alias("base"), weight.alias("score"))
+    weights = weights.unionAll(added(arcs.filter(whole & ~frequent))).unionAll(added(rare))
+    return BackoffAutomaton(total, distinct, keys, *values[:2], *_sorted(arcs.filter(frequent).select("key", gain))), weights
+
+
+def with_scores(documents: DataFrame, model: BackoffAutomaton, weights: DataFrame) -> DataFrame:
     """Add the log10 probability of each whole text, and figures to judge it by.
 
     Words are separated by white space, with A-Z in lower case; each text has an end as its last token,
@@ -178,12 +205,9 @@ def with_scores(documents: DataFrame, model: BackoffAutomaton, counts: DataFrame
 
     documents.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()).write.parquet(path := scratch_path(spark, "scores"))
     scored = spark.read.parquet(path)
-    seen = F.coalesce("n", F.lit(0))
-    word = F.when(seen > 0, (seen - DISCOUNT) / max(1, model.total)).otherwise(float(model.word_probability(np.zeros(1))[0]))
-    base = (seen + 0.1) / (model.total + 0.1 * (model.distinct + 1))
     rare = (
-        scored.select("_row", F.explode("_rare").alias("key")).join(counts, "key", "left").groupBy("_row")
-        .agg(F.count("n").alias("_known"), F.sum(F.log10(base)).alias("_base"), F.sum(F.log10(word)).alias("_score"))
+        scored.select("_row", F.explode("_rare").alias("key")).join(weights, "key").groupBy("_row")
+        .agg(F.sum("known").alias("_known"), F.sum("base").alias("_base"), F.sum("score").alias("_score"))
     )
     plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
     return scored.drop("_rare").join(rare, "_row", "left").select(*kept, "n_tokens", plus("n_known", "_known"), plus("base_score", "_base"), plus("score", "_score"))
@@ -193,7 +217,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents under a model that a tenth of them did not train."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    model, counts = train(documents.filter(~held_out))
-    return with_scores(documents, model, counts).select(
+    model, weights = train(documents.filter(~held_out))
+    return with_scores(documents, model, weights).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score"
     )

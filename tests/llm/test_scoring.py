@@ -14,24 +14,22 @@ def tokens_of(text):
     return WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None]
 
 
-@pytest.fixture(params=[(10_000_000, 100_000), (60, 30)])
+@pytest.fixture(params=[(10_000_000, 1_000_000), (60, 30), (10_000_000, 30), (1, 1)])
 def rarity(request, monkeypatch):
-    """Once with every word in the automaton, once with most words outside it."""
+    """With every word and pair in the automaton, with most of them outside it, with most pairs outside, and with all outside."""
     monkeypatch.setattr(scoring, "WORD_RARITY", request.param[0])
-    monkeypatch.setattr(scoring, "STATE_RARITY", request.param[1])
+    monkeypatch.setattr(scoring, "PAIR_RARITY", request.param[1])
 
 
 def brute_force(training, text):
     counts = Counter(t for x in training for t in tokens_of(x))
     total, distinct = sum(counts.values()), len(counts)
     words = lambda w: (counts[w] - 0.7) / total if counts[w] else 0.7 * distinct / total
-    states = {w for w, n in counts.items() if n * scoring.STATE_RARITY >= total}
-    pairs = Counter((a, b) for x in training for a, b in zip(tokens_of(x), tokens_of(x)[1:]) if {a, b} <= states)
-    pairs = {p: n for p, n in pairs.items() if n > 1}
+    pairs = Counter((a, b) for x in training for a, b in zip(tokens_of(x), tokens_of(x)[1:]))
     score, before = 0.0, None
     for word in tokens_of(text):
         share = lambda w: (pairs[before, w] - 0.7) / counts[before] if (before, w) in pairs else 0.0
-        left = 1 - sum(share(b) for a, b in pairs if a == before) if before in states and before is not None else 1.0
+        left = 1 - sum(share(b) for a, b in pairs if a == before) if counts[before] and before is not None else 1.0
         score += math.log10((share(word) if before is not None else 0) + left * words(word))
         before = word
     base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in tokens_of(text))
@@ -44,8 +42,8 @@ def test_matches_brute_force(spark, rarity):
     training = [text() for _ in range(80)] + [None, "", "the cat sat " * 30]
     asked = training[-5:] + [text() for _ in range(20)] + ["never seen words", "the cat " * 200]
     frame = lambda rows: spark.createDataFrame([(i, t, "k") for i, t in enumerate(rows)], "doc_id long, text string, n string")
-    model, counts = scoring.train(frame(training))
-    got = {r.doc_id: r for r in scoring.with_scores(frame(asked), model, counts).collect()}
+    model, weights = scoring.train(frame(training))
+    got = {r.doc_id: r for r in scoring.with_scores(frame(asked), model, weights).collect()}
     for i, t in enumerate(asked):
         want = brute_force(training, t)
         assert (got[i].n_tokens, got[i].n_known, got[i].n) == (*want[:2], "k")
@@ -54,20 +52,23 @@ def test_matches_brute_force(spark, rarity):
 
 def test_probabilities_add_up_to_one(spark):
     frame = spark.createDataFrame([(1, "a b a b a c"), (2, "a b"), (3, "b b a d")], "doc_id long, text string")
-    model, counts = scoring.train(frame)
-    words = {w: i for i, w in enumerate(["a", "b", "c", "d"])}
-    asked = spark.createDataFrame([(i, f"a {w}") for w, i in words.items()] + [(8, "a"), (9, "a unseen")], "doc_id long, text string")
-    steps = {r.doc_id: r.score for r in scoring.with_scores(asked, model, counts).collect()}
-    alone = model.word_probability(model.counts).sum() + model.word_probability(0)
-    assert alone == pytest.approx(1)
-    after = model.left.sum() + model.shares.sum()
-    assert after == pytest.approx(len(model.states)) and len(steps) == 6
+    model, weights = scoring.train(frame)
+    words = ["a", "b", "c", "d", "unseen"]
+    asked = spark.createDataFrame([(i, t) for i, t in enumerate(["", *words, *(f"a {w}" for w in words)])], "doc_id long, text string")
+    score = [r.score for r in scoring.with_scores(asked, model, weights).orderBy("doc_id").collect()]
+    end, alone, after = 10 ** score[0], score[1:6], score[6:]
+    counts = {"a": 5, "b": 5, "c": 1, "d": 1}
+    own = [(counts[w] - 0.7) / 15 if w in counts else 0.7 * 5 / 15 for w in words]
+    assert end + sum(own) == pytest.approx(1)
+    steps = [10 ** (pair - word) * p / own[0] for pair, word, p in zip(after, alone, own)]
+    to_end = 10 ** alone[0] / own[0]
+    assert to_end + sum(steps) == pytest.approx(1)
 
 
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     one = spark.createDataFrame([(1, "word")], "doc_id long, text string")
-    model, counts = scoring.train(empty)
-    assert scoring.with_scores(empty, model, counts).count() == 0
-    row = scoring.with_scores(one, model, counts).first()
+    model, weights = scoring.train(empty)
+    assert scoring.with_scores(empty, model, weights).count() == 0
+    row = scoring.with_scores(one, model, weights).first()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (2, 0, 0.0, 0.0)
