@@ -20,7 +20,8 @@ from actlake.llm.words import text_bytes, text_chunks, word_ranges
 
 #: Bounds of the samples from which the model is fitted.
 LABELLED_ROWS, UNLABELLED_ROWS = 8_000, 2_000
-MAX_VOTERS, MAX_FEATURES = 300, 200
+#: So many of the most telling patterns are features whether or not they speak for toxicity.
+TELLING = 200
 PREFIXES = (4, 5, 6)
 
 
@@ -70,7 +71,7 @@ def _presence(documents: list[np.ndarray], codes: np.ndarray) -> np.ndarray:
 
 
 def _voters(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Codes found in several toxic documents and almost never in clean ones, the most frequent first."""
+    """Codes found in several toxic documents and almost never in clean ones; ``toxic`` may hold probabilities."""
     codes, at = np.unique(np.concatenate(documents), return_inverse=True)
     owner_toxic = np.repeat(toxic, [len(d) for d in documents])
     hits = np.bincount(at, weights=owner_toxic, minlength=len(codes))
@@ -78,7 +79,13 @@ def _voters(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     rate, fewest = toxic.mean(), max(3, 0.004 * toxic.sum())
     lift = (hits + 0.1) / (hits + misses + 0.2) / max(rate, 1e-9)
     good = np.flatnonzero((hits >= fewest) & (hits >= 8 * misses) & (lift > 2))
-    return np.sort(codes[good[np.argsort(-hits[good], kind="stable")][:MAX_VOTERS]])
+    return codes[good]
+
+
+def _together(presence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Columns without repeats, and which of them each column equals, as a word and its starts often do."""
+    _, first, group = np.unique(np.packbits(presence > 0, axis=0), axis=1, return_index=True, return_inverse=True)
+    return presence[:, first], group.ravel()
 
 
 def label_model(votes: np.ndarray, known: np.ndarray, rounds: int = 20, trust: float = 5.0) -> np.ndarray:
@@ -145,16 +152,17 @@ def fit(texts: DataFrame, labels: DataFrame) -> ToxicityModel:
     voters = _voters([documents[i] for i in labelled], toxic[labelled])
     if not len(voters):
         return nothing
-    votes = _presence(documents, voters)
-    posterior = label_model(votes, toxic)
+    posterior = label_model(_together(_presence(documents, voters))[0], toxic)
 
     codes, at = np.unique(np.concatenate(documents), return_inverse=True)
     weight = np.repeat(posterior, [len(d) for d in documents])
     in_toxic = (np.bincount(at, weights=weight) + 0.5) / (posterior.sum() + 1)
     in_clean = (np.bincount(at, weights=1 - weight) + 0.5) / ((1 - posterior).sum() + 1)
     telling = np.abs(np.log(in_toxic / in_clean)) * np.sqrt(np.bincount(at) / len(documents))
-    features = np.union1d(voters, codes[np.argsort(-telling, kind="stable")[:MAX_FEATURES]])
-    return ToxicityModel(features, *_logistic(_presence(documents, features), posterior))
+    features = np.union1d(np.union1d(voters, _voters(documents, posterior)), codes[np.argsort(-telling, kind="stable")[:TELLING]])
+    columns, group = _together(_presence(documents, features))
+    weights, bias = _logistic(columns, posterior)
+    return ToxicityModel(features, (weights / np.bincount(group))[group], bias)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -30,6 +30,16 @@ def test_held_out_accuracy(spark, rows):
     assert scored[9001] == scored[9002] < 0.5 < scored[9003]
 
 
+def test_wide_vocabularies_are_learned_whole(spark):
+    # Invented words stand for insults here too; each is in four toxic documents and has three starts.
+    bad = [f"{i:03}" + "".join(chr(97 + i * k % 26) for k in (3, 5, 7, 11)) + "x" for i in range(200)]
+    made = [(i, f"plain words w{i % 7} {bad[i % 200] if i < 800 else ''}", int(i < 800)) for i in range(2_400)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    asked = spark.createDataFrame([(i, f"plain words w{i % 7} {w}") for i, w in enumerate(bad)], "doc_id long, text string")
+    scores = [r.toxicity for r in toxicity.with_toxicity(asked, toxicity.fit(docs, docs.select("doc_id", "toxic"))).collect()]
+    assert min(scores) > 0.5
+
+
 def test_label_model_discounts_repeating_voters():
     draw = np.random.default_rng(2)
     truth = draw.random(4000) < 0.2
