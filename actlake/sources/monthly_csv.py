@@ -134,14 +134,18 @@ def header_fields(header_line: str) -> list[str]:
     return out
 
 
-def read_schema_for_header(names: list[str]) -> T.StructType:
-    """Read schema in the header's column order: declared types, text for unknown columns."""
+def read_schema_for_header(names: list[str], wide_ids: bool = False) -> T.StructType:
+    """Read schema in the header's column order: declared types, text for unknown columns.
+
+    With ``wide_ids``, user ids have 64 bits.
+    """
+    types = EVENT_TYPES | ({"user_id": T.LongType()} if wide_ids else {})
     seen: set[str] = set()
     fields = []
     for i, name in enumerate(names):
         col = name if name and name not in seen else f"_extra_{i}"
         seen.add(col)
-        fields.append(T.StructField(col, EVENT_TYPES.get(col, T.StringType()), True))
+        fields.append(T.StructField(col, types.get(col, T.StringType()), True))
     fields.append(T.StructField(CORRUPT_COLUMN, T.StringType(), True))
     return T.StructType(fields)
 
@@ -151,7 +155,7 @@ def source_files(spark: SparkSession, path: str) -> list[fs.FileInfo]:
     return fs.list_data_files(spark, path)
 
 
-def read_activity_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_activity_csv(spark: SparkSession, path: str, wide_ids: bool = False) -> DataFrame:
     """Typed rows of a monthly CSV file or folder: nine event columns plus ``_corrupt_record``."""
     files = source_files(spark, path)
     if not files:
@@ -161,7 +165,7 @@ def read_activity_csv(spark: SparkSession, path: str) -> DataFrame:
         groups[tuple(header_fields(fs.first_line(spark, f.path)))].append(f.path)
     frames = []
     for names, paths in groups.items():
-        schema = read_schema_for_header(list(names))
+        schema = read_schema_for_header(list(names), wide_ids)
         df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(paths)
         cols = [
             (F.col(c) if c in schema.fieldNames() else F.lit(None).cast(EVENT_TYPES[c])).alias(c)

@@ -11,6 +11,9 @@ from actlake import fs
 from actlake.schema import PARTITION_COLUMNS, TABLE_FIELDS
 from actlake.store import layout
 
+# A table property; a restore that stops partway leaves it false, and the next load goes on from there.
+ALL_REGISTERED = "actlake.all_days_registered"
+
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
@@ -48,8 +51,19 @@ def _table_columns(spark: SparkSession, name: str) -> list[tuple[str, str, bool]
     return [(c.name, c.dataType.lower(), bool(c.isPartition)) for c in cols]
 
 
-def expected_columns() -> list[tuple[str, str, bool]]:
-    return [(n, t.simpleString(), n in PARTITION_COLUMNS) for n, t in TABLE_FIELDS]
+def expected_columns(wide_ids: bool = False) -> list[tuple[str, str, bool]]:
+    """Name, type and whether it is a partition column, for every column of the table."""
+    return [(n, "bigint" if wide_ids and n == "user_id" else t.simpleString(), n in PARTITION_COLUMNS) for n, t in TABLE_FIELDS]
+
+
+def _set_all_registered(spark: SparkSession, name: str, value: bool) -> None:
+    spark.sql(f"ALTER TABLE {quoted_name(name)} SET TBLPROPERTIES ('{ALL_REGISTERED}' = '{str(value).lower()}')")
+
+
+def _all_registered(spark: SparkSession, name: str) -> bool:
+    """False from the creation of a table until every stored day has been registered once."""
+    properties = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {quoted_name(name)}").collect()}
+    return properties.get(ALL_REGISTERED) != "false"
 
 
 def create_external_table(spark: SparkSession, name: str, location: str) -> bool:
@@ -64,19 +78,20 @@ def create_external_table(spark: SparkSession, name: str, location: str) -> bool
     if schema:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
     location = fs.qualify(spark, location)
+    columns = expected_columns(layout.has_wide_ids(spark, location))
     if spark.catalog.tableExists(name):
         have_loc = _table_location(spark, name)
         if have_loc is None or have_loc.rstrip("/") != location:
             raise TableClashError(f"table {name} exists at {have_loc}, not at {location}")
-        if _table_columns(spark, name) != expected_columns():
+        if _table_columns(spark, name) != columns:
             raise TableClashError(f"table {name} exists with other columns: {_table_columns(spark, name)}")
         return False
-    cols = ", ".join(f"`{n}` {t.simpleString().upper()}" for n, t in TABLE_FIELDS)
+    cols = ", ".join(f"`{n}` {t.upper()}" for n, t, _ in columns)
     parts = ", ".join(f"`{p}`" for p in PARTITION_COLUMNS)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qname} ({cols}) USING parquet "
         f"OPTIONS ('compression' = 'snappy') PARTITIONED BY ({parts}) "
-        f"LOCATION {_sql_string(location)} TBLPROPERTIES ('parquet.compression' = 'SNAPPY')"
+        f"LOCATION {_sql_string(location)} TBLPROPERTIES ('parquet.compression' = 'SNAPPY', '{ALL_REGISTERED}' = 'false')"
     )
     return True
 
@@ -98,17 +113,48 @@ def register_days(spark: SparkSession, name: str, days: list[tuple], batch: int
     for i in range(0, len(days), batch):
         specs = " ".join(f"{_day_spec(d)} {location.get(d, '')}" for d in days[i : i + batch])
         spark.sql(f"ALTER TABLE {qname} ADD IF NOT EXISTS {specs}")
-    # A partition that was there already may still point at the files from before a compaction.
-    for day, place in location.items():
-        spark.sql(f"ALTER TABLE {qname} {_day_spec(day)} SET {place}")
     spark.catalog.refreshTable(name)
+    # A partition that was there already may still point at the files from before a rewrite.
+    outdated = outdated_days(spark, name, list(location))
+    for day in outdated:
+        spark.sql(f"ALTER TABLE {qname} {_day_spec(day)} SET {location[day]}")
+    if outdated:
+        spark.catalog.refreshTable(name)
+
+
+def outdated_days(spark: SparkSession, name: str, days: list[tuple] | None = None) -> list[tuple]:
+    """Registered days, all or among the given ones, that don't read the files which replaced their old ones."""
+    moved = layout.generations(spark, _table_location(spark, name))
+    days = [day for day in (registered_days(spark, name) if days is None else days) if day in moved]
+    read: dict[tuple, str | None] = {}
+    for path in read_days(spark, name, days).inputFiles() if days else []:
+        parts = dict(part.split("=", 1) for part in path.split("/")[:-1] if "=" in part)
+        read[tuple(_day_value(parts[c]) for c in PARTITION_COLUMNS)] = parts.get(layout.GENERATION)
+    return _in_order(day for day in days if read.get(day) != moved[day])
+
+
+def switch_days(spark: SparkSession, name: str, store_path: str, days: list[tuple]) -> None:
+    """Let the table read the current files of rewritten days; a day without any is unregistered."""
+    moved = layout.generations(spark, store_path)
+    left = [day for day in days if fs.exists(spark, layout.current_folder(store_path, day, moved))]
+    _unregister(spark, name, set(days) - set(left))
+    register_days(spark, name, left)
+
+
+def _unregister(spark: SparkSession, name: str, days: set[tuple], batch: int = 200) -> None:
+    gone = _in_order(days)
+    for i in range(0, len(gone), batch):
+        spark.sql(f"ALTER TABLE {quoted_name(name)} DROP IF EXISTS {', '.join(map(_day_spec, gone[i : i + batch]))}")
+
+
+def _day_value(text: str) -> int | None:
+    return None if text in ("__HIVE_DEFAULT_PARTITION__", "null") else int(text)
 
 
 def registered_days(spark: SparkSession, name: str) -> set[tuple]:
     """The (year, month, day) partitions that the table has."""
-    value = lambda text: None if text == "__HIVE_DEFAULT_PARTITION__" or text == "null" else int(text)
     rows = spark.sql(f"SHOW PARTITIONS {quoted_name(name)}").collect()
-    return {tuple(value(part.split("=", 1)[1]) for part in r.partition.split("/")) for r in rows}
+    return {tuple(_day_value(part.split("=", 1)[1]) for part in r.partition.split("/")) for r in rows}
 
 
 def partition_differences(spark: SparkSession, name: str) -> DataFrame:
@@ -121,17 +167,16 @@ def partition_differences(spark: SparkSession, name: str) -> DataFrame:
 def recover_partitions(spark: SparkSession, name: str, batch: int = 200) -> None:
     """Register every stored day, and unregister days whose files are gone; no data file changes."""
     stored, known = layout.stored_days(spark, _table_location(spark, name)), registered_days(spark, name)
-    gone = _in_order(known - stored)
-    for i in range(0, len(gone), batch):
-        spark.sql(f"ALTER TABLE {quoted_name(name)} DROP IF EXISTS {', '.join(map(_day_spec, gone[i : i + batch]))}")
+    _unregister(spark, name, known - stored, batch)
     register_days(spark, name, list(stored), batch)
+    _set_all_registered(spark, name, True)
 
 
 def publish_days(spark: SparkSession, name: str, store_path: str, days: list[tuple]) -> None:
-    """Register ``days``; if the table has to be made anew, register everything the store holds."""
-    if create_external_table(spark, name, store_path):
+    """Register ``days``; if the table has to be made anew, or its last restore stopped, everything the store holds."""
+    if create_external_table(spark, name, store_path) or not _all_registered(spark, name):
         recover_partitions(spark, name)
-    else:
+    elif days:
         register_days(spark, name, days)
 
 

@@ -1,11 +1,10 @@
-"""Compacting day partitions: many small files per day into few large ones.
-
-Compacted rows are written to a fresh generation folder under the store, the
-generation is logged for its days (see :mod:`actlake.store.layout`), and each
-day's partition is then pointed at its new folder.  Each switch is a single
-catalog update, so a reader of the table sees either all of the old files of a
-day or all of the new ones, never a day with rows missing or doubled.  Later
-loads append to the new folder.  The old files are left in place;
+"""Writing days of the store anew: compaction, and the steps it shares with corrections and erasures.
+
+Rows are written to a fresh generation folder under the store, the generation is logged for its days (see
+:mod:`actlake.store.layout`), and each day's partition is then pointed at its new folder.  Each switch is a
+single catalog update, so a reader of the table sees either all of the old files of a day or all of the new
+ones, never a day with rows missing or doubled.  A run that stopped before its last switch is finished by
+the next one.  Later loads append to the new folder.  The old files are left in place;
 :func:`replaced_files` lists them for deletion.
 """
 
@@ -14,33 +13,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actlake.schema import PARTITION_COLUMNS
+from actlake.schema import PARTITION_COLUMNS, STORED_COLUMNS
 from actlake.store import catalog, layout
-from actlake.store.sink import read_store
+from actlake.store.sink import day_filter, read_store
 
 
-def compact_days(spark: SparkSession, table: str, store_path: str, min_files: int = 2) -> list[tuple]:
-    """Rewrite every registered day with at least ``min_files`` files; return the days switched."""
-    files = layout.stored_files(spark, store_path).where("in_use")
-    counts = files.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("files")).where(F.col("files") >= min_files)
-    known = catalog.registered_days(spark, table)
-    days = [day for day in (tuple(r[:3]) for r in counts.collect()) if day in known]
-    if not days:
-        return []
-    generation = layout.next_generation(spark, store_path)
+def rewrite_days(spark: SparkSession, table: str, store_path: str, days: list[tuple], rows: DataFrame,
+                 generation: str | None = None, wide_ids: bool = False) -> None:
+    """Put ``rows``, which belong to ``days``, in the place of everything stored on those days."""
+    generation = generation or layout.next_generation(spark, store_path)
     (
-        read_store(spark, store_path, days)
+        rows.select(*STORED_COLUMNS)
         .hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("error")
         .partitionBy(*PARTITION_COLUMNS)
         .option("compression", "snappy")
         .parquet(f"{layout.compacted_root(store_path)}/{layout.GENERATION}={generation}")
     )
-    layout.log_generation(spark, store_path, generation, days)
-    catalog.register_days(spark, table, days)
+    layout.log_generation(spark, store_path, generation, days, wide_ids)
+    if spark.catalog.tableExists(table):
+        catalog.switch_days(spark, table, store_path, days)
+
+
+def finish_switches(spark: SparkSession, table: str, store_path: str) -> None:
+    """Point the table at the current files of all days that an earlier run rewrote but didn't switch."""
+    if spark.catalog.tableExists(table):
+        catalog.switch_days(spark, table, store_path, catalog.outdated_days(spark, table))
+
+
+def compact_days(spark: SparkSession, table: str, store_path: str, min_files: int = 2) -> list[tuple]:
+    """Rewrite every registered day with at least ``min_files`` files; return the days switched."""
+    finish_switches(spark, table, store_path)
+    files = layout.stored_files(spark, store_path).where("in_use")
+    counts = files.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("files")).where(F.col("files") >= min_files)
+    known = catalog.registered_days(spark, table)
+    days = [day for day in (tuple(r[:3]) for r in counts.collect()) if day in known]
+    if days:
+        rewrite_days(spark, table, store_path, days, read_store(spark, store_path, days))
     return days
 
 
-def replaced_files(spark: SparkSession, store_path: str) -> DataFrame:
-    """Files that no reader needs once running queries end: year, month, day, file_path."""
-    return layout.stored_files(spark, store_path).where("not in_use").drop("in_use")
+def replaced_files(spark: SparkSession, table: str, store_path: str) -> DataFrame:
+    """Files that no reader needs once running queries end: year, month, day, file_path.
+
+    Files of a day that the table has not been switched to yet are not among them.
+    """
+    waiting = catalog.outdated_days(spark, table) if spark.catalog.tableExists(table) else []
+    replaced = layout.stored_files(spark, store_path).where("not in_use").drop("in_use")
+    return replaced.where(~F.coalesce(day_filter(waiting), F.lit(False)))

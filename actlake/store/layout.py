@@ -1,9 +1,10 @@
 """Which files of the store are in use.
 
-A day's files lie under ``year=Y/month=M/day=D``.  Compaction writes a day anew under
-``_compacted/generation=G`` and then logs G for the day: with that entry the new files take the place of
-the old ones.  Reading, appending and registering days all ask here where a day lives, so the answer
-outlasts the catalog, and the replaced files can be deleted.
+A day's files lie under ``year=Y/month=M/day=D``.  Compactions, corrections and erasures write a day anew
+under ``_compacted/generation=G`` and then log G for the day: with that entry the new files take the place
+of the old ones.  One entry covers all days of a rewrite, so they change together.  Reading, appending and
+registering days all ask here where a day lives, so the answer outlasts the catalog, and the replaced
+files can be deleted.
 """
 
 from __future__ import annotations
@@ -17,20 +18,39 @@ from actlake import fs
 from actlake.schema import PARTITION_COLUMNS
 
 GENERATION = "generation"
-_LOG_SCHEMA = "year int, month int, day int, generation string"
+_LOG_SCHEMA = "year int, month int, day int, generation string, wide_ids boolean"
 
 
 def compacted_root(store_path: str) -> str:
     return f"{store_path.rstrip('/')}/_compacted"
 
 
-def generations(spark: SparkSession, store_path: str) -> dict[tuple, str]:
-    """The generation that holds each compacted (year, month, day); other days are not in it."""
+def _log(spark: SparkSession, store_path: str) -> DataFrame | None:
     log = f"{compacted_root(store_path)}/log"
-    if not fs.exists(spark, log):
+    return spark.read.schema(_LOG_SCHEMA).parquet(log) if fs.exists(spark, log) else None
+
+
+def generations(spark: SparkSession, store_path: str) -> dict[tuple, str]:
+    """The generation that holds each rewritten (year, month, day); other days are not in it."""
+    log = _log(spark, store_path)
+    if log is None:
         return {}
-    latest = spark.read.schema(_LOG_SCHEMA).parquet(log).groupBy(*PARTITION_COLUMNS).agg(F.max(GENERATION))
-    return {tuple(r[:3]): r[3] for r in latest.collect()}
+    return {tuple(r[:3]): r[3] for r in log.groupBy(*PARTITION_COLUMNS).agg(F.max(GENERATION)).collect()}
+
+
+def logged_days(spark: SparkSession, store_path: str) -> dict[str, list[tuple]]:
+    """The days that each logged generation wrote, whether or not a later one has replaced them."""
+    log = _log(spark, store_path)
+    days: dict[str, list[tuple]] = {}
+    for r in [] if log is None else log.collect():
+        days.setdefault(r[3], []).append(tuple(r[:3]))
+    return days
+
+
+def has_wide_ids(spark: SparkSession, store_path: str) -> bool:
+    """Whether the store keeps user ids with 64 bits; files from before the change may still have 32."""
+    log = _log(spark, store_path)
+    return log is not None and not log.where("wide_ids").isEmpty()
 
 
 def next_generation(spark: SparkSession, store_path: str) -> str:
@@ -39,8 +59,8 @@ def next_generation(spark: SparkSession, store_path: str) -> str:
     return f"{int(last.split('-')[0]) + 1:08d}-{uuid.uuid4().hex[:12]}"
 
 
-def log_generation(spark: SparkSession, store_path: str, generation: str, days: list[tuple]) -> None:
-    entries = spark.createDataFrame([(*day, generation) for day in days], _LOG_SCHEMA).coalesce(1)
+def log_generation(spark: SparkSession, store_path: str, generation: str, days: list[tuple], wide_ids: bool = False) -> None:
+    entries = spark.createDataFrame([(*day, generation, wide_ids) for day in days], _LOG_SCHEMA).coalesce(1)
     entries.write.mode("append").parquet(f"{compacted_root(store_path)}/log")
 
 
@@ -73,7 +93,7 @@ def stored_files(spark: SparkSession, store_path: str) -> DataFrame:
     root = compacted_root(store_path)
     if fs.exists(spark, root):
         files = files.union(_listed(spark, root, f"{root}/{GENERATION}=*"))
-    moved = spark.createDataFrame([(*day, g) for day, g in generations(spark, store_path).items()], _LOG_SCHEMA.replace(GENERATION, "latest"))
+    moved = spark.createDataFrame([(*day, g) for day, g in generations(spark, store_path).items()], "year int, month int, day int, latest string")
     same_day = [files[c].eqNullSafe(moved[c]) for c in PARTITION_COLUMNS]
     return files.join(moved, same_day, "left").select(
         *(files[c] for c in PARTITION_COLUMNS), "file_path", F.col(GENERATION).eqNullSafe(F.col("latest")).alias("in_use")

@@ -6,6 +6,12 @@ Each load (``load_id``, normally the period) writes a ``started`` entry, one
 the settings, so a resumed load can prove it continues the same work.  Parquet
 appends are atomic per job, and the protocol in :mod:`actlake.store.loader`
 tolerates a stop between any two steps.
+
+A correction that rewrites stored days writes its entries first and names the
+generation of files it is about to switch to (see :mod:`actlake.store.layout`).
+Such entries count from the moment that generation is logged, so the ledger and
+the rows change together.  An ``erased`` or ``untagged`` entry says how many
+rows of a chunk the store no longer holds, or holds without tags.
 """
 
 from __future__ import annotations
@@ -13,11 +19,15 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from actlake import fs
+from actlake.store import layout
+
+#: Entries that lower the number of tagged rows a chunk should have.
+ABSENT = ("erased", "untagged")
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -33,6 +43,7 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType(), True),
         T.StructField("chunks", T.LongType(), True),
         T.StructField("recorded_at", T.TimestampType(), True),
+        T.StructField("generation", T.StringType(), True),
     ]
 )
 
@@ -51,14 +62,21 @@ class LoadState:
     sources: set[str] = field(default_factory=set)
     settings: set[str] = field(default_factory=set)
     committed: dict[int, tuple[int, int]] = field(default_factory=dict)
+    absent: dict[int, int] = field(default_factory=dict)
     rows: int | None = None
 
 
 class Ledger:
-    def __init__(self, spark: SparkSession, path: str, table_name: str):
+    """The ledger at ``path``, as far as it concerns one table.
+
+    ``store_path`` is the table's store, by default the folder that ``path`` is named after.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, table_name: str, store_path: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.table_name = table_name
+        self.store_path = store_path or self.path.removesuffix("_ledger")
 
     def read(self) -> DataFrame:
         """All entries of this table; an absent or empty ledger reads as no entries, other failures raise.
@@ -73,10 +91,22 @@ class Ledger:
         except Exception as exc:
             raise LedgerError(f"ledger at {self.path} cannot be read: {exc}") from exc
 
+    def current(self) -> DataFrame:
+        """The entries in force: for each load, those of its latest delivery."""
+        logged = layout.logged_days(self.spark, self.store_path)
+        if not logged:
+            return self.read().where("generation is null")
+        absent, generation = F.col("status").isin(*ABSENT), F.coalesce("generation", F.lit(""))
+        delivery = F.max(F.when(~absent, generation)).over(Window.partitionBy("load_id"))
+        known = self.read().where(F.col("generation").isNull() | F.col("generation").isin(list(logged)))
+        return known.withColumn("_delivery", delivery).where(
+            (generation == F.col("_delivery")) | (absent & (generation > F.col("_delivery")))
+        ).drop("_delivery")
+
     def state(self, load_id: str) -> LoadState:
         try:
             rows = (
-                self.read()
+                self.current()
                 .where(F.col("load_id") == F.lit(load_id))
                 .select("status", "source", "settings", "chunk_id", "start_row", "end_row", "rows")
                 .collect()
@@ -87,6 +117,9 @@ class Ledger:
             raise LedgerError(f"ledger at {self.path} cannot be read: {exc}") from exc
         st = LoadState(load_id)
         for r in rows:
+            if r.status in ABSENT:
+                st.absent[int(r.chunk_id)] = st.absent.get(int(r.chunk_id), 0) + int(r.rows)
+                continue
             st.sources.add(r.source)
             st.settings.add(r.settings)
             if r.status == "started":
@@ -113,10 +146,10 @@ class Ledger:
         df.coalesce(1).write.mode("append").parquet(self.path)
 
     def committed_frame(self, load_ids: list[str] | None = None) -> DataFrame:
-        """Committed chunk entries: load_id, chunk_id, start_row, end_row (latest per chunk)."""
-        df = self.read().where(F.col("status") == "committed")
+        """Committed chunks and the tagged rows they should have: load_id, chunk_id, rows."""
+        df = self.current()
         if load_ids is not None:
             df = df.where(F.col("load_id").isin(load_ids))
-        return df.groupBy("load_id", "chunk_id").agg(
-            F.max("start_row").alias("start_row"), F.max("end_row").alias("end_row")
-        )
+        size = F.max(F.when(F.col("status") == "committed", F.col("end_row") - F.col("start_row")))
+        absent = F.coalesce(F.sum(F.when(F.col("status").isin(*ABSENT), F.col("rows"))), F.lit(0))
+        return df.where("chunk_id is not null").groupBy("load_id", "chunk_id").agg((size - absent).alias("rows"))

@@ -44,7 +44,7 @@ from actlake.operators.ordering import number_rows, order_columns, release_numbe
 from actlake.schema import CHUNK_ID, CORRUPT_COLUMN, EVENT_COLUMNS, LOAD_ID, PARTITION_COLUMNS, STORED_COLUMNS, TABLE_COLUMNS
 from actlake.session import require_utc
 from actlake.sources.monthly_csv import monthly_path, read_activity_csv, source_files
-from actlake.store import catalog
+from actlake.store import catalog, layout
 from actlake.store.ledger import Ledger, LoadState
 from actlake.store.sink import append_days, read_store
 
@@ -95,6 +95,9 @@ class LoadTarget:
     def ledger(self) -> str:
         return self.ledger_path or f"{self.store_path.rstrip('/')}_ledger"
 
+    def open_ledger(self, spark: SparkSession) -> Ledger:
+        return Ledger(spark, self.ledger, self.table.lower(), self.store_path)
+
 
 @dataclass
 class LoadResult:
@@ -169,7 +172,8 @@ def load_period(
     if not source_files(spark, path):
         raise LoadArgumentError(f"no activity file for period {period} at {path}")
     source = source_fingerprint(spark, path)
-    return load_rows(spark, lambda: read_activity_csv(spark, path), period, source, target, settings, progress)
+    wide_ids = layout.has_wide_ids(spark, target.store_path)
+    return load_rows(spark, lambda: read_activity_csv(spark, path, wide_ids), period, source, target, settings, progress)
 
 
 def load_rows(
@@ -191,7 +195,7 @@ def load_rows(
     check_settings(settings)
     require_utc(spark)
     catalog.split_table_name(target.table)
-    ledger = Ledger(spark, target.ledger, target.table.lower())
+    ledger = target.open_ledger(spark)
     state = ledger.state(load_id)
     settings_text = settings.text()
     if state.sources and state.sources != {source}:
@@ -203,9 +207,7 @@ def load_rows(
     fingerprint = hashlib.sha256(f"{source}|{settings_text}".encode()).hexdigest()
     common = {"load_id": load_id, "fingerprint": fingerprint, "source": source, "settings": settings_text}
     if state.complete:
-        if not spark.catalog.tableExists(target.table):
-            catalog.publish_days(spark, target.table, target.store_path, [])
-            progress("table_restored", {"table": target.table})
+        catalog.publish_days(spark, target.table, target.store_path, [])
         progress("already_complete", {"load_id": load_id})
         return LoadResult(load_id, "already_complete", rows=int(state.rows or 0))
     resumed = state.started
@@ -283,7 +285,7 @@ def _write_pending(spark, prepared, pending_ids, state: LoadState, target: LoadT
 
 def complete_rows(spark: SparkSession, target: LoadTarget) -> DataFrame:
     """The table's rows without those of loads that are running or have stopped partway."""
-    entries = Ledger(spark, target.ledger, target.table.lower()).read()
+    entries = target.open_ledger(spark).current()
     complete = entries.where(F.col("status") == "complete").select(F.col("load_id").alias(LOAD_ID)).distinct()
     return read_store(spark, target.store_path).join(complete, LOAD_ID, "left_semi").select(*TABLE_COLUMNS)
 
@@ -293,12 +295,11 @@ def reconcile_counts(spark: SparkSession, target: LoadTarget, load_ids: list[str
     """Ledger ranges against stored row counts, per (load_id, chunk_id).
 
     Returns load_id, chunk_id, ledger_rows, stored_rows and matches; a chunk
-    stored but missing from the ledger (or the reverse) never matches.
+    stored but missing from the ledger (or the reverse) never matches.  Rows
+    that were erased since don't count on either side.
     """
-    ledger = Ledger(spark, target.ledger, target.table.lower())
-    committed = ledger.committed_frame(load_ids).select(
-        "load_id", "chunk_id", (F.col("end_row") - F.col("start_row")).alias("ledger_rows")
-    )
+    ledger = target.open_ledger(spark)
+    committed = ledger.committed_frame(load_ids).withColumnRenamed("rows", "ledger_rows")
     stored = read_store(spark, target.store_path, days)
     if load_ids is not None:
         stored = stored.where(F.col(LOAD_ID).isin(load_ids))
@@ -338,8 +339,8 @@ def assert_reconciled(spark: SparkSession, target: LoadTarget, load_id: str, day
         .collect()
     )
     have = {int(r[CHUNK_ID]): int(r["n"]) for r in stored}
-    ledger = Ledger(spark, target.ledger, target.table.lower()).state(load_id)
-    want = {k: end - start for k, (start, end) in ledger.committed.items()}
+    ledger = target.open_ledger(spark).state(load_id)
+    want = {k: end - start - ledger.absent.get(k, 0) for k, (start, end) in ledger.committed.items()}
     if have != want:
         bad = sorted(k for k in set(have) | set(want) if have.get(k) != want.get(k))[:5]
         raise ReconcileError(

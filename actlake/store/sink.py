@@ -25,6 +25,13 @@ STORED_SCHEMA = T.StructType(
 )
 
 
+def stored_schema(spark: SparkSession, store_path: str) -> T.StructType:
+    """The columns of the data files; user ids have 64 bits once the store has been widened."""
+    if not layout.has_wide_ids(spark, store_path):
+        return STORED_SCHEMA
+    return T.StructType([T.StructField(f.name, T.LongType()) if f.name == "user_id" else f for f in STORED_SCHEMA])
+
+
 def append_days(df: DataFrame, store_path: str, rebalance: bool = True, days: list[tuple] | None = None) -> None:
     """Append rows to the folders of their days; never overwrites a day.
 
@@ -37,7 +44,8 @@ def append_days(df: DataFrame, store_path: str, rebalance: bool = True, days: li
     event time, as the loader's are) pass ``rebalance=False``: each task then
     covers a short stretch of time and writes to few days, with no shuffle.
     """
-    shaped = df.select(*STORED_COLUMNS)
+    id_type = stored_schema(df.sparkSession, store_path)["user_id"].dataType
+    shaped = df.withColumn("user_id", F.col("user_id").cast(id_type)).select(*STORED_COLUMNS)
     moved = layout.generations(df.sparkSession, store_path)
     if days is not None:
         moved = {day: moved[day] for day in days if day in moved}
@@ -72,6 +80,7 @@ def read_store(spark: SparkSession, store_path: str, days: list[tuple] | None =
     """
     file_path = [F.col("_metadata.file_path").alias("file_path")] * with_file
     moved = layout.generations(spark, store_path)
+    schema = stored_schema(spark, store_path)
     if days is None:
         paths = [store_path] if fs.exists(spark, store_path) else []
         wanted = ~F.coalesce(day_filter(list(moved)), F.lit(False))
@@ -82,15 +91,15 @@ def read_store(spark: SparkSession, store_path: str, days: list[tuple] | None =
         moved = {day: moved[day] for day in days if day in moved}
     parts = []
     if paths:
-        parts.append(spark.read.schema(STORED_SCHEMA).option("basePath", store_path).parquet(*paths).where(wanted).select(*STORED_COLUMNS, *file_path))
-    if moved:
-        months = sorted({layout.current_folder(store_path, day, moved).rsplit("/", 1)[0] for day in moved})
-        schema = T.StructType([*STORED_SCHEMA.fields, T.StructField(layout.GENERATION, T.StringType())])
-        rows = spark.read.schema(schema).option("basePath", layout.compacted_root(store_path)).parquet(*months)
+        parts.append(spark.read.schema(schema).option("basePath", store_path).parquet(*paths).where(wanted).select(*STORED_COLUMNS, *file_path))
+    months = {layout.current_folder(store_path, day, moved).rsplit("/", 1)[0] for day in moved}
+    if months := sorted(month for month in months if fs.exists(spark, month)):
+        with_generation = T.StructType([*schema.fields, T.StructField(layout.GENERATION, T.StringType())])
+        rows = spark.read.schema(with_generation).option("basePath", layout.compacted_root(store_path)).parquet(*months)
         latest = reduce(or_, ((F.col(layout.GENERATION) == g) & day_filter(own) for g, own in _by_generation(moved).items()))
         parts.append(rows.where(latest).select(*STORED_COLUMNS, *file_path))
     if not parts:
-        empty = spark.createDataFrame([], STORED_SCHEMA).select(*STORED_COLUMNS)
+        empty = spark.createDataFrame([], schema).select(*STORED_COLUMNS)
         return empty.withColumn("file_path", F.lit(None).cast("string")) if with_file else empty
     return reduce(DataFrame.unionByName, parts)
 

@@ -75,7 +75,7 @@ def test_later_loads_keep_compacted_days_in_use(spark, scratch):
 
     in_use = {f.file_path for f in layout.stored_files(spark, target.store_path).where("in_use").collect()}
     assert compacted < in_use and all("/_compacted/" in path for path in in_use)
-    replaced = replaced_files(spark, target.store_path).collect()
+    replaced = replaced_files(spark, target.table, target.store_path).collect()
     assert replaced and not {f.file_path for f in replaced} & in_use
     fs.rename(spark, layout.day_folder(target.store_path, replaced[0][:3]), f"{scratch}/replaced-day")
     for _ in range(2):
