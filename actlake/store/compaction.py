@@ -10,27 +10,33 @@ the next one.  Later loads append to the new folder.  The old files are left in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from actlake import fs
 from actlake.schema import PARTITION_COLUMNS, STORED_COLUMNS
 from actlake.store import catalog, layout
 from actlake.store.sink import day_filter, read_store
 
 
-def rewrite_days(spark: SparkSession, table: str, store_path: str, days: list[tuple], rows: DataFrame,
-                 generation: str | None = None, wide_ids: bool = False) -> None:
-    """Put ``rows``, which belong to ``days``, in the place of everything stored on those days."""
-    generation = generation or layout.next_generation(spark, store_path)
+def write_generation(rows: DataFrame, store_path: str, days: list[tuple], generation: str, wide_ids: bool = False) -> None:
+    """Store ``rows``, which belong to ``days``, and let them replace everything stored on those days."""
     (
-        rows.select(*STORED_COLUMNS)
-        .hint("rebalance", *PARTITION_COLUMNS)
+        rows.hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("error")
         .partitionBy(*PARTITION_COLUMNS)
         .option("compression", "snappy")
         .parquet(f"{layout.compacted_root(store_path)}/{layout.GENERATION}={generation}")
     )
-    layout.log_generation(spark, store_path, generation, days, wide_ids)
+    layout.log_generation(rows.sparkSession, store_path, generation, days, wide_ids)
+
+
+def rewrite_days(spark: SparkSession, table: str, store_path: str, days: list[tuple], rows: DataFrame,
+                 generation: str | None = None) -> None:
+    """Replace everything stored on ``days`` by ``rows``, and point the table at them."""
+    write_generation(rows.select(*STORED_COLUMNS), store_path, days, generation or layout.next_generation(spark, store_path))
     if spark.catalog.tableExists(table):
         catalog.switch_days(spark, table, store_path, days)
 
@@ -38,7 +44,8 @@ def rewrite_days(spark: SparkSession, table: str, store_path: str, days: list[tu
 def finish_switches(spark: SparkSession, table: str, store_path: str) -> None:
     """Point the table at the current files of all days that an earlier run rewrote but didn't switch."""
     if spark.catalog.tableExists(table):
-        catalog.switch_days(spark, table, store_path, catalog.outdated_days(spark, table))
+        unknown = layout.generations(spark, store_path).keys() - catalog.registered_days(spark, table)
+        catalog.switch_days(spark, table, store_path, [*catalog.outdated_days(spark, table), *unknown])
 
 
 def compact_days(spark: SparkSession, table: str, store_path: str, min_files: int = 2) -> list[tuple]:
@@ -61,3 +68,18 @@ def replaced_files(spark: SparkSession, table: str, store_path: str) -> DataFram
     waiting = catalog.outdated_days(spark, table) if spark.catalog.tableExists(table) else []
     replaced = layout.stored_files(spark, store_path).where("not in_use").drop("in_use")
     return replaced.where(~F.coalesce(day_filter(waiting), F.lit(False)))
+
+
+def set_aside_replaced(spark: SparkSession, table: str, store_path: str) -> str | None:
+    """Move all replaced files out of the store into a new folder beside it; return that folder, if any was made.
+
+    Queries that still read the old files fail.  Nothing is deleted: that is up to the caller.
+    """
+    replaced = replaced_files(spark, table, store_path)
+    folders = [r[0] for r in replaced.select(F.regexp_extract("file_path", "^(.*)/", 1)).distinct().collect()]
+    aside = f"{store_path.rstrip('/')}_replaced/{uuid.uuid4().hex[:12]}"
+    for folder in folders:
+        place = "/".join(part for part in folder.split("/") if part.split("=")[0] in (layout.GENERATION, *PARTITION_COLUMNS))
+        fs.mkdirs(spark, f"{aside}/{place}".rsplit("/", 1)[0])
+        fs.rename(spark, folder, f"{aside}/{place}")
+    return aside if folders else None

@@ -63,6 +63,7 @@ class LoadState:
     settings: set[str] = field(default_factory=set)
     committed: dict[int, tuple[int, int]] = field(default_factory=dict)
     absent: dict[int, int] = field(default_factory=dict)
+    untagged: bool = False
     rows: int | None = None
 
 
@@ -118,6 +119,7 @@ class Ledger:
         st = LoadState(load_id)
         for r in rows:
             if r.status in ABSENT:
+                st.untagged |= r.status == "untagged"
                 st.absent[int(r.chunk_id)] = st.absent.get(int(r.chunk_id), 0) + int(r.rows)
                 continue
             st.sources.add(r.source)

@@ -155,6 +155,21 @@ def chunk_ranges(n: int, chunk_size: int) -> dict[int, tuple[int, int]]:
     return {i: (i * chunk_size, min((i + 1) * chunk_size, n)) for i in range(k)}
 
 
+def _common_fields(load_id: str, source: str, settings: LoadSettings) -> dict:
+    fingerprint = hashlib.sha256(f"{source}|{settings.text()}".encode()).hexdigest()
+    return {"load_id": load_id, "fingerprint": fingerprint, "source": source, "settings": settings.text()}
+
+
+def load_entries(load_id: str, source: str, settings: LoadSettings, ranges: dict[int, tuple[int, int]]) -> list[dict]:
+    """All ledger entries of a load that is complete at once."""
+    common = _common_fields(load_id, source, settings)
+    return [
+        {**common, "status": "started"},
+        *({**common, "status": "committed", "chunk_id": k, "start_row": a, "end_row": b} for k, (a, b) in ranges.items()),
+        {**common, "status": "complete", "rows": max((b for _, b in ranges.values()), default=0), "chunks": len(ranges)},
+    ]
+
+
 def load_period(
     spark: SparkSession,
     csv_root: str,
@@ -204,8 +219,7 @@ def load_rows(
         raise SettingsChangedError(
             f"settings of load {load_id} changed: ledger has {sorted(state.settings)}, call has {settings_text}"
         )
-    fingerprint = hashlib.sha256(f"{source}|{settings_text}".encode()).hexdigest()
-    common = {"load_id": load_id, "fingerprint": fingerprint, "source": source, "settings": settings_text}
+    common = _common_fields(load_id, source, settings)
     if state.complete:
         catalog.publish_days(spark, target.table, target.store_path, [])
         progress("already_complete", {"load_id": load_id})
@@ -296,11 +310,12 @@ def reconcile_counts(spark: SparkSession, target: LoadTarget, load_ids: list[str
 
     Returns load_id, chunk_id, ledger_rows, stored_rows and matches; a chunk
     stored but missing from the ledger (or the reverse) never matches.  Rows
-    that were erased since don't count on either side.
+    that were erased since, or that an earlier loader stored without tags, don't
+    count on either side.
     """
     ledger = target.open_ledger(spark)
     committed = ledger.committed_frame(load_ids).withColumnRenamed("rows", "ledger_rows")
-    stored = read_store(spark, target.store_path, days)
+    stored = read_store(spark, target.store_path, days).where(F.col(LOAD_ID).isNotNull())
     if load_ids is not None:
         stored = stored.where(F.col(LOAD_ID).isin(load_ids))
     counts = stored.groupBy(F.col(LOAD_ID).alias("load_id"), F.col(CHUNK_ID).alias("chunk_id")).agg(
@@ -318,7 +333,7 @@ def reconcile_counts(spark: SparkSession, target: LoadTarget, load_ids: list[str
         "chunk_id",
         F.col("ledger_rows").cast("bigint").alias("ledger_rows"),
         F.coalesce(F.col("stored_rows"), F.lit(0)).cast("bigint").alias("stored_rows"),
-        F.coalesce(F.col("ledger_rows") == F.col("stored_rows"), F.lit(False)).alias("matches"),
+        F.coalesce(F.col("ledger_rows") == F.coalesce("stored_rows", F.lit(0)), F.lit(False)).alias("matches"),
     )
 
 
@@ -341,6 +356,7 @@ def assert_reconciled(spark: SparkSession, target: LoadTarget, load_id: str, day
     have = {int(r[CHUNK_ID]): int(r["n"]) for r in stored}
     ledger = target.open_ledger(spark).state(load_id)
     want = {k: end - start - ledger.absent.get(k, 0) for k, (start, end) in ledger.committed.items()}
+    have = {k: have.get(k, 0) for k in have | want}
     if have != want:
         bad = sorted(k for k in set(have) | set(want) if have.get(k) != want.get(k))[:5]
         raise ReconcileError(

@@ -92,18 +92,26 @@ def read_store(spark: SparkSession, store_path: str, days: list[tuple] | None =
     parts = []
     if paths:
         parts.append(spark.read.schema(schema).option("basePath", store_path).parquet(*paths).where(wanted).select(*STORED_COLUMNS, *file_path))
-    months = {layout.current_folder(store_path, day, moved).rsplit("/", 1)[0] for day in moved}
-    if months := sorted(month for month in months if fs.exists(spark, month)):
-        with_generation = T.StructType([*schema.fields, T.StructField(layout.GENERATION, T.StringType())])
-        rows = spark.read.schema(with_generation).option("basePath", layout.compacted_root(store_path)).parquet(*months)
-        latest = reduce(or_, ((F.col(layout.GENERATION) == g) & day_filter(own) for g, own in _by_generation(moved).items()))
-        parts.append(rows.where(latest).select(*STORED_COLUMNS, *file_path))
+    rewritten = read_generations(spark, store_path, moved, schema)
+    if rewritten is not None:
+        parts.append(rewritten.select(*STORED_COLUMNS, *file_path))
     if not parts:
         empty = spark.createDataFrame([], schema).select(*STORED_COLUMNS)
         return empty.withColumn("file_path", F.lit(None).cast("string")) if with_file else empty
     return reduce(DataFrame.unionByName, parts)
 
 
+def read_generations(spark: SparkSession, store_path: str, moved: dict[tuple, str], schema: T.StructType) -> DataFrame | None:
+    """Current rows of rewritten days, given their generations; None if no file is there."""
+    months = {layout.current_folder(store_path, day, moved).rsplit("/", 1)[0] for day in moved}
+    months = sorted(month for month in months if fs.exists(spark, month))
+    if not months:
+        return None
+    with_generation = T.StructType([*schema.fields, T.StructField(layout.GENERATION, T.StringType())])
+    rows = spark.read.schema(with_generation).option("basePath", layout.compacted_root(store_path)).parquet(*months)
+    return rows.where(reduce(or_, ((F.col(layout.GENERATION) == g) & day_filter(own) for g, own in _by_generation(moved).items())))
+
+
 def day_filter(days: list[tuple]) -> "F.Column":
     """A predicate on the partition columns selecting the given (year, month, day) triples.
 
