@@ -5,37 +5,39 @@ paragraphs, and a paragraph can be put in or taken out without reading the rest
 
 A vector has two parts.  Eight 64-bit lanes hold a digest of the paragraph; their sums are equal
 only for equal multisets of paragraphs, but for chance of about 2^-64 and less.  128 lanes of 32
-bits count the paragraph's byte strings of length 12, each with a hashed sign in a hashed lane;
-their angle tells how much two texts have in common, even where an edit touches every paragraph.
+bits count the paragraph's different byte strings of length 12, each with a hashed sign in a hashed
+lane; their angle tells how much two texts have in common, even where an edit touches every paragraph.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from actlake.llm.words import BYTE_CODES, mix, text_bytes
+from actlake.llm.words import BYTE_CODES, mix
 
 DIGEST_LANES, COUNT_LANES, GRAM = 8, 128, 12
 
 
 def _counts(text: bytes) -> np.ndarray:
-    """Signed counts of the byte strings that start in each paragraph, padded with zeros past its end."""
+    """Signed counts of the different byte strings that start in each paragraph, padded with zeros past its end."""
     data = np.frombuffer(text.replace(b"\n", b"\0" * GRAM) + b"\0" * GRAM, dtype=np.uint8)
     one = BYTE_CODES[data]
     two = one[:-1] * np.uint64(0x9E3779B97F4A7C15) + one[1:]
     four = two[:-2] * np.uint64(0xC2B2AE3D27D4EB4F) + two[2:]
     eight = four[:-4] * np.uint64(0x165667B19E3779F9) + four[4:]
     grams = eight[:-4] * np.uint64(0xD6E8FEB86659FD93) + four[8:]
-    codes = mix(grams[data[: len(grams)] != 0])
-    lanes = (codes >> np.uint64(56)).astype(np.int64)
+    inside = data[: len(grams)] != 0
+    paragraphs = mix(np.cumsum(~inside, dtype=np.uint64)[inside]) >> np.uint64(8)
+    # A string that a paragraph repeats counts once; the top byte of its code picks sign and lane.
+    codes = np.sort(mix(grams[inside]) ^ paragraphs)
+    lanes = (codes[np.diff(codes, prepend=~codes[:1]) != 0] >> np.uint64(56)).astype(np.int64)
     both = np.bincount(lanes, minlength=2 * COUNT_LANES)
     return (both[:COUNT_LANES] - both[COUNT_LANES:]).astype(np.int64).astype(np.uint32)
 
@@ -46,12 +48,18 @@ def _vector(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _encode(digest: np.ndarray, counts: np.ndarray) -> str:
-    return (digest.astype("<u8").tobytes() + counts.astype("<u4").tobytes()).hex()
+    """Both parts in hexadecimal.  Counts are small, so with the sign as lowest bit and equal bytes of all lanes
+    side by side, most of a fingerprint is zeros and compresses well."""
+    signed = counts.astype(np.uint32).view(np.int32)
+    small = ((signed << 1) ^ (signed >> 31)).astype("<i4")
+    return (digest.astype("<u8").tobytes() + small.view(np.uint8).reshape(-1, 4).T.tobytes()).hex()
 
 
 def _decode(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     data = bytes.fromhex(fingerprint)
-    return np.frombuffer(data, "<u8", DIGEST_LANES), np.frombuffer(data, "<u4", COUNT_LANES, 8 * DIGEST_LANES)
+    lanes = np.frombuffer(data, np.uint8, offset=8 * DIGEST_LANES).reshape(4, -1).T
+    small = np.ascontiguousarray(lanes).view("<u4").ravel()
+    return np.frombuffer(data, "<u8", DIGEST_LANES), (small >> np.uint32(1)) ^ (np.uint32(0) - (small & np.uint32(1)))
 
 
 def fingerprint(text: str) -> str:
@@ -69,27 +77,19 @@ def revise(old: str, inserted: Iterable[str] = (), deleted: Iterable[str] = ())
     return _encode(digest, counts)
 
 
+@F.pandas_udf(T.StringType())
+def fingerprint_of(texts: pd.Series) -> pd.Series:
+    """The fingerprint of each text; a null text has that of an empty one."""
+    return pd.Series([fingerprint(t or "") for t in texts], dtype="object")
+
+
 def with_fingerprints(texts: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add a fingerprint column for each text column; ``columns`` maps text to fingerprint names.
 
-    The text columns themselves are dropped.  A null text has the fingerprint of an empty one.
+    The text columns themselves are dropped, and other columns of the new names are replaced.
     """
-    kept = [f for f in texts.schema.fields if f.name not in columns]
-    schema = T.StructType([*kept, *(T.StructField(name, T.StringType()) for name in columns.values())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, str] = {}
-        for batch in batches:
-            inputs = [text_bytes(batch.column(c)) for c in columns]
-            outputs: list[list[str]] = [[] for _ in columns]
-            for row in zip(*inputs):
-                known = {t: known.get(t) or _encode(*_vector(t)) for t in row}
-                for out, t in zip(outputs, row):
-                    out.append(known[t])
-            arrays = [batch.column(f.name) for f in kept] + [pa.array(o, pa.string()) for o in outputs]
-            yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
-
-    return texts.mapInArrow(run, schema)
+    kept = [c for c in texts.columns if c not in columns and c not in columns.values()]
+    return texts.select(*kept, *(fingerprint_of(text).alias(name) for text, name in columns.items()))
 
 
 @F.pandas_udf(T.DoubleType())

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,17 +169,14 @@ def fit(texts: DataFrame, labels: DataFrame) -> ToxicityModel:
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, the probability that the whole ``text`` is toxic; an empty text has one too."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in documents.columns if c != "toxicity"]
-    schema = documents.select(*kept, F.lit(0.0).alias("toxicity")).schema
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = shared.value.scores
-        for batch in batches:
-            texts = text_bytes(batch.column("text"))
-            found = [scores(texts[a:b]) for a, b in text_chunks(texts)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(np.concatenate([*found, np.zeros(0)]))], names=schema.names)
+    @F.pandas_udf("double")
+    def toxicity(column: pd.Series) -> pd.Series:
+        texts = [(t or "").encode() for t in column]
+        found = [shared.value.scores(texts[a:b]) for a, b in text_chunks(texts)]
+        return pd.Series(np.concatenate([*found, np.zeros(0)]))
 
-    return documents.mapInArrow(run, schema)
+    return documents.drop("toxicity").withColumn("toxicity", toxicity("text"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
+import random
 from itertools import permutations
 
+import pandas as pd
+
 from actlake.llm import fingerprint as fp
 
 
@@ -24,3 +27,16 @@ def test_columns_and_likeness(spark):
     assert got[1].a == got[2].a == fp.fingerprint(base)
     assert got[1].near > 0.7 and got[2].near == 0 and got[3].near == 1 and got[4].near < 0.4
     assert fp.with_fingerprints(texts.limit(0), {"text": "a"}).count() == 0
+
+
+def test_a_repeated_string_doesnt_drown_the_rest():
+    rng = random.Random(4)
+    text = " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(400))
+    kept = text[: len(text) * 3 // 4]
+    near, = fp.likeness.func(pd.Series([fp.fingerprint(text)]), pd.Series([fp.fingerprint(kept + "-" * (len(text) // 4))]))
+    assert near > 0.7
+
+
+def test_columns_of_the_new_names_are_replaced(spark):
+    rows = spark.createDataFrame([("a\nb", "old"), (None, "old")], "text string, mark string")
+    assert [r.mark for r in fp.with_fingerprints(rows, {"text": "mark"}).collect()] == [fp.fingerprint("a\nb"), fp.fingerprint("")]
