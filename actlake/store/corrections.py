@@ -8,6 +8,7 @@ stopped before it leaves everything as it was, and one that stopped later is fin
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def replace_period(spark: SparkSession, csv_root: str, period: str, target: Load
     return LoadResult(period, "replaced", rows=n, rows_added=n, chunks=len(ranges), days=days)
 
 
-def erase_users(spark: SparkSession, target: LoadTarget, user_ids: DataFrame, headers: list[list[str]] = [EVENT_COLUMNS]) -> int:
+def erase_users(spark: SparkSession, target: LoadTarget, user_ids: DataFrame, headers: Sequence[Sequence[str]] = (EVENT_COLUMNS,)) -> int:
     """Erase all stored rows of the users in the first column of ``user_ids``; return how many rows went.
 
     Ids have 64 bits, as in the monthly files, whose ``headers`` show where a line kept for a too long id has
