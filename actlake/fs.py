@@ -6,6 +6,7 @@ and touch only metadata or a file's first line; data always moves through Spark.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -86,6 +87,12 @@ def first_line(spark: SparkSession, path: str) -> str:
     return line.lstrip("\ufeff").rstrip("\r")
 
 
+def first_lines(spark: SparkSession, paths: list[str], at_once: int = 32) -> list[str]:
+    """The first line of each file, reading many files at once, since each mostly waits for the storage."""
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        return list(pool.map(lambda path: first_line(spark, path), paths))
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _fs(spark, src)
     _, jdst = _fs(spark, dst)

@@ -15,6 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from actlake.session import stored
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in its low 33 bits
 
 
@@ -24,15 +26,16 @@ def order_columns(columns: list[str]) -> list[Column]:
 
 
 def number_rows(df: DataFrame, order: list[Column], num_partitions: int | None = None,
-                position: str = "position", persist: bool = True, distinct: bool = False) -> DataFrame:
+                position: str = "position", persist: bool = False, distinct: bool = False) -> DataFrame:
     """Add ``position``, the 0-based rank of each row in ``order``.
 
     The order must be total for positions to be reproducible; ties among
     identical rows are harmless.  With ``distinct`` (the order must then cover
     every column), exact repeats are dropped after the range shuffle: equal
-    rows share a range, so no separate hash shuffle is needed.  The ranged
-    frame is persisted (memory and disk) because it is read twice, and lost
-    blocks are rebuilt from the same deterministic range partitioning.
+    rows share a range, so no separate hash shuffle is needed.  The ranged rows
+    are read twice, so they are written once to the shared checkpoint folder.
+    With ``persist`` they are cached instead, and the caller must free them with
+    :func:`release_numbering`.
     """
     spark = df.sparkSession
     if num_partitions is None:
@@ -44,8 +47,8 @@ def number_rows(df: DataFrame, order: list[Column], num_partitions: int | None =
     rid = F.monotonically_increasing_id()
     tagged = ranged.withColumn("_rid", rid).withColumn("_range", F.shiftright(F.col("_rid"), _LOCAL_BITS))
     tagged = tagged.withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-    if persist:
-        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = tagged.drop("_rid")
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK) if persist else stored(tagged, "numbered-rows")
     # One row per range: collected once (this also fills the cache) and turned
     # into cumulative offsets, so later actions need no extra jobs for them.
     sizes = sorted(
@@ -60,7 +63,7 @@ def number_rows(df: DataFrame, order: list[Column], num_partitions: int | None =
     out = tagged.join(F.broadcast(offsets), "_range").withColumn(
         position, (F.col("_offset") + F.col("_local")).cast("bigint")
     )
-    out = out.drop("_rid", "_range", "_local", "_offset")
+    out = out.drop("_range", "_local", "_offset")
     out._numbering_cache = tagged if persist else None
     return out
 

@@ -23,11 +23,18 @@ def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.subtract(right)
 
 
-def limit_rows(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+#: Up to this many first rows are gathered and sorted in one task; more are cut from the numbered rows.
+TOP_ROWS = 100_000
+
+
+def limit_rows(df: DataFrame, order: list[Column], n: int, top_rows: int = TOP_ROWS) -> DataFrame:
     """The first ``n`` rows in a total order, numbered from 0 in ``position``.
 
-    Planned as a bounded top-k: each partition keeps at most ``n`` rows.
+    Up to ``top_rows`` rows are found as a top-k, where each partition passes on at most ``n`` rows.
+    A larger ``n`` is a slice of all rows in order, so that no task holds more than its range.
     """
+    if n > top_rows:
+        return row_range_slice(df, order, 0, n)
     top = df.orderBy(*order).limit(n)
     return number_rows(top, order, num_partitions=1)
 

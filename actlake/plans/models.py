@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from actlake.functions.money import cents
 from actlake.operators.ordering import number_rows
 from actlake.plans.common import has_type, is_type, kst_date, kst_hour
+from actlake.session import stored
 from actlake.sources.tables import activity_log, stored_events
 
 SEED = 7
@@ -57,65 +58,79 @@ def user_segments_kmeans(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     )
 
 
-def session_features(events: DataFrame, early_seconds: int = 600) -> DataFrame:
-    """Per-session features from the events of its first ``early_seconds`` before any purchase."""
+def session_features(events: DataFrame, early_seconds: int = 60) -> DataFrame:
+    """Per-session features from the events of its first ``early_seconds``, as known when they have passed.
+
+    ``label`` tells whether the session ever holds a purchase, and ``decided`` whether the early events
+    already do.  The features of all other sessions don't depend on what comes later.
+    """
     sessions = events.where(F.col("user_session").isNotNull())
     bounds = sessions.groupBy("user_session").agg(
         F.min("event_time").alias("start"),
         F.max("event_time").alias("end"),
-        F.max(has_type("purchase")).cast("int").alias("label"),
-        F.min(F.when(is_type("purchase"), F.col("event_time"))).alias("first_buy"),
+        F.coalesce(F.max(has_type("purchase")).cast("int"), F.lit(0)).alias("label"),
     )
     early_end = F.col("start") + F.make_interval(secs=F.lit(early_seconds))
-    joined = sessions.join(bounds, "user_session")
-    early = joined.where(
-        (F.col("event_time") <= early_end)
-        & (F.col("first_buy").isNull() | (F.col("event_time") < F.col("first_buy")))
-    )
+    early = sessions.join(bounds, "user_session").where(F.col("event_time") <= early_end)
     feats = early.groupBy("user_session").agg(
         F.count(F.when(is_type("view"), 1)).cast("double").alias("early_views"),
         F.count(F.when(is_type("cart"), 1)).cast("double").alias("early_carts"),
         F.count(F.when(is_type("remove_from_cart"), 1)).cast("double").alias("early_removes"),
         F.approx_count_distinct("product_id").cast("double").alias("early_products"),
-        F.coalesce(F.avg("price"), F.lit(0.0)).alias("early_mean_price"),
-    )
-    out = bounds.join(feats, "user_session", "left").na.fill(
-        0.0, ["early_views", "early_carts", "early_removes", "early_products", "early_mean_price"]
+        F.coalesce(F.avg(F.nanvl("price", F.lit(None))), F.lit(0.0)).alias("early_mean_price"),
+        (F.count(F.when(is_type("purchase"), 1)) > 0).alias("decided"),
+        F.min(F.when(F.col("event_time") == F.col("start"), kst_hour())).cast("double").alias("start_hour"),
     )
-    return out.withColumn("start_hour", F.hour(F.col("start")).cast("double"))
+    return bounds.join(feats, "user_session")
 
 
-def purchase_propensity_model(spark: SparkSession, data_dir: str, early_seconds: int = 600) -> DataFrame:
-    """Probability that a session ends in a purchase, learned from its first ten minutes.
+def purchase_propensity(events: DataFrame, early_seconds: int = 60) -> DataFrame:
+    """Probability that a session ends in a purchase, learned from its first minute.
 
     Sessions are split 80/20 by a hash of their id; a logistic regression is
-    trained on the 80% and its held-out area under the ROC curve is reported
-    with every row.  Open sessions (last event within 30 minutes of the newest
-    event, no purchase yet) are flagged so they can be acted upon.
+    trained on the 80% and its area under the ROC curve on the rest is reported
+    with every row.  Two kinds of session are in neither part, and their
+    ``split`` is NULL: those that bought within the first minute, whose
+    probability is 1, and open ones (last event within 30 minutes of the newest
+    event, no purchase yet), whose outcome is unknown and which are there to be
+    acted upon.  Where one outcome is missing from the training sessions, the
+    probability is the share of buyers among them; without both outcomes in the
+    other part, the area is NULL.
     """
-    feats = session_features(stored_events(activity_log(spark, data_dir)), early_seconds)
     cols = ["early_views", "early_carts", "early_removes", "early_products", "early_mean_price", "start_hour"]
-    split = F.when(F.pmod(F.xxhash64("user_session"), F.lit(10)) < 8, F.lit("train")).otherwise(F.lit("test"))
-    data = feats.withColumn("split", split).persist()
-    assembler = VectorAssembler(inputCols=cols, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[assembler, lr]).fit(data.where(F.col("split") == "train"))
-    scored = model.transform(data)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
-        scored.where(F.col("split") == "test")
-    )
-    newest = data.agg(F.max("end")).collect()[0][0]
+    feats = stored(session_features(events, early_seconds), "session-features")
+    newest = feats.agg(F.max("end")).first()[0]
     is_open = (F.col("label") == 0) & (F.col("end") >= F.lit(newest) - F.expr("INTERVAL 30 MINUTES"))
+    part = F.when(F.pmod(F.xxhash64("user_session"), F.lit(10)) < 8, F.lit("train")).otherwise(F.lit("test"))
+    data = feats.withColumn("is_open", is_open).withColumn("split", F.when(~F.col("is_open") & ~F.col("decided"), part))
+    sizes = {(r.split, r.label): r["count"] for r in data.where("split IS NOT NULL").groupBy("split", "label").count().collect()}
+    auc = None
+    if sizes.get(("train", 0)) and sizes.get(("train", 1)):
+        assembler = VectorAssembler(inputCols=cols, outputCol="features")
+        lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+        scored = Pipeline(stages=[assembler, lr]).fit(data.where(F.col("split") == "train")).transform(data)
+        if sizes.get(("test", 0)) and sizes.get(("test", 1)):
+            auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
+                scored.where(F.col("split") == "test")
+            )
+        chance = vector_to_array("probability")[1]
+    else:
+        scored, chance = data, F.lit(1.0 if sizes.get(("train", 1)) else 0.0)
     return scored.select(
         "user_session",
-        vector_to_array("probability")[1].alias("purchase_probability"),
+        F.when(F.col("decided"), F.lit(1.0)).otherwise(chance).alias("purchase_probability"),
         F.col("label").cast("int").alias("purchased"),
-        is_open.alias("is_open"),
+        "is_open",
         "split",
-        F.lit(float(auc)).alias("test_auc"),
+        F.lit(auc).cast("double").alias("test_auc"),
     )
 
 
+def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a purchase in every session of the activity log, to act upon the open ones."""
+    return purchase_propensity(stored_events(activity_log(spark, data_dir)))
+
+
 EVENT_WEIGHTS = {"view": 1.0, "cart": 3.0, "purchase": 5.0}
 
 

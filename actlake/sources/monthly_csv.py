@@ -161,8 +161,8 @@ def read_activity_csv(spark: SparkSession, path: str, wide_ids: bool = False) ->
     if not files:
         raise FileNotFoundError(f"no activity file at {path}")
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for f in files:
-        groups[tuple(header_fields(fs.first_line(spark, f.path)))].append(f.path)
+    for f, header in zip(files, fs.first_lines(spark, [f.path for f in files])):
+        groups[tuple(header_fields(header))].append(f.path)
     frames = []
     for names, paths in groups.items():
         schema = read_schema_for_header(list(names), wide_ids)

@@ -137,7 +137,7 @@ def prepare_rows(rows: DataFrame, load_id: str, settings: LoadSettings) -> DataF
     """Distinct (or all) rows with calendar columns, load order position and chunk id."""
     keep = rows.select(*EVENT_COLUMNS, CORRUPT_COLUMN)
     order = order_columns(EVENT_COLUMNS + [CORRUPT_COLUMN])
-    positioned = number_rows(keep, order, num_partitions=settings.order_partitions, distinct=settings.dedupe)
+    positioned = number_rows(keep, order, num_partitions=settings.order_partitions, persist=True, distinct=settings.dedupe)
     cal = local_calendar("event_time", settings.zone)
     out = positioned.withColumns(
         {

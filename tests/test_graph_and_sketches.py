@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from actlake.operators.graph import connected_components, page_rank
 from actlake.operators.pairs import pairs_in_groups
+from actlake.operators.relational import limit_rows
 from actlake.operators.sequences import with_previous
 from actlake.operators.sessions import sessionize
 from actlake.plans import daily, products, users
@@ -112,6 +113,24 @@ def test_with_previous_and_pairs_on_a_hot_group(spark):
     assert pairs.distinct().count() == pairs.count()
 
 
+def test_previous_rows_with_missing_values_and_across_empty_ranges(spark):
+    rows = [(None, 1, None), (None, 2, 5), ("g", None, 3), ("g", 1, None), ("g", 2, 4), ("h", 1, 6)]
+    df = spark.createDataFrame(rows, "g string, t int, v int")
+    want = {(None, 1): None, (None, 2): None, ("g", None): None, ("g", 1): 3, ("g", 2): None, ("h", 1): None}
+    for parts in (1, 3, 20):
+        assert {(r.g, r.t): r.prev_v for r in with_previous(df, ["g"], ["t"], ["v"], parts).collect()} == want
+    assert with_previous(df.limit(0), ["g"], ["t"], ["v"]).count() == 0
+
+
+def test_first_rows_are_the_same_by_either_way_and_nothing_stays_cached(spark):
+    df = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("v"))
+    cached = len(spark.sparkContext._jsc.getPersistentRDDs())
+    for top_rows in (10, 1000):
+        got = limit_rows(df, [F.col("v").asc()], 300, top_rows).collect()
+        assert sorted((r.position, r.v) for r in got) == [(i, i) for i in range(300)]
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == cached
+
+
 def test_sessionize_strict_and_inclusive_gaps(spark):
     import datetime as dt
 

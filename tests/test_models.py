@@ -19,6 +19,45 @@ def test_propensity_scores_every_session(spark, sf001):
     assert bad == 0
 
 
+def test_session_features_do_not_look_ahead(spark):
+    # Made-up sessions: "late" buys after the first minute, "early" within it.
+    seen = [("late", "2024-01-01 15:30:00", "view", 1), ("late", "2024-01-01 15:30:50", "cart", 1), ("early", "2024-01-01 01:00:00", "purchase", 2)]
+    later = [("late", "2024-01-01 15:32:00", "purchase", 1), ("late", "2024-01-01 15:33:00", "view", 3)]
+
+    def features(rows):
+        events = spark.createDataFrame(rows, "user_session string, t string, event_type string, product_id int").selectExpr(
+            "*", "cast(t as timestamp) as event_time", "cast(5 as double) as price")
+        return {r.user_session: r.asDict() for r in models.session_features(events).drop("end").collect()}
+
+    before, after = features(seen), features(seen + later)
+    assert (before["late"].pop("label"), after["late"].pop("label")) == (0, 1)
+    assert before == after
+    assert after["late"]["start_hour"] == 0 and not after["late"]["decided"]
+    assert after["early"]["start_hour"] == 10 and after["early"]["decided"]
+
+
+def test_propensity_ranks_buyers_first(spark):
+    # Made-up sessions: nine of ten that fill a cart in the first minute buy later, one of ten others does.
+    number = F.col("id")
+    fills = number % 3 == 0
+    sessions = spark.range(600).select(
+        number.cast("string").alias("user_session"), fills.alias("fills"),
+        F.when(number % 10 == 0, ~fills).otherwise(fills).alias("buys"),
+        F.timestamp_seconds(1_700_000_000 + number * 3600).alias("start"),
+    )
+    steps = F.array(
+        F.struct(F.lit("view").alias("event_type"), F.lit(0).alias("after")),
+        F.struct(F.when(F.col("fills"), "cart").otherwise("view").alias("event_type"), F.lit(30).alias("after")),
+        F.struct(F.when(F.col("buys"), "purchase").otherwise("view").alias("event_type"), F.lit(300).alias("after")),
+    )
+    events = sessions.select("user_session", "start", F.inline(steps)).select(
+        "user_session", "event_type", F.lit(1).alias("product_id"), F.lit(5.0).alias("price"),
+        (F.col("start") + F.make_interval(secs="after")).alias("event_time"))
+    scored = models.purchase_propensity(events).collect()
+    assert len(scored) == 600 and scored[0].test_auc > 0.8
+    assert all(r.split is None for r in scored if r.is_open)
+
+
 def test_recommendations_are_unseen_and_ranked(spark, sf001):
     recs = models.product_recommendations(spark, sf001, n=5)
     seen = spark.read.parquet(f"{sf001}/activity_log.parquet").where(
