@@ -2,39 +2,56 @@
 
 The model is a smoothed bigram model of the corpus.  Each word is a state with arcs for all words that
 follow it in training; where a state has no arc for the next word, a failure arc leads to the start
-state, at a price, and the word's own probability counts.
-
-A text's score is a sum: each word adds its own weight with the price of leaving it, and each pair with
-an arc adds what the arc gains over that.  All weights are in one stored table, which grows with the
-corpus and is joined with the texts.  The most frequent ones are also kept in memory, so that most
-tokens need no join.
+state, at a price, and the word's own probability counts.  After a word v, a word w has the probability
+(n(v, w) + S p(w)) / (n(v) + S): the pairs counted in training, smoothed by S occurrences that follow the
+words' own probabilities p.  All unseen words together are one word of the model.
+
+A text's score is a sum over its tokens.  Frequent words and pairs are held in memory, where a traversal
+adds up all that they decide.  Every other occurrence is sent to where all others of its pair or word
+meet, is counted there, and sends back what it adds.  So each pair of the corpus counts, and no table of
+all pairs is ever stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actlake.llm.words import mix, text_bytes, text_chunks, word_ranges
-from actlake.session import scratch_path, stored
-
-#: A word or pair is kept in memory from one in so many training tokens on; all others are joined.
-WORD_RARITY, PAIR_RARITY = 10_000_000, 1_000_000
-END = np.uint64(0)
+from actlake.session import stored
+
+#: A word or pair is held in memory from one in so many tokens on, which bounds how many there can be.
+WORD_RARITY, PAIR_RARITY = 2_000_000, 50_000
+#: Candidates for frequent pairs come from one in so many texts; the pairs themselves are counted in all.
+PAIR_SAMPLE = 32
+#: How many occurrences the words' own probabilities weigh after each word.
+SMOOTHING = 20.0
+#: What each seen word gives up for unseen ones.
 DISCOUNT = 0.7
+END = np.uint64(0)
+
 
+def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words, with an end after each text, of each with the word before it, and each token's text.
 
-def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, with an end after each text, and each token's text."""
+    Keys of words are even and those of pairs odd; a text's first token has no pair, which is 0.
+    """
     hasher, starts, ends, first = word_ranges(texts)
-    owner = np.repeat(np.arange(len(texts)), np.diff(first))
-    words = np.insert(hasher(starts, ends), first[1:], END)
-    return words, np.insert(owner, first[1:], np.arange(len(texts)))
+    words = np.insert(hasher(starts, ends) & ~np.uint64(1), first[1:], END)
+    owner = np.insert(np.repeat(np.arange(len(texts)), np.diff(first)), first[1:], np.arange(len(texts)))
+    pairs = np.zeros(len(words), np.uint64)
+    pairs[1:] = np.where(owner[1:] == owner[:-1], pair_keys(words[:-1], words[1:]), 0)
+    return words, pairs, owner
+
+
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One odd hash for each word and the word before it."""
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + words) | np.uint64(1)
 
 
 def _positions(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -45,179 +62,203 @@ def _positions(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One hash for each word and the word before it."""
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
+def _found(table: np.ndarray, values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys a sorted table has, and their values there, 0 for all others."""
+    at = _positions(table, keys)
+    out = np.zeros(len(keys))
+    out[at >= 0] = values[at[at >= 0]]
+    return at >= 0, out
+
 
+def _summed(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """Each distinct key with the sums of its values."""
+    keys, at = np.unique(keys, return_inverse=True)
+    return [keys, *(np.bincount(at, weights=v, minlength=len(keys)) for v in values)]
 
-def _counted(texts: DataFrame, keys_of: Callable[[list[bytes]], list[np.ndarray]], names: list[str], most: int = 3_000_000) -> DataFrame:
-    """How often each word or pair occurs over all texts; counts are added up within each task first."""
-    def merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
-        *keys, counts = map(np.concatenate, zip(*parts))
-        _, first, at = np.unique(pair_keys(*keys) if len(keys) > 1 else keys[0], return_index=True, return_inverse=True)
-        return [*(k[first] for k in keys), np.bincount(at, weights=counts, minlength=len(first)).astype(np.int64)]
+
+def _counted(texts: DataFrame, wanted: np.ndarray | None, most: int = 3_000_000) -> DataFrame:
+    """How often each word and each wanted pair (None: every pair) occurs, in training texts (n) and in all (seen)."""
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def rows(part: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for a in range(0, len(part[0]), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c[a:a + 100_000].view(np.int64)) for c in part], names=[*names, "n"])
+            keys, *counts = (c[a:a + 100_000] for c in part)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *(pa.array(c.astype(np.int64)) for c in counts)], names=["key", "n", "seen"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[list[np.ndarray]] = []
         for batch in batches:
-            texts = text_bytes(batch.column(0))
+            texts, trained = text_bytes(batch.column(0)), batch.column(1).to_numpy(zero_copy_only=False)
             for a, b in text_chunks(texts):
-                keys = keys_of(texts[a:b])
-                parts.append(merged([[*keys, np.ones(len(keys[0]), np.int64)]]))
+                words, pairs, owner = tokens(texts[a:b])
+                kept = np.flatnonzero(pairs if shared.value is None else _positions(shared.value, pairs) >= 0)
+                training = trained[a:b][np.concatenate((owner, owner[kept]))]
+                parts.append(_summed(np.concatenate((words, pairs[kept])), training, np.ones(len(training))))
                 if sum(len(p[0]) for p in parts) > most:
-                    parts = [merged(parts)]
+                    parts = [_summed(*map(np.concatenate, zip(*parts)))]
                     if len(parts[0][0]) > most // 2:
                         yield from rows(parts[0])
                         parts = []
         if parts:
-            yield from rows(merged(parts))
-
-    schema = ", ".join(f"{name} long" for name in [*names, "n"])
-    return texts.select("text").mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
-
+            yield from rows(_summed(*map(np.concatenate, zip(*parts))))
 
-def _sorted(table: DataFrame) -> list[np.ndarray]:
-    """A table's columns in order of its keys, which come first."""
-    keys, *values = (c.to_numpy() for c in table.toArrow().columns)
-    order = np.argsort(keys.view(np.uint64))
-    return [keys.view(np.uint64)[order], *(v[order] for v in values)]
+    return texts.mapInArrow(run, "key long, n long, seen long").groupBy("key").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
 
 @dataclass
 class BackoffAutomaton:
-    """The weights of frequent words and pairs, and the figures from which any count gives a probability."""
+    """Training counts of frequent words and pairs, and the figures that turn any count into a probability."""
 
     total: int
     distinct: int
     words: np.ndarray
-    base: np.ndarray
-    weights: np.ndarray
+    word_counts: np.ndarray
     pairs: np.ndarray
-    gains: np.ndarray
+    pair_counts: np.ndarray
+    smoothing: float
+
+    def base(self, counts: np.ndarray) -> np.ndarray:
+        """The log10 probability that the unigram base gives words seen so often in training."""
+        return np.log10((counts + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
+
+    def own(self, counts: np.ndarray) -> np.ndarray:
+        """The probability of words seen so often, whatever comes before; unseen ones share what the others give up."""
+        if not self.total:
+            return np.ones(len(counts))
+        return np.where(counts > 0, counts - DISCOUNT, DISCOUNT * self.distinct) / self.total
+
+    def failure(self, counts: np.ndarray) -> np.ndarray:
+        """The price of the failure arc that leaves words seen so often, as a log10 probability."""
+        return np.log10(self.smoothing / (counts + self.smoothing))
 
-    @property
-    def unseen(self) -> tuple[float, float]:
-        """Base and model log10 probability of a word never seen; such words share what the others give up."""
-        return float(np.log10(0.1 / (self.total + 0.1 * (self.distinct + 1)))), float(np.log10(DISCOUNT * self.distinct / self.total)) if self.total else 0.0
+    def arc(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What an arc taken so often adds over the failure arc, to a word seen so often."""
+        return np.log10(1 + pairs / (self.smoothing * self.own(counts)))
 
     def traverse(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """Tokens, known tokens, base score and score of each text, and the keys of what has to be joined.
+        """Tokens, known tokens, base score and score of each text, and what has to be counted elsewhere.
 
-        Words outside the automaton count as never seen here, and pairs outside it as without an arc.
+        The latter are the keys of the group and pair of each such occurrence, its word's count (0 for
+        a word outside the automaton, which counts as never seen here) and its text.
         """
-        words, owner = tokens(texts)
-        at = _positions(self.words, words)
-        known = at >= 0
-        inside = np.flatnonzero(owner[1:] == owner[:-1]) + 1
-        pairs, pair_owner = pair_keys(words[inside - 1], words[inside]), owner[inside]
-        arc = _positions(self.pairs, pairs)
-        total = lambda owners, values: np.bincount(owners, weights=values, minlength=len(texts)).astype(np.float64)
-        number = np.bincount(owner, minlength=len(texts))
-        base, score = (number * alone + total(owner[known], values[at[known]]) for alone, values in zip(self.unseen, (self.base, self.weights)))
-        score += total(pair_owner[arc >= 0], self.gains[arc[arc >= 0]])
-        rest, owners = np.concatenate((words[~known], pairs[arc < 0])), np.concatenate((owner[~known], pair_owner[arc < 0]))
-        order = np.argsort(owners, kind="stable")
-        return number, np.bincount(owner[known], minlength=len(texts)), base, score, rest[order], owners[order]
-
-
-def _pairs_of(texts: list[bytes]) -> list[np.ndarray]:
-    words, owner = tokens(texts)
-    inside = owner[1:] == owner[:-1]
-    return [words[:-1][inside], words[1:][inside]]
-
-
-def train(texts: DataFrame) -> tuple[BackoffAutomaton, DataFrame]:
-    """Count all texts and build the automaton; also returns the stored weights of all other words and pairs.
-
-    A word's weights are relative to those of a word never seen, so what a join doesn't find adds nothing.
+        words, pairs, owner = tokens(texts)
+        inside, counts = _found(self.words, self.word_counts, words)
+        taken, arcs = _found(self.pairs, self.pair_counts, pairs)
+        sums = lambda values: np.bincount(owner, weights=values, minlength=len(texts))
+        base = self.base(counts)
+        score = np.log10(self.own(counts)) + self.arc(arcs, counts) + np.where(words == END, 0, self.failure(counts))
+        rest = np.flatnonzero((~inside | ((pairs != 0) & ~taken & (counts > 0))) & (self.total > 0))
+        group = np.where(inside, pairs, words)[rest], np.where(inside, 0, pairs)[rest]
+        return np.bincount(owner, minlength=len(texts)), sums(counts > 0).astype(np.int64), sums(base), sums(score), *group, counts[rest].astype(np.int64), owner[rest]
+
+    def settle(self, group: np.ndarray, pair: np.ndarray, count: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What occurrences add to their texts' known tokens, base score and score, given all others of their groups."""
+        def seen(keys: np.ndarray) -> np.ndarray:
+            _, at = np.unique(keys, return_inverse=True)
+            return np.bincount(at, weights=trained)[at]
+
+        rare = count == 0
+        counts = np.where(rare, seen(group), count)
+        pairs = np.where(rare & (pair == 0), 0, seen(np.where(rare, pair, group)))
+        none = np.zeros(1)
+        base = np.where(rare, self.base(counts) - self.base(none), 0)
+        alone = np.where(rare, np.log10(self.own(counts) / self.own(none)) + self.failure(counts), 0)
+        return (rare & (counts > 0)).astype(np.int64), base, alone + self.arc(pairs, counts)
+
+
+def train(documents: DataFrame, training: Column) -> BackoffAutomaton:
+    """Count all words and the frequent pairs of the documents for which ``training`` holds.
+
+    What is frequent is judged over all documents, so that no group of the others gets large.
     """
-    spark = texts.sparkSession
-    pairs = stored(_counted(texts, _pairs_of, ["before", "word"]), "pair-counts")
-    followers = pairs.groupBy(F.col("before").alias("key")).agg(F.count("*").alias("followers"))
-    words = stored(_counted(texts, lambda t: [tokens(t)[0]], ["key"]).join(followers, "key", "left").fillna(0, ["followers"]), "word-counts")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    none = np.zeros(0)
-    empty = BackoffAutomaton(total, distinct, none.astype(np.uint64), none, none, none.astype(np.uint64), none)
-    if not total:
-        return empty, spark.createDataFrame([], "key long, known int, base double, score double")
-    leave = F.when(F.col("followers") > 0, DISCOUNT * F.col("followers"))
-    own = (F.col("n") - DISCOUNT) / total
-    base = F.log10((F.col("n") + 0.1) / (total + 0.1 * (distinct + 1))) - empty.unseen[0]
-    weight = F.log10(own) - empty.unseen[1] + F.coalesce(F.log10(leave / F.col("n")), F.lit(0.0))
-    often = F.col("n") * WORD_RARITY >= total
-    keys, *values = _sorted(words.filter(often).select("key", base.alias("base"), weight.alias("score"), F.coalesce(leave, F.lit(1.0)).alias("leave"), own.alias("own")))
-    shared = spark.sparkContext.broadcast((keys, *values[2:]))
+    texts = documents.select("text", F.coalesce(training, F.lit(False)).alias("training"))
+    sample = stored(_counted(texts.where(F.pmod(F.xxhash64("text"), F.lit(PAIR_SAMPLE)) == 0), None), "sampled-pairs")
+    is_pair = F.col("key").bitwiseAND(F.lit(1)) == 1
+    size = sample.where(~is_pair).agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
+    often = sample.where(is_pair & (F.col("seen") * PAIR_RARITY >= size)).select("key").toArrow()
+    counts = stored(_counted(texts, np.sort(often.column(0).to_numpy().view(np.uint64))), "word-counts")
+    known = ~is_pair & (F.col("n") > 0)
+    total, distinct, size = counts.agg(
+        F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0)), F.count(F.when(known, 1)), F.coalesce(F.sum(F.when(~is_pair, F.col("seen"))), F.lit(0))
+    ).first()
+    held = counts.where((F.col("seen") * WORD_RARITY >= size) | (F.col("key") == 0)).select("key", "n").toArrow()
+    keys, n = held.column(0).to_numpy().view(np.uint64), held.column(1).to_numpy()
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    pair = keys & np.uint64(1) == 1
+    return BackoffAutomaton(total, distinct, keys[~pair], n[~pair], keys[pair], n[pair], SMOOTHING)
+
+
+def _settled(rest: DataFrame, shared, at_once: int = 500_000) -> DataFrame:
+    """The sums that occurrences add to each text, once those of the same group have met."""
+    def sums(rows: list[np.ndarray]) -> pa.RecordBatch:
+        row, group, pair, count, trained = rows
+        known, base, score = shared.value.settle(group, pair, count, trained)
+        row, known, base, score = _summed(row, known, base, score)
+        return pa.RecordBatch.from_arrays([pa.array(row), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)], names=["_row", "_known", "_base", "_score"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, leave, own = shared.value
+        parts: list[list[np.ndarray]] = []
+        size = 0
         for batch in batches:
-            before, word, n = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            share, rare = n - DISCOUNT, []
-            for column, values in ((before, leave), (word, own)):
-                at = _positions(keys, column.view(np.uint64))
-                share[at >= 0] /= values[at[at >= 0]]
-                rare.append(pa.array(column, mask=at >= 0))
-            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(before.view(np.uint64), word.view(np.uint64)).view(np.int64)), pa.array(n), pa.array(share), *rare], names=["key", "n", "share", "before", "word"])
-
-    # An arc gains its share of what follows the state over what the failure arc gives.
-    arcs = stored(pairs.mapInArrow(run, "key long, n long, share double, before long, word long"), "arcs")
-    gain = F.log10(1 + F.col("share")).alias("score")
-    whole = F.col("before").isNull() & F.col("word").isNull()
-    frequent = whole & (F.col("n") * PAIR_RARITY >= total)
-    rare = arcs.filter(~whole)
-    for side, value in (("before", leave), ("word", own)):
-        # Arcs without a rare word on this side get their own key, which spreads them and finds nothing.
-        factor = words.filter(~often).select(F.col("key").alias("_key"), value.alias("_value"))
-        rare = rare.join(factor, F.coalesce(side, "key") == F.col("_key"), "left")
-        rare = rare.withColumn("share", F.when(F.col(side).isNull(), F.col("share")).otherwise(F.col("share") / F.col("_value"))).drop("_key", "_value")
-    added = lambda table: table.select("key", F.lit(0).alias("known"), F.lit(0.0).alias("base"), gain)
-    weights = words.filter(~often).select("key", F.lit(1).alias("known"), base.alias("base"), weight.alias("score"))
-    weights = weights.unionAll(added(arcs.filter(whole & ~frequent))).unionAll(added(rare))
-    return BackoffAutomaton(total, distinct, keys, *values[:2], *_sorted(arcs.filter(frequent).select("key", gain))), weights
-
-
-def with_scores(documents: DataFrame, model: BackoffAutomaton, weights: DataFrame) -> DataFrame:
-    """Add the log10 probability of each whole text, and figures to judge it by.
+            parts.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            size += batch.num_rows
+            group = parts[-1][1]
+            # The last group may go on in the next batch, so it waits.
+            change = np.flatnonzero(group[1:] != group[:-1])
+            if size >= at_once and len(change):
+                cut = change[-1] + 1
+                waiting = [c[cut:].copy() for c in parts[-1]]
+                parts[-1] = [c[:cut] for c in parts[-1]]
+                yield sums(list(map(np.concatenate, zip(*parts))))
+                parts, size = [waiting], len(waiting[0])
+        if size:
+            yield sums(list(map(np.concatenate, zip(*parts))))
+
+    met = rest.repartition("group").sortWithinPartitions("group")
+    added = met.mapInArrow(run, "_row long, _known long, _base double, _score double")
+    return added.groupBy("_row").agg(*(F.sum(c).alias(c) for c in ("_known", "_base", "_score")))
+
+
+def with_scores(documents: DataFrame, training: Column) -> DataFrame:
+    """Add the log10 probability of each whole text under a model of those for which ``training`` holds.
 
     Words are separated by white space, with A-Z in lower case; each text has an end as its last token,
     so a null or empty text has one.  New columns: ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``base_score`` (of an add-0.1 unigram model) and ``score``.  The text is dropped.
+    ``train_tokens`` (of all training texts), ``base_score`` (of an add-0.1 unigram model) and ``score``;
+    columns of these names are replaced.  The text is dropped.  Without training texts, all scores are 0.
     """
     spark = documents.sparkSession
+    model = train(documents, training)
     shared = spark.sparkContext.broadcast(model)
-    new = ("n_tokens", "n_known", "base_score", "score")
+    new = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = [c for c in documents.columns if c not in (*new, "text")]
-    added = [F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score"), F.array(F.lit(0).cast("long")).alias("_rare")]
-    schema = documents.select(*kept, *added).schema
+    given = documents.select(F.struct(F.lit(0).alias("_"), *kept).alias("_kept"), F.coalesce(training, F.lit(False)).alias("_training"), "text")
+    occurrence = "array<struct<group: long, pair: long, count: long>>"
+    added = [F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score"), F.lit(None).cast(occurrence).alias("_rest")]
+    schema = given.select("_kept", "_training", *added).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_bytes(batch.column("text"))
             for a, b in text_chunks(texts):
-                *sums, rare, owner = shared.value.traverse(texts[a:b])
+                *sums, group, pair, count, owner = shared.value.traverse(texts[a:b])
                 offsets = np.searchsorted(owner, np.arange(b - a + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(a, b - a) for c in kept), *map(pa.array, sums), lists], names=schema.names)
-
-    documents.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()).write.parquet(path := scratch_path(spark, "scores"))
-    scored = spark.read.parquet(path)
-    rare = (
-        scored.select("_row", F.explode("_rare").alias("key")).join(weights, "key").groupBy("_row")
-        .agg(F.sum("known").alias("_known"), F.sum("base").alias("_base"), F.sum("score").alias("_score"))
-    )
+                rest = pa.StructArray.from_arrays([pa.array(group.view(np.int64)), pa.array(pair.view(np.int64)), pa.array(count)], names=["group", "pair", "count"])
+                lists = pa.ListArray.from_arrays(pa.array(offsets), rest)
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(a, b - a) for c in ("_kept", "_training")), *map(pa.array, sums), lists], names=schema.names)
+
+    scored = stored(given.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()), "scores")
+    rest = scored.select("_row", "_training", F.inline("_rest")).select("_row", "group", "pair", "count", "_training")
     plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
-    return scored.drop("_rare").join(rare, "_row", "left").select(*kept, "n_tokens", plus("n_known", "_known"), plus("base_score", "_base"), plus("score", "_score"))
+    return scored.drop("_rest").join(_settled(rest, shared), "_row", "left").select(
+        *(F.col("_kept")[c].alias(c) for c in kept), "n_tokens", plus("n_known", "_known"),
+        F.lit(model.total).cast("long").alias("train_tokens"), plus("base_score", "_base"), plus("score", "_score"),
+    )
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents under a model that a tenth of them did not train."""
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    model, weights = train(documents.filter(~held_out))
-    return with_scores(documents, model, weights).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", held_out.alias("held_out"), "text")
+    return with_scores(documents, ~F.col("held_out"))

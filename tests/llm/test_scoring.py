@@ -3,7 +3,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from actlake.llm import scoring
 
@@ -19,43 +21,60 @@ def rarity(request, monkeypatch):
     """With every word and pair in the automaton, with most of them outside it, with most pairs outside, and with all outside."""
     monkeypatch.setattr(scoring, "WORD_RARITY", request.param[0])
     monkeypatch.setattr(scoring, "PAIR_RARITY", request.param[1])
+    monkeypatch.setattr(scoring, "PAIR_SAMPLE", 1)
 
 
 def brute_force(training, text):
     counts = Counter(t for x in training for t in tokens_of(x))
     total, distinct = sum(counts.values()), len(counts)
-    words = lambda w: (counts[w] - 0.7) / total if counts[w] else 0.7 * distinct / total
+    own = lambda w: (counts[w] - 0.7) / total if counts[w] else 0.7 * distinct / total
     pairs = Counter((a, b) for x in training for a, b in zip(tokens_of(x), tokens_of(x)[1:]))
-    score, before = 0.0, None
-    for word in tokens_of(text):
-        share = lambda w: (pairs[before, w] - 0.7) / counts[before] if (before, w) in pairs else 0.0
-        left = 1 - sum(share(b) for a, b in pairs if a == before) if counts[before] and before is not None else 1.0
-        score += math.log10((share(word) if before is not None else 0) + left * words(word))
-        before = word
-    base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in tokens_of(text))
-    return len(tokens_of(text)), sum(counts[w] > 0 for w in tokens_of(text)), base, score
+    asked = tokens_of(text)
+    score = math.log10(own(asked[0]))
+    for before, word in zip(asked, asked[1:]):
+        score += math.log10((pairs[before, word] + scoring.SMOOTHING * own(word)) / (counts[before] + scoring.SMOOTHING))
+    base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in asked)
+    return len(asked), sum(counts[w] > 0 for w in asked), total, base, score
+
+
+def scored(spark, training, asked, extra="k"):
+    """Scores of texts under a model of others."""
+    rows = [(i, t, i >= len(asked), extra) for i, t in enumerate([*asked, *training])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, trains boolean, group string")
+    found = scoring.with_scores(documents.repartition(3), F.col("trains")).where("not trains").orderBy("doc_id")
+    assert found.columns == ["doc_id", "trains", "group", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return found.collect()
 
 
 def test_matches_brute_force(spark, rarity):
     draw = random.Random(2)
-    text = lambda: " ".join(draw.choice("the The of x of é cat sat mat on a zz".split(" ")) + draw.choice(["", "", ",", str(draw.randint(0, 9))]) for _ in range(draw.randint(0, 12)))
+    text = lambda: " ".join(draw.choice("the The of x of é cat sat mat on a zz".split(" ")) + draw.choice(["", "", ",", str(draw.randint(0, 9))]) for _ in range(draw.randint(0, 12)))
     training = [text() for _ in range(80)] + [None, "", "the cat sat " * 30]
-    asked = training[-5:] + [text() for _ in range(20)] + ["never seen words", "the cat " * 200]
-    frame = lambda rows: spark.createDataFrame([(i, t, "k") for i, t in enumerate(rows)], "doc_id long, text string, n string")
-    model, weights = scoring.train(frame(training))
-    got = {r.doc_id: r for r in scoring.with_scores(frame(asked), model, weights).collect()}
-    for i, t in enumerate(asked):
+    asked = training[-5:] + [text() for _ in range(20)] + ["never seen words", "the cat " * 200, "never never never"]
+    got = scored(spark, training, asked)
+    assert len(got) == len(asked)
+    for row, t in zip(got, asked):
         want = brute_force(training, t)
-        assert (got[i].n_tokens, got[i].n_known, got[i].n) == (*want[:2], "k")
-        assert (got[i].base_score, got[i].score) == pytest.approx(want[2:])
+        assert (row.n_tokens, row.n_known, row.train_tokens, row.group) == (*want[:3], "k")
+        assert (row.base_score, row.score) == pytest.approx(want[3:])
+
+
+def test_groups_are_whole_across_batches(spark):
+    rows = spark.range(3000).selectExpr("id as _row", "id % 7 as group", "0L as pair", "3L as count", "id % 2 = 0 as _training")
+    model = scoring.BackoffAutomaton(100, 10, *[np.zeros(0, np.uint64), np.zeros(0)] * 2, scoring.SMOOTHING)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        got = {r._row: r._score for r in scoring._settled(rows, spark.sparkContext.broadcast(model), at_once=150).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    seen = Counter(i % 7 for i in range(0, 3000, 2))
+    assert got == pytest.approx({i: math.log10(1 + seen[i % 7] / (scoring.SMOOTHING * 2.3 / 100)) for i in range(3000)})
 
 
 def test_probabilities_add_up_to_one(spark):
-    frame = spark.createDataFrame([(1, "a b a b a c"), (2, "a b"), (3, "b b a d")], "doc_id long, text string")
-    model, weights = scoring.train(frame)
     words = ["a", "b", "c", "d", "unseen"]
-    asked = spark.createDataFrame([(i, t) for i, t in enumerate(["", *words, *(f"a {w}" for w in words)])], "doc_id long, text string")
-    score = [r.score for r in scoring.with_scores(asked, model, weights).orderBy("doc_id").collect()]
+    rows = scored(spark, ["a b a b a c", "a b", "b b a d"], ["", *words, *(f"a {w}" for w in words)])
+    score = [r.score for r in rows]
     end, alone, after = 10 ** score[0], score[1:6], score[6:]
     counts = {"a": 5, "b": 5, "c": 1, "d": 1}
     own = [(counts[w] - 0.7) / 15 if w in counts else 0.7 * 5 / 15 for w in words]
@@ -65,10 +84,16 @@ def test_probabilities_add_up_to_one(spark):
     assert to_end + sum(steps) == pytest.approx(1)
 
 
-def test_empty_tables(spark):
+def test_without_documents_or_training(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
-    one = spark.createDataFrame([(1, "word")], "doc_id long, text string")
-    model, weights = scoring.train(empty)
-    assert scoring.with_scores(empty, model, weights).count() == 0
-    row = scoring.with_scores(one, model, weights).first()
-    assert (row.n_tokens, row.n_known, row.base_score, row.score) == (2, 0, 0.0, 0.0)
+    assert scoring.with_scores(empty, F.lit(True)).count() == 0
+    (row,) = scored(spark, [], ["word"])
+    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (2, 0, 0, 0.0, 0.0)
+
+
+def test_repeated_rows_and_clashing_names(spark):
+    documents = spark.createDataFrame([(1, "a b", 5.0, 1, 2), (1, "a b", 5.0, 1, 2), (None, None, None, None, None)], "doc_id long, text string, score double, _row int, _kept int")
+    rows = scoring.with_scores(documents, F.col("doc_id") == 1).collect()
+    want = brute_force(["a b", "a b"], "a b")
+    assert sorted(((r.doc_id or 0, r._row, r._kept, r.n_tokens) for r in rows), key=str) == [(0, None, None, 1), (1, 1, 2, 3), (1, 1, 2, 3)]
+    assert [r.score for r in rows if r.doc_id] == pytest.approx([want[4]] * 2)
