@@ -26,7 +26,7 @@ from actlake.llm.words import mix, text_bytes, text_chunks, word_ranges
 from actlake.session import stored
 
 #: A word or pair is held in memory from one in so many tokens on, which bounds how many there can be.
-WORD_RARITY, PAIR_RARITY = 2_000_000, 50_000
+WORD_RARITY, PAIR_RARITY = 2_000_000, 1_000_000
 #: Candidates for frequent pairs come from one in so many texts; the pairs themselves are counted in all.
 PAIR_SAMPLE = 32
 #: How many occurrences the words' own probabilities weigh after each word.
@@ -233,25 +233,34 @@ def with_scores(documents: DataFrame, training: Column) -> DataFrame:
     shared = spark.sparkContext.broadcast(model)
     new = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = [c for c in documents.columns if c not in (*new, "text")]
-    given = documents.select(F.struct(F.lit(0).alias("_"), *kept).alias("_kept"), F.coalesce(training, F.lit(False)).alias("_training"), "text")
-    occurrence = "array<struct<group: long, pair: long, count: long>>"
-    added = [F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score"), F.lit(None).cast(occurrence).alias("_rest")]
-    schema = given.select("_kept", "_training", *added).schema
+    given = documents.select(
+        F.struct(F.lit(0).alias("_"), *kept).alias("_kept"), F.coalesce(training, F.lit(False)).alias("_training"), "text", F.monotonically_increasing_id().alias("_row")
+    )
+    # Both traversals read this copy, so that they agree on the numbers of its rows.
+    given = stored(given, "scored-texts")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def traversed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, tuple[np.ndarray, ...]]]:
         for batch in batches:
             texts = text_bytes(batch.column("text"))
             for a, b in text_chunks(texts):
-                *sums, group, pair, count, owner = shared.value.traverse(texts[a:b])
-                offsets = np.searchsorted(owner, np.arange(b - a + 1)).astype(np.int32)
-                rest = pa.StructArray.from_arrays([pa.array(group.view(np.int64)), pa.array(pair.view(np.int64)), pa.array(count)], names=["group", "pair", "count"])
-                lists = pa.ListArray.from_arrays(pa.array(offsets), rest)
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(a, b - a) for c in ("_kept", "_training")), *map(pa.array, sums), lists], names=schema.names)
-
-    scored = stored(given.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()), "scores")
-    rest = scored.select("_row", "_training", F.inline("_rest")).select("_row", "group", "pair", "count", "_training")
+                yield batch.slice(a, b - a), shared.value.traverse(texts[a:b])
+
+    def decided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, (*sums, _, _, _, _) in traversed(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("_kept"), batch.column("_row"), *map(pa.array, sums)], names=scores.names)
+
+    def undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, (_, _, _, _, group, pair, count, owner) in traversed(batches):
+            for a in range(0, len(owner), 100_000):
+                at = slice(a, a + 100_000)
+                row, trained = (batch.column(c).take(pa.array(owner[at])) for c in ("_row", "_training"))
+                yield pa.RecordBatch.from_arrays([row, pa.array(group[at].view(np.int64)), pa.array(pair[at].view(np.int64)), pa.array(count[at]), trained], names=["_row", "group", "pair", "count", "_training"])
+
+    added = [F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score")]
+    scores = given.select("_kept", "_row", *added).schema
+    rest = given.select("_row", "_training", "text").mapInArrow(undecided, "_row long, group long, pair long, count long, _training boolean")
     plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
-    return scored.drop("_rest").join(_settled(rest, shared), "_row", "left").select(
+    return given.select("_kept", "_row", "text").mapInArrow(decided, scores).join(_settled(rest, shared), "_row", "left").select(
         *(F.col("_kept")[c].alias(c) for c in kept), "n_tokens", plus("n_known", "_known"),
         F.lit(model.total).cast("long").alias("train_tokens"), plus("base_score", "_base"), plus("score", "_score"),
     )
