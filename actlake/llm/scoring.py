@@ -31,6 +31,8 @@ WORD_RARITY, PAIR_RARITY = 2_000_000, 1_000_000
 PAIR_SAMPLE = 32
 #: How many occurrences the words' own probabilities weigh after each word.
 SMOOTHING = 20.0
+#: About so many occurrences are counted at once.
+BUCKET_TOKENS = 1_000_000
 #: What each seen word gives up for unseen ones.
 DISCOUNT = 0.7
 END = np.uint64(0)
@@ -116,6 +118,7 @@ class BackoffAutomaton:
     pairs: np.ndarray
     pair_counts: np.ndarray
     smoothing: float
+    buckets: int = 1
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         """The log10 probability that the unigram base gives words seen so often in training."""
@@ -186,36 +189,40 @@ def train(documents: DataFrame, training: Column) -> BackoffAutomaton:
     order = np.argsort(keys)
     keys, n = keys[order], n[order]
     pair = keys & np.uint64(1) == 1
-    return BackoffAutomaton(total, distinct, keys[~pair], n[~pair], keys[pair], n[pair], SMOOTHING)
+    return BackoffAutomaton(total, distinct, keys[~pair], n[~pair], keys[pair], n[pair], SMOOTHING, 1 + size // BUCKET_TOKENS)
 
 
-def _settled(rest: DataFrame, shared, at_once: int = 500_000) -> DataFrame:
-    """The sums that occurrences add to each text, once those of the same group have met."""
-    def sums(rows: list[np.ndarray]) -> pa.RecordBatch:
-        row, group, pair, count, trained = rows
-        known, base, score = shared.value.settle(group, pair, count, trained)
-        row, known, base, score = _summed(row, known, base, score)
+def _packed(columns: list[np.ndarray]) -> bytes:
+    """Columns of 64-bit numbers, compressed after bringing bytes of the same place together."""
+    places = np.stack([c.view(np.int64) for c in columns]).view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    return pa.compress(places.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, columns: int, n: int) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(data, decompressed_size=columns * n * 8, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(places.reshape(columns, 8, n).transpose(0, 2, 1)).view(np.int64)[..., 0]
+
+
+def _settled(rest: DataFrame, shared) -> DataFrame:
+    """The sums that occurrences add to each text, once all of the same bucket have met."""
+    def sums(parts: list[np.ndarray]) -> pa.RecordBatch:
+        row, group, pair, count = np.concatenate(parts, axis=1)
+        row, known, base, score = _summed(row >> 1, *shared.value.settle(group, pair, count, row & 1))
         return pa.RecordBatch.from_arrays([pa.array(row), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)], names=["_row", "_known", "_base", "_score"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[list[np.ndarray]] = []
-        size = 0
+        parts, current = [], None
         for batch in batches:
-            parts.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
-            size += batch.num_rows
-            group = parts[-1][1]
-            # The last group may go on in the next batch, so it waits.
-            change = np.flatnonzero(group[1:] != group[:-1])
-            if size >= at_once and len(change):
-                cut = change[-1] + 1
-                waiting = [c[cut:].copy() for c in parts[-1]]
-                parts[-1] = [c[:cut] for c in parts[-1]]
-                yield sums(list(map(np.concatenate, zip(*parts))))
-                parts, size = [waiting], len(waiting[0])
-        if size:
-            yield sums(list(map(np.concatenate, zip(*parts))))
-
-    met = rest.repartition("group").sortWithinPartitions("group")
+            for bucket, n, data in zip(*(batch.column(c) for c in ("bucket", "n", "packed"))):
+                if parts and bucket.as_py() != current:
+                    yield sums(parts)
+                    parts = []
+                current = bucket.as_py()
+                parts.append(_unpacked(data.as_buffer(), 4, n.as_py()))
+        if parts:
+            yield sums(parts)
+
+    met = rest.repartition("bucket").sortWithinPartitions("bucket")
     added = met.mapInArrow(run, "_row long, _known long, _base double, _score double")
     return added.groupBy("_row").agg(*(F.sum(c).alias(c) for c in ("_known", "_base", "_score")))
 
@@ -250,15 +257,19 @@ def with_scores(documents: DataFrame, training: Column) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("_kept"), batch.column("_row"), *map(pa.array, sums)], names=scores.names)
 
     def undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # All occurrences of a group go to one bucket; those of many texts travel together.
         for batch, (_, _, _, _, group, pair, count, owner) in traversed(batches):
-            for a in range(0, len(owner), 100_000):
-                at = slice(a, a + 100_000)
-                row, trained = (batch.column(c).take(pa.array(owner[at])) for c in ("_row", "_training"))
-                yield pa.RecordBatch.from_arrays([row, pa.array(group[at].view(np.int64)), pa.array(pair[at].view(np.int64)), pa.array(count[at]), trained], names=["_row", "group", "pair", "count", "_training"])
+            row, trained = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_row", "_training"))
+            bucket = ((group >> np.uint64(1)) % np.uint64(shared.value.buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            columns = [c[order] for c in ((row * 2 + trained)[owner], group, pair, count)]
+            buckets, starts, sizes = np.unique(bucket[order], return_index=True, return_counts=True)
+            packed = [_packed([c[a:a + n] for c in columns]) for a, n in zip(starts, sizes)]
+            yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(sizes), pa.array(packed, pa.binary())], names=["bucket", "n", "packed"])
 
     added = [F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score")]
     scores = given.select("_kept", "_row", *added).schema
-    rest = given.select("_row", "_training", "text").mapInArrow(undecided, "_row long, group long, pair long, count long, _training boolean")
+    rest = given.select("_row", "_training", "text").mapInArrow(undecided, "bucket long, n long, packed binary")
     plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
     return given.select("_kept", "_row", "text").mapInArrow(decided, scores).join(_settled(rest, shared), "_row", "left").select(
         *(F.col("_kept")[c].alias(c) for c in kept), "n_tokens", plus("n_known", "_known"),

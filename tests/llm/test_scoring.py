@@ -3,7 +3,6 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,16 +58,17 @@ def test_matches_brute_force(spark, rarity):
         assert (row.base_score, row.score) == pytest.approx(want[3:])
 
 
-def test_groups_are_whole_across_batches(spark):
-    rows = spark.range(3000).selectExpr("id as _row", "id % 7 as group", "0L as pair", "3L as count", "id % 2 = 0 as _training")
-    model = scoring.BackoffAutomaton(100, 10, *[np.zeros(0, np.uint64), np.zeros(0)] * 2, scoring.SMOOTHING)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+def test_groups_are_whole_across_batches(spark, monkeypatch):
+    for name, value in (("WORD_RARITY", 1), ("PAIR_RARITY", 1), ("BUCKET_TOKENS", 40)):
+        monkeypatch.setattr(scoring, name, value)
+    training = [f"w{i % 7} w{i % 5} w{i % 3}" for i in range(200)]
+    asked = ["w1 w1 w1", "w6 w4 w2", "w2 unseen w0"]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     try:
-        got = {r._row: r._score for r in scoring._settled(rows, spark.sparkContext.broadcast(model), at_once=150).collect()}
+        got = scored(spark, training, asked)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    seen = Counter(i % 7 for i in range(0, 3000, 2))
-    assert got == pytest.approx({i: math.log10(1 + seen[i % 7] / (scoring.SMOOTHING * 2.3 / 100)) for i in range(3000)})
+    assert [r.score for r in got] == pytest.approx([brute_force(training, t)[4] for t in asked])
 
 
 def test_probabilities_add_up_to_one(spark):
