@@ -93,6 +93,12 @@ def first_lines(spark: SparkSession, paths: list[str], at_once: int = 32) -> lis
         return list(pool.map(lambda path: first_line(spark, path), paths))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds; only for folders that the caller has made."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _fs(spark, src)
     _, jdst = _fs(spark, dst)

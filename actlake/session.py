@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from actlake.fs import remove_folder
+
 UTC_ZONES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UTC+00:00", "GMT+00:00", "Zulu", "Universal"}
 
+#: Tables to delete at the end of the innermost open block of ``temporary_tables``.
+_open_block: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("open_block", default=None)
+
 
 class SessionZoneError(RuntimeError):
     """Raised when a job that stores or shows wall-clock times runs outside a UTC session."""
@@ -63,11 +71,40 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Unlike ``checkpoint`` this computes the frame once, and the files outlive lost executors.
     """
+    return _written(df, name, _open_block.get())
+
+
+def _written(df: DataFrame, name: str, block: list[tuple[SparkSession, str]] | None) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
+    if block is not None:
+        block.append((df.sparkSession, path))
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete the tables that ``stored`` writes inside this block when it ends.
+
+    Whatever reads them must be computed by then; see ``stored_result``.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    outer = _open_block.set(made)
+    try:
+        yield
+    finally:
+        _open_block.reset(outer)
+        for spark, path in made:
+            remove_folder(spark, path)
+
+
+def stored_result(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store the frame that ``make`` builds, then delete the tables that were stored on the way to it."""
+    outer = _open_block.get()
+    with temporary_tables():
+        return _written(make(), name, outer)
+
+
 def unique_table_name(prefix: str = "user_activity") -> str:
     """A fresh table name, so that repeated calls never collide in the catalog."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

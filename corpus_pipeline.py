@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept, as (spark, docs, data_dir), and returns a
 frame with the same columns; the last one returns packed pieces.  ``run`` writes every stage's result as
-Parquet under the session's shared checkpoint folder and reads it again for the next.
+Parquet under the session's shared checkpoint folder and reads it again for the next.  At its end only the
+packed pieces are left there.
 
 No stage changes a null text, and an empty text counts as clean.  Rows that share a doc_id, and repeated
 rows, stand or fall together, except that each of them is packed.
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actlake.llm import decontaminate, jaccard, packing, substrings, toxicity
-from actlake.session import stored
+from actlake.session import stored_result
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
@@ -70,7 +71,12 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the whole table ``documents``."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name)
-    return docs
+    *filters, (last_name, last) = STAGES
+
+    def packed() -> DataFrame:
+        docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+        for name, stage in filters:
+            docs = stored_result(lambda: stage(spark, docs, data_dir), name)
+        return last(spark, docs, data_dir)
+
+    return stored_result(packed, last_name)
