@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 
 from actlake.llm.words import mix, text_bytes, text_chunks, word_ranges
 from actlake.operators.graph import component_labels
-from actlake.session import stored
+from actlake.session import stored, stored_result
 
 WORDS, PERCENT = 5, 75
 #: Sets that one prefix tree holds at most, beside the one that ties a large group's trees together.
 TREE_SETS = 2_000
 #: An n-gram counts as frequent from one in so many on; no more than this number can be.
 FREQUENT_RARITY = 1_000_000
+#: The n-grams of about so many bytes of text are counted at once.
+BUCKET_BYTES = 32 << 20
 _SEEN = np.uint16(0xFFFF)
 
 
@@ -83,7 +85,8 @@ def _mostly_shared(documents: DataFrame, words: int, percent: int, packed_items:
     two texts in a pack is settled there and sent without a text, so one that is everywhere costs each
     bucket no more than an entry per pack.  Short hashes may let a text too many through, never too few.
     """
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
 
     def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -253,7 +256,7 @@ def _ordered_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 keys.append(own[:len(own) - -(-percent * len(own) // 100) + 1])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(coded, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))], names=["set_key", "set_id", "items", "keys"])
 
-    return stored(sets.mapInArrow(run, "set_key long, set_id long, items array<long>, keys array<long>"), "ordered-sets")
+    return sets.mapInArrow(run, "set_key long, set_id long, items array<long>, keys array<long>")
 
 
 def _tree_links(sets: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
@@ -309,13 +312,15 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     reachable by links, itself included.  Texts without words are null, empty or blank; they link with
     nothing.  Rows with equal sets always share a group; rows without id have no group.
     """
-    sets = _ordered_sets(documents, words, percent)
-    entries = stored(sets.select("set_id", F.size("items").alias("n"), F.posexplode("keys").alias("place", "key")), "first-ngrams")
-    links = stored(_tree_links(sets, entries, percent), "tree-links")
-    more = stored(_pair_links(sets, entries, links, percent), "pair-links")
-    groups = component_labels(links.union(more))
-    named = sets.join(groups, sets["set_id"] == groups["node"], "left").select("set_key", F.coalesce("component", "set_id").alias("component"))
-    found = _described(documents, words, False).join(named, "set_key", "left")
+    def named() -> DataFrame:
+        sets = stored_result(lambda: _ordered_sets(documents, words, percent), "ordered-sets")
+        entries = stored(sets.select("set_id", F.size("items").alias("n"), F.posexplode("keys").alias("place", "key")), "first-ngrams")
+        links = stored(_tree_links(sets, entries, percent), "tree-links")
+        more = stored_result(lambda: _pair_links(sets, entries, links, percent), "pair-links")
+        groups = component_labels(links.union(more))
+        return sets.join(groups, sets["set_id"] == groups["node"], "left").select("set_key", F.coalesce("component", "set_id").alias("component"))
+
+    found = _described(documents, words, False).join(stored_result(named, "set-groups"), "set_key", "left")
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 

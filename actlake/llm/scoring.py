@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actlake.llm.words import mix, text_bytes, text_chunks, word_ranges
-from actlake.session import stored
+from actlake.session import stored, temporary_tables
 
 #: A word or pair is held in memory from one in so many tokens on, which bounds how many there can be.
 WORD_RARITY, PAIR_RARITY = 2_000_000, 1_000_000
@@ -236,7 +236,8 @@ def with_scores(documents: DataFrame, training: Column) -> DataFrame:
     columns of these names are replaced.  The text is dropped.  Without training texts, all scores are 0.
     """
     spark = documents.sparkSession
-    model = train(documents, training)
+    with temporary_tables():
+        model = train(documents, training)
     shared = spark.sparkContext.broadcast(model)
     new = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = [c for c in documents.columns if c not in (*new, "text")]

@@ -25,13 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actlake.llm.words import RangeHasher, text_bytes, text_chunks
-from actlake.session import stored
+from actlake.session import stored, stored_result
 
 WINDOW, LANDMARK = 400, 64
 #: Different stretches that one suffix bucket holds at most.
 BUCKET_STRETCHES = 20_000
 #: Stretches that are sorted at once, on average.
 SORTED_TOGETHER = 2_000
+#: A landmark or stretch counts as hot from one in so many runs on; no more than this number can be.
+HOT_RARITY = 10_000
 #: Differences of these numbers give every remainder modulo the period.
 PERIOD, COVER = 13, (0, 1, 3, 9)
 _SLICE = 4_000_000
@@ -178,6 +180,15 @@ def _bucket_spans(stretches: DataFrame, window: int) -> DataFrame:
     return few.groupBy(F.pmod("landmark", F.lit(groups))).applyInPandas(run, "doc long, text_key long, start long, end long")
 
 
+def _among(runs: DataFrame, counts: DataFrame, on: list[str]) -> DataFrame:
+    """Runs whose key is in ``counts``, which has the number ``n`` of runs of each.
+
+    Hot keys are few and looked up where the runs lie, so that no task gets all runs of one.
+    """
+    hot = F.broadcast(counts.where(F.col("n") * HOT_RARITY >= runs.count()).select(*on))
+    return runs.join(hot, on, "left_semi").unionByName(runs.join(hot, on, "left_anti").join(counts.select(*on), on, "left_semi"))
+
+
 def _counted_spans(stretches: DataFrame, window: int) -> DataFrame:
     """The same for landmarks with too many stretches for a bucket: every window is counted by its hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,6 +205,26 @@ def _counted_spans(stretches: DataFrame, window: int) -> DataFrame:
     return codes.where("single").join(twice, "code", "left_semi").select("doc", "text_key", "start", (F.col("start") + window).alias("end"))
 
 
+def _repeated_spans(documents: DataFrame, window: int, landmark: int) -> DataFrame:
+    """The spans of each text that repeated windows cover: doc, text_key and a list of start and end."""
+    rows = _identified(documents)
+
+    def shared() -> DataFrame:
+        runs = stored(_runs(rows, window, landmark), "window-runs")
+        again = stored(runs.groupBy("landmark").agg(F.count("*").alias("n")).where("n > 1"), "repeated-landmarks")
+        return _among(runs, again, ["landmark"])
+
+    runs = stored_result(shared, "shared-landmarks")
+    stretches = runs.groupBy("landmark", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("doc", "text_key", "start", "end")).alias("one"))
+    stretches = stored(stretches, "stretches")
+    whole = _among(runs, stretches.where("n > 1"), ["landmark", "stretch"]).select("doc", "text_key", "start", "end")
+    crowded = stretches.groupBy("landmark").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
+    wanted = stretches.join(crowded, "landmark").select("one.*", "landmark", (F.col("n") == 1).alias("single"), (F.col("kinds") > BUCKET_STRETCHES).alias("many"))
+    texts = stored(_cut_out(rows, wanted), "stretch-texts")
+    spans = whole.union(_bucket_spans(texts, window)).union(_counted_spans(texts, window)).distinct()
+    return spans.groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+
+
 def without_repeats(documents: DataFrame, window: int = WINDOW, landmark: int = LANDMARK) -> DataFrame:
     """Cut every byte out of ``text`` that lies in a string of ``window`` bytes which also starts elsewhere.
 
@@ -204,19 +235,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, landmark: int =
     """
     added = ("n_bytes", "n_removed", "n_spans", "kept_sha256")
     names = [c for c in documents.columns if c not in added]
-    rows = _identified(documents)
-    runs = stored(_runs(rows, window, landmark), "window-runs")
-    again = runs.groupBy("landmark").agg(F.count("*").alias("n")).where("n > 1").select("landmark")
-    runs = stored(runs.join(again, "landmark", "left_semi"), "shared-landmarks")
-    stretches = runs.groupBy("landmark", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("doc", "text_key", "start", "end")).alias("one"))
-    stretches = stored(stretches, "stretches")
-    settled = runs.join(stretches.where("n > 1").select("landmark", "stretch"), ["landmark", "stretch"], "left_semi").select("doc", "text_key", "start", "end")
-    crowded = stretches.groupBy("landmark").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
-    wanted = stretches.join(crowded, "landmark").select("one.*", "landmark", (F.col("n") == 1).alias("single"), (F.col("kinds") > BUCKET_STRETCHES).alias("many"))
-    texts = stored(_cut_out(rows, wanted), "stretch-texts")
-    spans = settled.union(_bucket_spans(texts, window)).union(_counted_spans(texts, window)).distinct()
-    spans = spans.groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-
+    spans = stored_result(lambda: _repeated_spans(documents, window, landmark), "repeated-spans")
     schema = documents.select(*names, *(F.lit(0).cast("long").alias(c) for c in added[:3]), F.lit("").alias("kept_sha256")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
