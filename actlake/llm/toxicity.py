@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,8 @@ LABELLED_ROWS, UNLABELLED_ROWS = 8_000, 2_000
 #: So many of the most telling patterns are features whether or not they speak for toxicity.
 TELLING = 200
 PREFIXES = (4, 5, 6)
+#: Scores are computed for so many texts, and about so many bytes, at once; arrays take 40 times those bytes.
+SCORED_TEXTS, SCORED_BYTES = 500, 500_000
 
 
 def _patterns(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -170,11 +171,13 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, the probability that the whole ``text`` is toxic; an empty text has one too."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def toxicity(column: pd.Series) -> pd.Series:
-        texts = [(t or "").encode() for t in column]
-        found = [shared.value.scores(texts[a:b]) for a, b in text_chunks(texts)]
-        return pd.Series(np.concatenate([*found, np.zeros(0)]))
+    @F.arrow_udf("double")
+    def toxicity(column: pa.Array) -> pa.Array:
+        found = []
+        for first in range(0, len(column), SCORED_TEXTS):
+            texts = text_bytes(column.slice(first, SCORED_TEXTS))
+            found += [shared.value.scores(texts[a:b]) for a, b in text_chunks(texts, SCORED_BYTES)]
+        return pa.array(np.concatenate([*found, np.zeros(0)]))
 
     return documents.drop("toxicity").withColumn("toxicity", toxicity("text"))
 
