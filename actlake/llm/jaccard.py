@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actlake.llm.words import mix, text_bytes, text_chunks, word_ranges
+from actlake.llm.words import SMALL_CHUNK, mix, text_bytes, text_chunks, word_ranges
 from actlake.operators.graph import component_labels
 from actlake.session import stored, stored_result
 
@@ -64,7 +64,7 @@ def _described(documents: DataFrame, words: int, with_items: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_bytes(batch.column(1))
-            for a, b in text_chunks(texts):
+            for a, b in text_chunks(texts, SMALL_CHUNK):
                 items, owner = ngram_sets(texts[a:b], words)
                 sizes = np.bincount(owner, minlength=b - a)
                 keys = np.zeros(b - a, np.uint64)
@@ -113,7 +113,7 @@ def _mostly_shared(documents: DataFrame, words: int, percent: int, packed_items:
 
         for batch in batches:
             texts, own = text_bytes(batch.column(1)), batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            for a, b in text_chunks(texts):
+            for a, b in text_chunks(texts, SMALL_CHUNK):
                 for c in range(a, b, 20_000):
                     items, owner = ngram_sets(texts[c:min(b, c + 20_000)], words)
                     if len(items):

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actlake.llm.words import RangeHasher, text_bytes, text_chunks
+from actlake.llm.words import SMALL_CHUNK, RangeHasher, text_bytes, text_chunks
 from actlake.session import stored, stored_result
 
 WINDOW, LANDMARK = 400, 64
@@ -138,7 +138,7 @@ def _runs(documents: DataFrame, window: int, landmark: int) -> DataFrame:
         for batch in batches:
             doc, key = (batch.column(i).to_numpy() for i in (0, 1))
             slices = [(row, a, text[a:a + _SLICE + window - 1]) for row, text in enumerate(text_bytes(batch.column(2))) for a in range(0, max(1, len(text) - window + 1), _SLICE)]
-            for i, j in text_chunks([s for _, _, s in slices]):
+            for i, j in text_chunks([s for _, _, s in slices], SMALL_CHUNK):
                 text, first, last, mark, stretch = window_runs([s for _, _, s in slices[i:j]], window, landmark)
                 row, base = (np.array([s[k] for s in slices[i:j]], np.int64)[text] for k in (0, 1))
                 columns = [doc[row], key[row], base + first, base + last + window, mark.view(np.int64), stretch.view(np.int64)]

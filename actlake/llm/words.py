@@ -73,6 +73,10 @@ def word_ranges(texts: list[bytes], alnum: bool = False) -> tuple[RangeHasher, n
     return RangeHasher(data), starts, ends, np.searchsorted(starts, offsets)
 
 
+#: For jobs that keep much else in memory beside the arrays over their texts.
+SMALL_CHUNK = 1_000_000
+
+
 def text_chunks(texts: list[bytes], chunk_bytes: int = 4_000_000) -> Iterator[tuple[int, int]]:
     """Runs of texts, as first and end, of about ``chunk_bytes`` each, so that arrays over them stay small."""
     first = size = 0
