@@ -129,7 +129,7 @@ def outdated_days(spark: SparkSession, name: str, days: list[tuple] | None = Non
     read: dict[tuple, str | None] = {}
     for path in read_days(spark, name, days).inputFiles() if days else []:
         parts = dict(part.split("=", 1) for part in path.split("/")[:-1] if "=" in part)
-        read[tuple(_day_value(parts[c]) for c in PARTITION_COLUMNS)] = parts.get(layout.GENERATION)
+        read[tuple(layout.day_value(parts[c]) for c in PARTITION_COLUMNS)] = parts.get(layout.GENERATION)
     return _in_order(day for day in days if read.get(day) != moved[day])
 
 
@@ -147,14 +147,10 @@ def _unregister(spark: SparkSession, name: str, days: set[tuple], batch: int = 2
         spark.sql(f"ALTER TABLE {quoted_name(name)} DROP IF EXISTS {', '.join(map(_day_spec, gone[i : i + batch]))}")
 
 
-def _day_value(text: str) -> int | None:
-    return None if text in ("__HIVE_DEFAULT_PARTITION__", "null") else int(text)
-
-
 def registered_days(spark: SparkSession, name: str) -> set[tuple]:
     """The (year, month, day) partitions that the table has."""
     rows = spark.sql(f"SHOW PARTITIONS {quoted_name(name)}").collect()
-    return {tuple(_day_value(part.split("=", 1)[1]) for part in r.partition.split("/")) for r in rows}
+    return {tuple(layout.day_value(part.split("=", 1)[1]) for part in r.partition.split("/")) for r in rows}
 
 
 def partition_differences(spark: SparkSession, name: str) -> DataFrame:

@@ -70,6 +70,11 @@ def day_folder(root: str, day: tuple) -> str:
     return f"{root.rstrip('/')}/" + "/".join(f"{c}={v}" for c, v in zip(PARTITION_COLUMNS, names))
 
 
+def day_value(text: str) -> int | None:
+    """The year, month or day that a partition folder's name gives."""
+    return None if text in ("__HIVE_DEFAULT_PARTITION__", "null") else int(text)
+
+
 def current_folder(store_path: str, day: tuple, moved: dict[tuple, str]) -> str:
     """Where the files of a day lie, given the store's ``generations``."""
     return day_folder(f"{compacted_root(store_path)}/{GENERATION}={moved[day]}" if day in moved else store_path, day)

@@ -17,6 +17,8 @@ rows of a chunk the store no longer holds, or holds without tags.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -84,7 +86,7 @@ class Ledger:
 
         Tables may share a ledger folder: an entry counts only for the table it names.
         """
-        if not fs.exists(self.spark, self.path) or not fs.list_data_files(self.spark, self.path):
+        if not fs.has_data_files(self.spark, self.path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         try:
             entries = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
@@ -134,18 +136,34 @@ class Ledger:
         return st
 
     def append(self, entries: list[dict]) -> None:
-        if not entries:
-            return
+        if entries:
+            self._frame(entries).coalesce(1).write.mode("append").parquet(self.path)
+
+    @contextmanager
+    def staged(self, commits: dict[int, list[dict]]) -> Iterator[Callable[[int], None]]:
+        """Write the entries of many commits in one job, and yield a function that records one commit.
+
+        A commit's entries are one file, so they count together, from the moment it is recorded; their
+        ``recorded_at`` is the time they were written.
+        """
+        numbered = [(number, entry) for number, entries in commits.items() for entry in entries]
+        frame = self._frame([entry for _, entry in numbered], [number for number, _ in numbered])
+        with fs.staged_files(frame.repartition("commit"), self.path, "commit", []) as staged:
+
+            def record(number: int) -> None:
+                for path, name in staged.files[number]:
+                    staged.move(path, self.path, name)
+
+            yield record
+
+    def _frame(self, entries: list[dict], commits: list[int] | None = None) -> DataFrame:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = []
-        for e in entries:
-            row = {f.name: None for f in LEDGER_SCHEMA.fields}
-            row.update(e)
-            row["table_name"] = self.table_name
-            row["recorded_at"] = now
-            rows.append(tuple(row[f.name] for f in LEDGER_SCHEMA.fields))
-        df = self.spark.createDataFrame(rows, LEDGER_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self.path)
+        known = {"table_name": self.table_name, "recorded_at": now}
+        rows = [tuple((entry | known).get(f.name) for f in LEDGER_SCHEMA.fields) for entry in entries]
+        if commits is None:
+            return self.spark.createDataFrame(rows, LEDGER_SCHEMA)
+        schema = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("commit", T.LongType())])
+        return self.spark.createDataFrame([(*row, commit) for row, commit in zip(rows, commits)], schema)
 
     def committed_frame(self, load_ids: list[str] | None = None) -> DataFrame:
         """Committed chunks and the tagged rows they should have: load_id, chunk_id, rows."""

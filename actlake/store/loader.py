@@ -17,6 +17,8 @@ Protocol for one load (a period) into one target table:
    its ledger entry, or with only part of a write visible, never doubles rows.
 4. **Write** the pending rows as day-partitioned Snappy Parquet (appending,
    never overwriting a day) and then record their chunks as ``committed``.
+   Where a load has many commits, one Spark job writes the files of many of
+   them aside, and each commit moves its own files into place.
 5. **Publish**: reconcile stored counts per chunk against the ledger, create
    the external table if needed, register every day the load touched, and
    record ``complete`` last.
@@ -46,10 +48,13 @@ from actlake.session import require_utc
 from actlake.sources.monthly_csv import monthly_path, read_activity_csv, source_files
 from actlake.store import catalog, layout
 from actlake.store.ledger import Ledger, LoadState
-from actlake.store.sink import append_days, read_store
+from actlake.store.sink import COMMIT, append_days, read_store, staged_days
 
 DEFAULT_CHUNK_SIZE = 100_000
 
+#: Commits whose files the first write of a load prepares.
+COMMITS_AHEAD = 32
+
 Progress = Callable[[str, dict], None]
 
 
@@ -262,39 +267,63 @@ def _write_pending(spark, prepared, pending_ids, state: LoadState, target: LoadT
     if not pending_ids:
         return 0
     per = settings.chunks_per_commit or len(pending_ids)
-    stored_partial = None
-    if state.started and days:
-        # Rows an earlier attempt stored for chunks it never committed.
-        stored_partial = (
-            read_store(spark, target.store_path, days)
-            .where(F.col(LOAD_ID) == F.lit(common["load_id"]))
-            .select(*STORED_COLUMNS)
-        )
-        if state.committed:
-            done = spark.createDataFrame([(k,) for k in state.committed], f"{CHUNK_ID} bigint")
-            stored_partial = stored_partial.join(done, CHUNK_ID, "left_anti").select(*STORED_COLUMNS)
-    added = 0
-    for i in range(0, len(pending_ids), per):
-        group = pending_ids[i : i + per]
-        lo, hi = group[0], group[-1]
-        rows = prepared.where((F.col(CHUNK_ID) >= lo) & (F.col(CHUNK_ID) <= hi))
-        if len(group) != hi - lo + 1:
-            ids = spark.createDataFrame([(k,) for k in group], f"{CHUNK_ID} bigint")
-            rows = rows.join(ids, CHUNK_ID, "left_semi")
-        rows = rows.select(*STORED_COLUMNS)
-        if stored_partial is not None:
-            rows = rows.exceptAll(stored_partial.where((F.col(CHUNK_ID) >= lo) & (F.col(CHUNK_ID) <= hi)))
-        append_days(rows, target.store_path, rebalance=False, days=days)
-        added += sum(ranges[k][1] - ranges[k][0] for k in group)
-        progress("written", {"chunks": group})
-        ledger.append(
-            [
-                {**common, "status": "committed", "chunk_id": k, "start_row": ranges[k][0], "end_row": ranges[k][1]}
-                for k in group
-            ]
-        )
-        progress("committed", {"chunks": group})
-    return added
+    commits = [pending_ids[i : i + per] for i in range(0, len(pending_ids), per)]
+    partial = _partly_stored(spark, state, target, days, common["load_id"]) if state.started and days else None
+    entries = [
+        [{**common, "status": "committed", "chunk_id": k, "start_row": ranges[k][0], "end_row": ranges[k][1]} for k in group]
+        for group in commits
+    ]
+    done, ahead = 0, COMMITS_AHEAD
+    while done < len(commits):
+        # Twice as many commits per write as before: few passes over the rows, and a stop loses little next to what is stored.
+        batch = range(done, min(done + ahead, len(commits)))
+        done, ahead = batch.stop, 2 * ahead
+        rows = _missing_rows(prepared, [k for i in batch for k in commits[i]], partial)
+        if len(batch) == 1:
+            append_days(rows.select(*STORED_COLUMNS), target.store_path, rebalance=False, days=days)
+            progress("written", {"chunks": commits[batch[0]]})
+            ledger.append(entries[batch[0]])
+            progress("committed", {"chunks": commits[batch[0]]})
+            continue
+        plan = spark.createDataFrame([(k, i) for i in batch for k in commits[i]], f"{CHUNK_ID} bigint, {COMMIT} bigint")
+        with (
+            staged_days(rows.join(F.broadcast(plan), CHUNK_ID), target.store_path) as store_commit,
+            ledger.staged({i: entries[i] for i in batch}) as record_commit,
+        ):
+            for i in batch:
+                store_commit(i)
+                progress("written", {"chunks": commits[i]})
+                record_commit(i)
+                progress("committed", {"chunks": commits[i]})
+    return sum(ranges[k][1] - ranges[k][0] for k in pending_ids)
+
+
+def _partly_stored(spark, state: LoadState, target: LoadTarget, days, load_id: str) -> tuple[DataFrame, list[int]] | None:
+    """Rows that an earlier attempt stored for chunks it never committed, and those chunks; None if there are none."""
+    rows = read_store(spark, target.store_path, days).where(F.col(LOAD_ID) == F.lit(load_id)).select(*STORED_COLUMNS)
+    chunks = sorted({r[0] for r in rows.select(CHUNK_ID).distinct().collect()} - set(state.committed))
+    return (rows, chunks) if chunks else None
+
+
+def _missing_rows(prepared: DataFrame, chunks: list[int], partial: tuple[DataFrame, list[int]] | None) -> DataFrame:
+    """The rows of ``chunks``, given in ascending order, that the store lacks."""
+    stored, doubtful = partial or (None, [])
+    doubtful = sorted(set(doubtful) & set(chunks))
+    rows = _of_chunks(prepared, sorted(set(chunks) - set(doubtful))).select(*STORED_COLUMNS)
+    if not doubtful:
+        return rows
+    rest = _of_chunks(prepared, doubtful).select(*STORED_COLUMNS).exceptAll(_of_chunks(stored, doubtful))
+    return rows.unionByName(rest.hint("rebalance", CHUNK_ID))
+
+
+def _of_chunks(rows: DataFrame, chunks: list[int]) -> DataFrame:
+    if not chunks:
+        return rows.where(F.lit(False))
+    rows = rows.where(F.col(CHUNK_ID).between(chunks[0], chunks[-1]))
+    if len(chunks) == chunks[-1] - chunks[0] + 1:
+        return rows
+    ids = rows.sparkSession.createDataFrame([(k,) for k in chunks], f"{CHUNK_ID} bigint")
+    return rows.join(F.broadcast(ids), CHUNK_ID, "left_semi")
 
 
 def complete_rows(spark: SparkSession, target: LoadTarget) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
@@ -13,6 +15,9 @@ from actlake import fs
 from actlake.schema import CHUNK_ID, CORRUPT_COLUMN, LOAD_ID, PARTITION_COLUMNS, STORED_COLUMNS, TABLE_FIELDS
 from actlake.store import layout
 
+#: Column that tells which commit a row belongs to while it is staged.
+COMMIT = "commit"
+
 STORED_SCHEMA = T.StructType(
     [T.StructField("event_time", T.TimestampType(), True)]
     + [T.StructField(n, t, True) for n, t in TABLE_FIELDS[:9]]
@@ -63,6 +68,28 @@ def append_days(df: DataFrame, store_path: str, rebalance: bool = True, days: li
         rows.write.mode("append").partitionBy(*columns).option("compression", "snappy").parquet(path)
 
 
+@contextmanager
+def staged_days(df: DataFrame, store_path: str) -> Iterator[Callable[[int], None]]:
+    """Write the files of many commits in one job, and yield a function that adds one commit's files to the store.
+
+    ``df`` has the stored columns and the number of each row's ``commit``.  Until they are added, no reader
+    sees the files.  Like :func:`append_days`, this never overwrites a day, and rows of a compacted day join
+    its compacted files.  Files of commits that were not added are deleted at the end.
+    """
+    spark = df.sparkSession
+    id_type = stored_schema(spark, store_path)["user_id"].dataType
+    shaped = df.withColumn("user_id", F.col("user_id").cast(id_type)).select(*STORED_COLUMNS, COMMIT)
+    moved = layout.generations(spark, store_path)
+    with fs.staged_files(shaped, store_path, COMMIT, PARTITION_COLUMNS) as staged:
+
+        def add(commit: int) -> None:
+            for path, name in staged.files.get(commit, []):
+                day = tuple(layout.day_value(part.split("=", 1)[1]) for part in path.split("/")[-4:-1])
+                staged.move(path, layout.current_folder(store_path, day, moved), name)
+
+        yield add
+
+
 def _by_generation(moved: dict[tuple, str]) -> dict[str, list[tuple]]:
     days: dict[str, list[tuple]] = {}
     for day, generation in moved.items():

@@ -233,3 +233,44 @@ def test_resume_after_a_partly_visible_chunk(spark, scratch):
     res = load_period(spark, f"{scratch}/csv", "2019-10", target, settings)
     assert res.status == "loaded"
     assert table_rows(spark, target.table) == table_rows(spark, clean.table)
+
+
+def _many_lines(n):
+    # Made-up activity lines, one per minute.
+    head = EDGE_CSV.splitlines()[0] + "\n"
+    return head + "".join(f"2019-10-{1 + i // 1440:02d} {i // 60 % 24:02d}:{i % 60:02d}:00 UTC,view,{i},1,,,1.00,{i},s{i}\n" for i in range(n))
+
+
+def test_many_small_commits_take_few_jobs(spark, scratch):
+    write_csv(f"{scratch}/csv", "2019-10.csv", _many_lines(3000))
+    target, commits = target_for(scratch), []
+    spark.sparkContext.setJobGroup("small-commits", "a load with 150 commits")
+    try:
+        load_period(spark, f"{scratch}/csv", "2019-10", target, LoadSettings(chunk_size=20, chunks_per_commit=1),
+                    progress=lambda step, info: commits.append(info["chunks"]) if step == "committed" else None)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("small-commits"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert commits == [[k] for k in range(150)] and jobs < 100
+    assert spark.table(target.table).distinct().count() == 3000
+    assert not [name for folder in (target.store_path, target.ledger) for name in os.listdir(folder.replace("file:", "")) if name.startswith("_staged")]
+
+
+@pytest.mark.parametrize("step", ["written", "committed"])
+def test_a_stop_among_prepared_commits_keeps_the_finished_ones(spark, scratch, step):
+    write_csv(f"{scratch}/csv", "2019-10.csv", _many_lines(1000))
+    target, settings = target_for(scratch), LoadSettings(chunk_size=20, chunks_per_commit=2)
+
+    def stop(name, info):
+        if name == step and 20 in info["chunks"]:
+            raise Stop(name)
+
+    with pytest.raises(Stop):
+        load_period(spark, f"{scratch}/csv", "2019-10", target, settings, progress=stop)
+    committed = Ledger(spark, target.ledger, target.table).state("2019-10").committed
+    assert sorted(committed) == list(range(20 if step == "written" else 22))
+    again = []
+    load_period(spark, f"{scratch}/csv", "2019-10", target, settings,
+                progress=lambda name, info: again.extend(info["chunks"]) if name == "written" else None)
+    assert again == list(range(len(committed), 50))
+    assert spark.table(target.table).count() == spark.table(target.table).distinct().count() == 1000
