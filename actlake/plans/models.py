@@ -43,9 +43,10 @@ def user_features(events: DataFrame) -> DataFrame:
 def user_segments_kmeans(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Shopper segments from k-means on log-scaled, standardised behaviour features.
 
-    Returns user_id, segment and the raw features, so segments can be profiled.
+    Returns user_id, segment and the raw features, so segments can be profiled.  The features are
+    stored once, since scaling, clustering and the result all read them.
     """
-    feats = user_features(stored_events(activity_log(spark, data_dir)))
+    feats = stored(user_features(stored_events(activity_log(spark, data_dir))), "user-features")
     cols = ["events", "views", "carts", "purchases", "spend_cents", "active_days", "sessions"]
     logged = feats.select("user_id", "mean_hour", *cols, *[F.log1p(c).alias(f"log_{c}") for c in cols])
     assembler = VectorAssembler(inputCols=[f"log_{c}" for c in cols] + ["mean_hour"], outputCol="raw")

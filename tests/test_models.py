@@ -66,3 +66,10 @@ def test_recommendations_are_unseen_and_ranked(spark, sf001):
     assert recs.join(seen, ["user_id", "product_id"]).count() == 0
     per_user = recs.groupBy("user_id").agg(F.count("*").alias("n"), F.max("rank").alias("top"))
     assert per_user.where((F.col("n") > 5) | (F.col("n") != F.col("top"))).count() == 0
+
+
+def test_segments_read_the_events_once(spark, sf001):
+    from actlake.plans.models import user_segments_kmeans
+
+    plan = user_segments_kmeans(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Join" not in plan
