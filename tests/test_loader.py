@@ -274,3 +274,22 @@ def test_a_stop_among_prepared_commits_keeps_the_finished_ones(spark, scratch, s
                 progress=lambda name, info: again.extend(info["chunks"]) if name == "written" else None)
     assert again == list(range(len(committed), 50))
     assert spark.table(target.table).count() == spark.table(target.table).distinct().count() == 1000
+
+
+def test_a_resumed_load_takes_few_jobs(spark, scratch):
+    write_csv(f"{scratch}/csv", "2019-10.csv", _many_lines(2000))
+    target, settings = target_for(scratch), LoadSettings(chunk_size=20, chunks_per_commit=1)
+
+    def stop(name, info):
+        if name == "written":
+            raise Stop(name)
+
+    with pytest.raises(Stop):
+        load_period(spark, f"{scratch}/csv", "2019-10", target, settings, progress=stop)
+    spark.sparkContext.setJobGroup("resumed", "a resumed load with 100 commits")
+    try:
+        load_period(spark, f"{scratch}/csv", "2019-10", target, settings)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("resumed"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 100 and spark.table(target.table).distinct().count() == spark.table(target.table).count() == 2000
