@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,17 +67,18 @@ def write_monthly_csv(spark: SparkSession, rows: DataFrame, root: str, period_co
     The period column is left out of the files.  By default rows of a month
     are balanced over tasks by adaptive execution, so a large month is split
     into several parts inside its ``<period>.csv`` folder rather than written by
-    one task.  ``single_file`` writes each month as one plain file instead,
-    which sends a whole month through one task: meant for small deliveries to
-    consumers that need a single file.  Returns the periods written.
+    one task.  ``single_file`` writes each month as one plain file instead: one
+    task per month writes the rows as they arrive, without sorting or holding
+    them.  Returns the periods written.
     """
     root = root.rstrip("/")
     staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
     columns = [c for c in EVENT_COLUMNS if c in rows.columns]
     shaped = rows.select(period_column, *columns)
-    shaped = shaped.repartition(period_column) if single_file else shaped.hint("rebalance", period_column)
+    if single_file:
+        return _write_single_files(spark, shaped, root, staging, period_column)
     (
-        shaped
+        shaped.hint("rebalance", period_column)
         .write.mode("error")
         .partitionBy(period_column)
         .options(**CSV_WRITE_OPTIONS)
@@ -89,17 +91,32 @@ def write_monthly_csv(spark: SparkSession, rows: DataFrame, root: str, period_co
         if not name.startswith(prefix):
             continue
         period = _unescape_partition(name[len(prefix):])
-        if single_file:
-            parts = fs.list_data_files(spark, info)
-            if len(parts) != 1:
-                raise RuntimeError(f"expected one file for {period}, found {len(parts)}")
-            fs.rename(spark, parts[0].path, monthly_path(root, period))
-        else:
-            fs.rename(spark, info, monthly_path(root, period))
+        fs.rename(spark, info, monthly_path(root, period))
         periods.append(period)
     return sorted(periods)
 
 
+def month_in_one_task(rows: DataFrame, period_column: str, period: str | None) -> DataFrame:
+    """One month's rows, gathered in one task that only passes them on."""
+    return rows.where(F.col(period_column).eqNullSafe(F.lit(period))).drop(period_column).repartition(1)
+
+
+def _write_single_files(spark: SparkSession, rows: DataFrame, root: str, staging: str, period_column: str) -> list[str]:
+    def write(period: str | None) -> str:
+        name = "__HIVE_DEFAULT_PARTITION__" if period is None else str(period)
+        month_in_one_task(rows, period_column, period).write.mode("error").options(**CSV_WRITE_OPTIONS).csv(f"{staging}/{name}")
+        parts = fs.list_data_files(spark, f"{staging}/{name}")
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one file for {name}, found {len(parts)}")
+        fs.rename(spark, parts[0].path, monthly_path(root, name))
+        return name
+
+    periods = [r[0] for r in rows.select(period_column).distinct().collect()]
+    fs.mkdirs(spark, root)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return sorted(pool.map(write, periods))
+
+
 def _child_dirs(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

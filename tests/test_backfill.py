@@ -121,3 +121,13 @@ def test_real_shards_parse_without_losing_lines(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/activity_lines.parquet")
     parsed = parse_lines(lines)
     assert parsed.count() == lines.where(F.col("line_no") > 0).count()
+
+
+def test_single_files_are_written_without_sorting_a_month(spark, scratch):
+    from actlake.sources import monthly_csv
+
+    rows = spark.range(40).selectExpr("IF(id % 2 = 0, '2019-10', '2019-11') AS period", "CAST(id AS BIGINT) AS user_id")
+    month = monthly_csv.month_in_one_task(rows, "period", "2019-10")
+    assert "Sort" not in month._jdf.queryExecution().executedPlan().toString()
+    assert monthly_csv.write_monthly_csv(spark, rows, f"{scratch}/csv", single_file=True) == ["2019-10", "2019-11"]
+    assert spark.read.csv(f"{scratch}/csv/2019-10.csv", header=True).count() == 20
