@@ -27,9 +27,14 @@ def day_differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """Days on which the table's rows differ: year, month, day, missing_rows, surplus_rows.
 
     Rows are equal if all columns of the table are.  Copies that are too few are missing, others surplus.
+    Only days whose row counts or sums of row hashes (two of 64 bits) differ are compared row by row.
     """
     counted = stored.select(*TABLE_COLUMNS, F.lit(-1).alias("n")).unionByName(wanted.select(*TABLE_COLUMNS, F.lit(1).alias("n")))
-    off = counted.groupBy(*TABLE_COLUMNS).agg(F.sum("n").alias("n")).where("n != 0")
+    hashes = [F.xxhash64(*TABLE_COLUMNS), F.xxhash64(F.lit("second"), *reversed(TABLE_COLUMNS))]
+    sums = [F.sum(F.col("n") * h.cast("decimal(20,0)")).alias(f"hash_{i}") for i, h in enumerate(hashes)]
+    digests = counted.groupBy(*PARTITION_COLUMNS).agg(F.sum("n").alias("rows"), *sums)
+    days = [tuple(r[:3]) for r in digests.where("rows != 0 OR hash_0 != 0 OR hash_1 != 0").collect()]
+    off = counted.where(day_filter(days)).groupBy(*TABLE_COLUMNS).agg(F.sum("n").alias("n")).where("n != 0")
     return off.groupBy(*PARTITION_COLUMNS).agg(
         F.sum(F.greatest("n", F.lit(0))).alias("missing_rows"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("surplus_rows")
     )

@@ -183,3 +183,15 @@ def test_a_load_whose_rows_went_missing_is_not_completed(spark, scratch):
     with pytest.raises(ReconcileError):
         load_period(spark, f"{scratch}/csv", "2019-10", target, progress=lose_a_day)
     assert not target.open_ledger(spark).state("2019-10").complete
+
+
+def test_days_with_equal_rows_are_not_compared_row_by_row(spark):
+    from actlake.schema import TABLE_COLUMNS
+    from actlake.store.adoption import day_differences
+
+    day = lambda ids: spark.range(ids).selectExpr(
+        *(f"CAST({'id' if c == 'user_id' else '1 + id % 2' if c == 'day' else '2' if c == 'month' else '2024' if c == 'year' else 'NULL'} AS INT) AS {c}" for c in TABLE_COLUMNS)
+    )
+    same = day_differences(day(10), day(10))
+    assert same.isEmpty() and "Range" not in same._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in day_differences(day(10).union(day(1)), day(12)).orderBy("day").collect()] == [(2024, 2, 1, 1, 1), (2024, 2, 2, 1, 0)]
