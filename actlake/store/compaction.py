@@ -20,6 +20,8 @@ from actlake.schema import PARTITION_COLUMNS, STORED_COLUMNS
 from actlake.store import catalog, layout
 from actlake.store.sink import day_filter, read_store
 
+_WRITE_ID = "([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*$"
+
 
 def write_generation(rows: DataFrame, store_path: str, days: list[tuple], generation: str, wide_ids: bool = False) -> None:
     """Store ``rows``, which belong to ``days``, and let them replace everything stored on those days."""
@@ -49,10 +51,17 @@ def finish_switches(spark: SparkSession, table: str, store_path: str) -> None:
 
 
 def compact_days(spark: SparkSession, table: str, store_path: str, min_files: int = 2) -> list[tuple]:
-    """Rewrite every registered day with at least ``min_files`` files; return the days switched."""
+    """Rewrite every registered day with at least ``min_files`` files; return the days switched.
+
+    A large day may have several files after a rewrite.  It is left alone until a load adds to it.
+    """
     finish_switches(spark, table, store_path)
     files = layout.stored_files(spark, store_path).where("in_use")
-    counts = files.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("files")).where(F.col("files") >= min_files)
+    # All files of one write carry its id in their names.
+    write, rewritten = F.regexp_extract("file_path", _WRITE_ID, 1), F.col("file_path").contains(f"/{layout.GENERATION}=")
+    counts = files.groupBy(*PARTITION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("files"), (F.every(rewritten) & (F.count_distinct(write) == 1)).alias("compact")
+    ).where((F.col("files") >= min_files) & ~F.col("compact"))
     known = catalog.registered_days(spark, table)
     days = [day for day in (tuple(r[:3]) for r in counts.collect()) if day in known]
     if days:

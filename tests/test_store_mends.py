@@ -11,10 +11,10 @@ from actlake.session import unique_table_name
 from actlake.store import catalog, layout
 from actlake.store.compaction import compact_days, replaced_files
 from actlake.store.ledger import Ledger
-from actlake.store.loader import LoadArgumentError, LoadTarget, check_period, complete_rows, load_period, reconcile_counts
+from actlake.store.loader import LoadArgumentError, LoadSettings, LoadTarget, check_period, complete_rows, load_period, reconcile_counts
 from actlake.store.sink import day_filter
 from actlake.streaming.ingest import ingest_monthly_files
-from tests.test_loader import EDGE_CSV, write_csv
+from tests.test_loader import EDGE_CSV, _many_lines, write_csv
 
 
 def test_tables_sharing_a_ledger_both_load(spark, scratch):
@@ -113,3 +113,17 @@ def test_streamed_file_without_rows_gets_a_complete_entry(spark, scratch):
     ingest_monthly_files(spark, f"{scratch}/csv", target, f"{scratch}/checkpoint").awaitTermination()
     assert Ledger(spark, target.ledger, target.table).state("2019-10").complete
     assert spark.table(target.table).count() == 0
+
+
+def test_a_compacted_day_of_several_files_is_left_alone(spark, scratch):
+    write_csv(f"{scratch}/csv", "2019-10.csv", _many_lines(1400))
+    target = LoadTarget(f"{scratch}/store", unique_table_name())
+    load_period(spark, f"{scratch}/csv", "2019-10", target, LoadSettings(chunk_size=20, chunks_per_commit=1))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1000")
+    try:
+        assert compact_days(spark, target.table, target.store_path)
+        assert len(spark.table(target.table).where("day = 1").inputFiles()) > 1
+        assert compact_days(spark, target.table, target.store_path) == []
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert spark.table(target.table).distinct().count() == 1400
