@@ -14,7 +14,7 @@ all pairs is ever stored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +33,8 @@ PAIR_SAMPLE = 32
 SMOOTHING = 20.0
 #: About so many occurrences are counted at once.
 BUCKET_TOKENS = 1_000_000
+#: What a bucket adds to neighbouring texts travels together, for up to two to the power of so many texts.
+BLOCK_BITS = 12
 #: What each seen word gives up for unseen ones.
 DISCOUNT = 0.7
 END = np.uint64(0)
@@ -118,6 +120,7 @@ class BackoffAutomaton:
     pairs: np.ndarray
     pair_counts: np.ndarray
     smoothing: float
+    #: An odd number, so that both even and odd keys spread over all buckets.
     buckets: int = 1
 
     def base(self, counts: np.ndarray) -> np.ndarray:
@@ -189,7 +192,7 @@ def train(documents: DataFrame, training: Column) -> BackoffAutomaton:
     order = np.argsort(keys)
     keys, n = keys[order], n[order]
     pair = keys & np.uint64(1) == 1
-    return BackoffAutomaton(total, distinct, keys[~pair], n[~pair], keys[pair], n[pair], SMOOTHING, 1 + size // BUCKET_TOKENS)
+    return BackoffAutomaton(total, distinct, keys[~pair], n[~pair], keys[pair], n[pair], SMOOTHING, size // BUCKET_TOKENS | 1)
 
 
 def _packed(columns: list[np.ndarray]) -> bytes:
@@ -203,28 +206,61 @@ def _unpacked(data: bytes, columns: int, n: int) -> np.ndarray:
     return np.ascontiguousarray(places.reshape(columns, 8, n).transpose(0, 2, 1)).view(np.int64)[..., 0]
 
 
-def _settled(rest: DataFrame, shared) -> DataFrame:
-    """The sums that occurrences add to each text, once all of the same bucket have met."""
-    def sums(parts: list[np.ndarray]) -> pa.RecordBatch:
-        row, group, pair, count = np.concatenate(parts, axis=1)
-        row, known, base, score = _summed(row >> 1, *shared.value.settle(group, pair, count, row & 1))
-        return pa.RecordBatch.from_arrays([pa.array(row), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)], names=["_row", "_known", "_base", "_score"])
+def _runs(values: np.ndarray) -> zip:
+    """Each run of equal values with its first place and its length."""
+    starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1])))
+    return zip(values[starts].tolist(), starts.tolist(), np.diff(np.append(starts, len(values))).tolist())
+
+
+def _packed_rows(name: str, values: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each run of equal ``values``, with its columns packed."""
+    rows = [(value, n, _packed([c[a:a + n] for c in columns])) for value, a, n in _runs(values)]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary()))], names=[name, "n", "packed"])
 
+
+def _gathered(packed: DataFrame, name: str, columns: int, schema: str, start: Callable[[int], object],
+              add: Callable[[object, np.ndarray], None], finish: Callable[[object], pa.RecordBatch]) -> DataFrame:
+    """Bring all packed rows of one ``name`` together, one after the other, and turn them into rows of ``schema``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, current = [], None
+        state, current = None, None
         for batch in batches:
-            for bucket, n, data in zip(*(batch.column(c) for c in ("bucket", "n", "packed"))):
-                if parts and bucket.as_py() != current:
-                    yield sums(parts)
-                    parts = []
-                current = bucket.as_py()
-                parts.append(_unpacked(data.as_buffer(), 4, n.as_py()))
-        if parts:
-            yield sums(parts)
+            for value, n, data in zip(batch.column(name).to_pylist(), batch.column("n").to_pylist(), batch.column("packed")):
+                if value != current:
+                    if current is not None:
+                        yield finish(state)
+                    state, current = start(value), value
+                add(state, _unpacked(data.as_buffer(), columns, n))
+        if current is not None:
+            yield finish(state)
+
+    return packed.repartition(name).sortWithinPartitions(name).mapInArrow(run, schema)
+
+
+def _settled(rest: DataFrame, shared) -> DataFrame:
+    """The sums that occurrences add to each text, once all of the same bucket have met.
+
+    A text has occurrences in most buckets.  So a bucket sends one packed row per block of texts, not one
+    per text, and each text gets one row in the end.
+    """
+    def settle(state: tuple[int, list[np.ndarray]]) -> pa.RecordBatch:
+        bucket, parts = state
+        row, group, pair, count = np.concatenate(parts, axis=1)
+        group = group.view(np.uint64) * np.uint64(shared.value.buckets) + np.uint64(bucket)
+        row, *sums = _summed(row >> 1, *shared.value.settle(group, pair.view(np.uint64), count, row & 1))
+        return _packed_rows("block", row >> BLOCK_BITS, [row & (1 << BLOCK_BITS) - 1, *sums])
+
+    def add(state: tuple[int, np.ndarray], part: np.ndarray) -> None:
+        # A packed row has each text once.
+        state[1][:, part[0]] += np.concatenate((np.ones((1, part.shape[1])), part[1:].view(np.float64)))
+
+    def texts(state: tuple[int, np.ndarray]) -> pa.RecordBatch:
+        block, sums = state
+        at = np.flatnonzero(sums[0])
+        columns = [(block << BLOCK_BITS) + at, sums[1, at].astype(np.int64), sums[2, at], sums[3, at]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["_row", "_known", "_base", "_score"])
 
-    met = rest.repartition("bucket").sortWithinPartitions("bucket")
-    added = met.mapInArrow(run, "_row long, _known long, _base double, _score double")
-    return added.groupBy("_row").agg(*(F.sum(c).alias(c) for c in ("_known", "_base", "_score")))
+    met = _gathered(rest, "bucket", 4, "block long, n long, packed binary", lambda bucket: (bucket, []), lambda state, part: state[1].append(part), settle)
+    return _gathered(met, "block", 4, "_row long, _known long, _base double, _score double", lambda block: (block, np.zeros((4, 1 << BLOCK_BITS))), add, texts)
 
 
 def with_scores(documents: DataFrame, training: Column) -> DataFrame:
@@ -245,7 +281,7 @@ def with_scores(documents: DataFrame, training: Column) -> DataFrame:
         F.struct(F.lit(0).alias("_"), *kept).alias("_kept"), F.coalesce(training, F.lit(False)).alias("_training"), "text", F.monotonically_increasing_id().alias("_row")
     )
     # Both traversals read this copy, so that they agree on the numbers of its rows.
-    given = stored(given, "scored-texts")
+    given = stored(given, "scored-texts", compression="zstd")
 
     def traversed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, tuple[np.ndarray, ...]]]:
         for batch in batches:
@@ -261,12 +297,10 @@ def with_scores(documents: DataFrame, training: Column) -> DataFrame:
         # All occurrences of a group go to one bucket; those of many texts travel together.
         for batch, (_, _, _, _, group, pair, count, owner) in traversed(batches):
             row, trained = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_row", "_training"))
-            bucket = ((group >> np.uint64(1)) % np.uint64(shared.value.buckets)).astype(np.int64)
+            # The bucket and the quotient give the group back; the quotient has fewer digits to send.
+            group, bucket = np.divmod(group, np.uint64(shared.value.buckets))
             order = np.argsort(bucket, kind="stable")
-            columns = [c[order] for c in ((row * 2 + trained)[owner], group, pair, count)]
-            buckets, starts, sizes = np.unique(bucket[order], return_index=True, return_counts=True)
-            packed = [_packed([c[a:a + n] for c in columns]) for a, n in zip(starts, sizes)]
-            yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(sizes), pa.array(packed, pa.binary())], names=["bucket", "n", "packed"])
+            yield _packed_rows("bucket", bucket[order].astype(np.int64), [c[order] for c in ((row * 2 + trained)[owner], group, pair, count)])
 
     added = [F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score")]
     scores = given.select("_kept", "_row", *added).schema

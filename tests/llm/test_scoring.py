@@ -71,6 +71,27 @@ def test_groups_are_whole_across_batches(spark, monkeypatch):
     assert [r.score for r in got] == pytest.approx([brute_force(training, t)[4] for t in asked])
 
 
+def test_texts_spread_over_blocks_and_buckets(spark, monkeypatch):
+    for name, value in (("WORD_RARITY", 1), ("PAIR_RARITY", 1), ("BUCKET_TOKENS", 40), ("BLOCK_BITS", 2)):
+        monkeypatch.setattr(scoring, name, value)
+    training = [f"w{i % 7} w{i % 5} w{i % 3}" for i in range(60)]
+    got = scored(spark, training, training)
+    assert [r.score for r in got] == pytest.approx([brute_force(training, t)[4] for t in training])
+
+
+def test_buckets_send_rows_per_block_of_texts(spark, monkeypatch):
+    sent = []
+    gathered = scoring._gathered
+    monkeypatch.setattr(scoring, "_gathered", lambda packed, *rest: sent.append(packed) or gathered(packed, *rest))
+    for name, value in (("WORD_RARITY", 1), ("PAIR_RARITY", 1), ("BUCKET_TOKENS", 300)):
+        monkeypatch.setattr(scoring, name, value)
+    texts = [f"w{i} w{i % 11} w{i % 13}" for i in range(300)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert scoring.with_scores(documents, F.lit(True)).count() == 300
+    to_buckets, to_texts = sent
+    assert to_texts.count() == to_buckets.select("bucket").distinct().count() > 1
+
+
 def test_probabilities_add_up_to_one(spark):
     words = ["a", "b", "c", "d", "unseen"]
     rows = scored(spark, ["a b a b a c", "a b", "b b a d"], ["", *words, *(f"a {w}" for w in words)])
