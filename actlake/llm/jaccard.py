@@ -96,15 +96,20 @@ def _mostly_shared(documents: DataFrame, words: int, percent: int, packed_items:
 
         def packed() -> pa.RecordBatch:
             items, owner = (np.concatenate(x) for x in zip(*parts))
+            parts.clear()
             order = np.argsort(items)
             items, owner = items[order], owner[order]
+            del order
             sizes = np.bincount(owner, minlength=n_texts)
             new = np.concatenate(([True], items[1:] != items[:-1]))
-            again = np.diff(np.append(np.flatnonzero(new), len(items))) > 1
-            settled = np.bincount(owner[np.repeat(again, np.diff(np.append(np.flatnonzero(new), len(items))))], minlength=n_texts)
-            keys, texts = items[new], np.where(again, _SEEN, owner[new].astype(np.uint16))
-            bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+            shared = ~new
+            shared[:-1] |= shared[1:]
+            settled = np.bincount(owner[shared], minlength=n_texts)
+            keys, texts = items[new], np.where(shared[new], _SEEN, owner[new])
+            del items, owner, new, shared
+            # Keys are in order, so each bucket begins at the least key whose upper half leads to it.
+            cuts = np.searchsorted(keys, np.array([-(-(b << 32) // buckets) << 32 for b in range(buckets)], np.uint64))
+            cuts = np.append(cuts, len(keys))
             short = (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
             rows = [(b, number, short[i:j].tobytes(), texts[i:j].tobytes(), None) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
             rows.append((number % buckets, number, sizes.astype(np.int32).tobytes(), settled.astype(np.int32).tobytes(), np.concatenate(ids).tobytes()))
@@ -117,7 +122,7 @@ def _mostly_shared(documents: DataFrame, words: int, percent: int, packed_items:
                 for c in range(a, b, 20_000):
                     items, owner = ngram_sets(texts[c:min(b, c + 20_000)], words)
                     if len(items):
-                        parts.append((items, owner + n_texts))
+                        parts.append((items, (owner + n_texts).astype(np.uint16)))
                     ids.append(own[c:min(b, c + 20_000)])
                     n_texts += len(ids[-1])
                     if parts and (sum(len(i) for i, _ in parts) > packed_items or n_texts > 40_000):
@@ -231,7 +236,9 @@ class PrefixTree:
 
 def _ordered_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Distinct sets that may have a partner: set_id (their smallest doc_id), set_key, items in the global order, keys."""
-    kept = documents.join(_mostly_shared(documents, words, percent).distinct(), "doc_id", "left_semi")
+    # Stored first, the ids have a known size: if they are few, no text moves to meet them.
+    candidates = stored(_mostly_shared(documents, words, percent).distinct(), "candidates")
+    kept = documents.join(candidates, "doc_id", "left_semi")
     described = _described(kept, words, True)
     sets = stored(described.where("n > 0").groupBy("set_key").agg(F.min("doc_id").alias("set_id"), F.first("items").alias("items")), "ngram-sets")
     total = sets.agg(F.sum(F.size("items"))).first()[0] or 0

@@ -67,3 +67,17 @@ def test_empty_table_and_rows_without_id(spark):
     frame = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string")
     assert jaccard.similar_groups(frame.limit(0)).count() == 0
     assert sorted(r.component_id for r in jaccard.similar_groups(frame).collect() if r.doc_id) == [1, 1, 1]
+
+
+def test_texts_stay_in_place_while_few_have_a_partner(spark, monkeypatch):
+    plans, stored = {}, jaccard.stored
+
+    def noted(frame, name):
+        plans[name] = frame._jdf.queryExecution().executedPlan().toString()
+        return stored(frame, name)
+
+    monkeypatch.setattr(jaccard, "stored", noted)
+    docs = made_up(3, 4)
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {tuple(r) for r in jaccard.similar_groups(frame).collect()} == brute_force(docs)
+    assert "BroadcastHashJoin" in plans["ngram-sets"] and "SortMergeJoin" not in plans["ngram-sets"]
