@@ -14,10 +14,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actlake.functions.money import cents
+from actlake.operators.matches import best_unseen_items
 from actlake.operators.ordering import number_rows
 from actlake.plans.common import has_type, is_type, kst_date, kst_hour
 from actlake.session import stored
@@ -140,10 +141,8 @@ def product_recommendations(spark: SparkSession, data_dir: str, n: int = 10, ran
 
     Interactions are weighted view 1, cart 3, purchase 5.  User ids may exceed
     the 32-bit range ALS needs, so users get dense indexes from a distributed
-    ranking.  Each user asks for n plus their own number of seen products, so
-    after removing seen products n remain whenever the catalogue allows;
-    users are grouped into tiers by that number so the request size fits each
-    tier.
+    ranking.  Seen products are left out before each user's best n are taken,
+    so n remain whenever the catalogue allows.
     """
     log = activity_log(spark, data_dir).where(
         F.col("event_time").isNotNull() & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
@@ -161,21 +160,8 @@ def product_recommendations(spark: SparkSession, data_dir: str, n: int = 10, ran
         maxIter=10, regParam=0.1, alpha=10.0, seed=SEED, coldStartStrategy="drop",
     )
     model = als.fit(ratings)
-    seen = ratings.groupBy("user_ix").agg(F.count(F.lit(1)).alias("seen"))
-    tiers = seen.select("user_ix", F.greatest(F.lit(8), F.pow(F.lit(2), F.ceil(F.log2(F.col("seen") + n)))).cast("int").alias("k"))
-    results = []
-    for row in tiers.select("k").distinct().collect():
-        subset = tiers.where(F.col("k") == row.k).select("user_ix")
-        recs = model.recommendForUserSubset(subset, int(row.k))
-        results.append(recs.select("user_ix", F.explode("recommendations").alias("r")))
-    recs = results[0]
-    for r in results[1:]:
-        recs = recs.unionByName(r)
-    recs = recs.select("user_ix", F.col("r.product_id").alias("product_id"), F.col("r.rating").alias("score"))
-    unseen = recs.join(ratings.select("user_ix", "product_id"), ["user_ix", "product_id"], "left_anti")
-    ranked = unseen.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("user_ix").orderBy(F.col("score").desc(), "product_id"))
-    ).where(F.col("rank") <= n)
-    return ranked.join(users, "user_ix").select(
-        "user_id", F.col("rank").cast("int"), "product_id", F.col("score").cast("double")
+    seen = ratings.select(F.col("user_ix").alias("user"), F.col("product_id").alias("item"))
+    recs = best_unseen_items(model.userFactors, model.itemFactors, seen, n)
+    return recs.join(users, F.col("user") == F.col("user_ix")).select(
+        "user_id", "rank", F.col("item").alias("product_id"), F.col("score").cast("double")
     )
