@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actlake.llm.words import SMALL_CHUNK, mix, text_bytes, text_chunks, word_ranges
+from actlake.llm.words import SMALL_CHUNK, mix, small_batches, text_bytes, text_chunks, word_ranges
 from actlake.operators.graph import component_labels
 from actlake.session import stored, stored_result
 
@@ -62,7 +62,7 @@ def ngram_sets(texts: list[bytes], words: int = WORDS) -> tuple[np.ndarray, np.n
 def _described(documents: DataFrame, words: int, with_items: bool) -> DataFrame:
     """Each text's number of n-grams, a key that equal sets share (null if empty) and, if asked for, the n-grams."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = text_bytes(batch.column(1))
             for a, b in text_chunks(texts, SMALL_CHUNK):
                 items, owner = ngram_sets(texts[a:b], words)
@@ -78,7 +78,7 @@ def _described(documents: DataFrame, words: int, with_items: bool) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def _mostly_shared(documents: DataFrame, words: int, percent: int, packed_items: int = 2_000_000) -> DataFrame:
+def _mostly_shared(documents: DataFrame, words: int, percent: int, packed_items: int = 1_000_000) -> DataFrame:
     """Ids of the texts of whose n-grams at least ``percent`` in a hundred occur in other texts too.
 
     Tasks send each n-gram once per pack of texts, to the bucket that its hash names.  An n-gram with
@@ -116,7 +116,7 @@ def _mostly_shared(documents: DataFrame, words: int, percent: int, packed_items:
             names = ["bucket", "pack", "keys", "texts", "ids"]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64(), *[pa.binary()] * 3])], names=names)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, own = text_bytes(batch.column(1)), batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             for a, b in text_chunks(texts, SMALL_CHUNK):
                 for c in range(a, b, 20_000):

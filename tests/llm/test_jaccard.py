@@ -1,9 +1,10 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from actlake.llm import jaccard
+from actlake.llm import jaccard, words
 
 
 def shingles(text):
@@ -81,3 +82,10 @@ def test_texts_stay_in_place_while_few_have_a_partner(spark, monkeypatch):
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     assert {tuple(r) for r in jaccard.similar_groups(frame).collect()} == brute_force(docs)
     assert "BroadcastHashJoin" in plans["ngram-sets"] and "SortMergeJoin" not in plans["ngram-sets"]
+
+
+def test_a_large_batch_is_taken_in_slices_without_losing_a_row():
+    batches = [pa.record_batch({"doc_id": range(n)}) for n in (1_300, 0, 1, 500)]
+    slices = list(words.small_batches(iter(batches)))
+    assert max(b.num_rows for b in slices) == words.SMALL_ROWS
+    assert pa.Table.from_batches(slices) == pa.Table.from_batches(batches)
