@@ -85,7 +85,7 @@ def test_texts_stay_in_place_while_few_have_a_partner(spark, monkeypatch):
 
 
 def test_a_large_batch_is_taken_in_slices_without_losing_a_row():
-    batches = [pa.record_batch({"doc_id": range(n)}) for n in (1_300, 0, 1, 500)]
+    batches = [pa.record_batch({"doc_id": pa.array(range(n), pa.int64())}) for n in (1_300, 0, 1, 500)]
     slices = list(words.small_batches(iter(batches)))
     assert max(b.num_rows for b in slices) == words.SMALL_ROWS
     assert pa.Table.from_batches(slices) == pa.Table.from_batches(batches)
