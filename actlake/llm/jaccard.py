@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actlake.llm.words import SMALL_CHUNK, mix, small_batches, text_bytes, text_chunks, word_ranges
+from actlake.llm.words import mix, small_batches, text_bytes, text_chunks, word_ranges
 from actlake.operators.graph import component_labels
 from actlake.session import stored, stored_result
 
@@ -31,8 +31,12 @@ WORDS, PERCENT = 5, 75
 TREE_SETS = 2_000
 #: An n-gram counts as frequent from one in so many on; no more than this number can be.
 FREQUENT_RARITY = 1_000_000
-#: The n-grams of about so many bytes of text are counted at once.
-BUCKET_BYTES = 32 << 20
+#: The n-grams of no more than about so many bytes of text are counted at once.
+BUCKET_BYTES = 16 << 20
+#: Buckets for each shuffle partition; with one each, chance would give a few partitions several and many none.
+BUCKETS_EACH = 4
+#: N-grams are hashed for about so many bytes of text at once; the arrays for it take some sixty times as much.
+CHUNK_BYTES = 250_000
 _SEEN = np.uint16(0xFFFF)
 
 
@@ -64,7 +68,7 @@ def _described(documents: DataFrame, words: int, with_items: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             texts = text_bytes(batch.column(1))
-            for a, b in text_chunks(texts, SMALL_CHUNK):
+            for a, b in text_chunks(texts, CHUNK_BYTES):
                 items, owner = ngram_sets(texts[a:b], words)
                 sizes = np.bincount(owner, minlength=b - a)
                 keys = np.zeros(b - a, np.uint64)
@@ -78,15 +82,20 @@ def _described(documents: DataFrame, words: int, with_items: bool) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def _mostly_shared(documents: DataFrame, words: int, percent: int, packed_items: int = 1_000_000) -> DataFrame:
+def _bucket_count(text_bytes: int, partitions: int) -> int:
+    return max(BUCKETS_EACH * partitions, -(-text_bytes // BUCKET_BYTES))
+
+
+def _mostly_shared(documents: DataFrame, words: int, percent: int, packed_items: int = 500_000) -> DataFrame:
     """Ids of the texts of whose n-grams at least ``percent`` in a hundred occur in other texts too.
 
     Tasks send each n-gram once per pack of texts, to the bucket that its hash names.  An n-gram with
     two texts in a pack is settled there and sent without a text, so one that is everywhere costs each
-    bucket no more than an entry per pack.  Short hashes may let a text too many through, never too few.
+    bucket no more than an entry per pack.  A bucket answers each pack with the text of every n-gram that
+    other packs have too.  Short hashes may let a text too many through, never too few.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+    buckets = _bucket_count(size, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -118,7 +127,7 @@ def _mostly_shared(documents: DataFrame, words: int, percent: int, packed_items:
 
         for batch in small_batches(batches):
             texts, own = text_bytes(batch.column(1)), batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            for a, b in text_chunks(texts, SMALL_CHUNK):
+            for a, b in text_chunks(texts, CHUNK_BYTES):
                 for c in range(a, b, 20_000):
                     items, owner = ngram_sets(texts[c:min(b, c + 20_000)], words)
                     if len(items):
@@ -141,22 +150,20 @@ def _mostly_shared(documents: DataFrame, words: int, percent: int, packed_items:
             return heads
         keys = np.concatenate([np.frombuffer(k, np.uint32) for k in group["keys"]])
         texts = np.concatenate([np.frombuffer(t, np.uint16) for t in group.texts])
-        pack = np.repeat(np.arange(len(group)), [len(k) // 4 for k in group["keys"]])
+        ends = np.cumsum([len(k) // 4 for k in group["keys"]])[:-1]
         order = np.argsort(keys, kind="stable")
         same = keys[order][1:] == keys[order][:-1]
         shared = np.zeros(len(keys), bool)
         shared[order] = np.concatenate(([False], same)) | np.concatenate((same, [False]))
         shared &= texts != _SEEN
-        found = [np.bincount(texts[p], minlength=1).astype(np.int32).tobytes() for p in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(pack)) + 1) for p in [p[shared[p]]]]
+        found = [own[seen].tobytes() for own, seen in zip(np.split(texts, ends), np.split(shared, ends))]
         return pd.concat([heads, pd.DataFrame({"pack": group["pack"].to_numpy(), "ids": None, "sizes": None, "shared": found})])
 
     def judged(group: pd.DataFrame) -> pd.DataFrame:
         head = group[group.ids.notna()].iloc[0]
         sizes = np.frombuffer(head.sizes, np.int32)
-        total = np.zeros(len(sizes), np.int64)
-        for part in group.shared:
-            counts = np.frombuffer(part, np.int32)
-            total[:len(counts)] += counts
+        found = np.frombuffer(b"".join(group.shared[group.ids.isna()]), np.uint16)
+        total = np.frombuffer(head.shared, np.int32) + np.bincount(found, minlength=len(sizes))
         return pd.DataFrame({"doc_id": np.frombuffer(head.ids, np.int64)[(sizes > 0) & (100 * total >= percent * sizes)]})
 
     sent = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(packs, "bucket int, pack long, keys binary, texts binary, ids binary")

@@ -3,6 +3,7 @@ import re
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from actlake.llm import jaccard, words
 
@@ -89,3 +90,9 @@ def test_a_large_batch_is_taken_in_slices_without_losing_a_row():
     slices = list(words.small_batches(iter(batches)))
     assert max(b.num_rows for b in slices) == words.SMALL_ROWS
     assert pa.Table.from_batches(slices) == pa.Table.from_batches(batches)
+
+
+def test_no_task_counts_much_more_than_its_share(spark):
+    buckets = spark.range(jaccard._bucket_count(500_000_000, 51)).select(F.col("id").cast("int").alias("bucket"))
+    sizes = [r["count"] for r in buckets.repartition(51, "bucket").groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 2.5 * sum(sizes) / 51
